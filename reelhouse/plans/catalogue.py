@@ -49,12 +49,17 @@ class Catalogue:
             self._warehouse = new_run_dir(self.spark, self._run_name)
         return self._warehouse
 
+    @property
+    def has_warehouse(self) -> bool:
+        """Whether a warehouse folder was given or already created for this run."""
+        return self._warehouse is not None
+
     def path(self, name: str) -> str:
         """Folder of a published table."""
         return f"{self.warehouse}/{LAYERS.get(name, 'bronze')}/{name}"
 
     def published(self, name: str) -> bool:
-        return self._warehouse is not None and files.exists(self.spark, self.path(name))
+        return self.has_warehouse and files.exists(self.spark, self.path(name))
 
     def read(self, name: str) -> DataFrame:
         """The published table when there is one, else the landed copy."""

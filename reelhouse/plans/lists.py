@@ -23,8 +23,8 @@ from reelhouse.operators.history import latest_new_value, seen_range
 from reelhouse.operators.merge import tag_registry
 from reelhouse.operators.paging import item_field
 from reelhouse.operators.relational import latest_per_key
-from reelhouse.plans.catalogue import Catalogue, day_of, latest_request, latest_run_day
-from reelhouse.sources import csv, tables
+from reelhouse.plans.catalogue import Catalogue, day_of, latest_run_day
+from reelhouse.sources import csv, files, tables
 
 
 @dataclass(frozen=True)
@@ -106,7 +106,7 @@ def seen_tags(snapshot: DataFrame, spec: ListSpec) -> DataFrame:
 def _registry(cat: Catalogue, kind: str) -> DataFrame:
     """The stored registry of a kind; the landed registry seeds a warehouse without one."""
     path = cat.registry_path(kind)
-    if cat._warehouse is not None and tables.files.exists(cat.spark, path):
+    if cat.has_warehouse and files.exists(cat.spark, path):
         return csv.read_state_or_empty(cat.spark, path, schemas.SOURCE_REGISTRY)
     return cat.read("source_registry").where(F.col("kind") == kind)
 
@@ -130,8 +130,9 @@ def _run_day(cat: Catalogue, responses: DataFrame, endpoint: str | None, as_of:
 def run_lists(cat: Catalogue, specs: list[ListSpec], day: dt.date) -> tuple[dict[str, DataFrame], DataFrame]:
     """Snapshot the given lists for a day, write them, and apply their tags to the registries.
 
-    Returns the snapshots by list name and the updated registries (both kinds touched).
-    All tags of a kind are applied in one join and each registry is rewritten once.
+    Returns the snapshots by list name and the updated registries (both kinds touched),
+    as computed; the stored CSV state reads empty tag text back as NULL. All tags of a
+    kind are applied in one join and each registry is rewritten once.
     """
     responses = cat.read("page_responses")
     snaps = {s.name: _materialise(cat, snapshot_rows(responses, s, day), f"snapshot_{s.name}") for s in specs}
@@ -144,8 +145,9 @@ def run_lists(cat: Catalogue, specs: list[ListSpec], day: dt.date) -> tuple[dict
         seen = tagged[0]
         for more in tagged[1:]:
             seen = seen.unionByName(more)
-        updated = tag_registry(_registry(cat, kind), seen, F.lit(day))
-        registries.append(csv.write_state(cat.spark, updated, cat.registry_path(kind)))
+        updated = _materialise(cat, tag_registry(_registry(cat, kind), seen, F.lit(day)), f"registry_{kind}")
+        csv.write_state(cat.spark, updated, cat.registry_path(kind))
+        registries.append(updated)
     registry = registries[0] if registries else None
     for more in registries[1:]:
         registry = registry.unionByName(more)

@@ -16,7 +16,7 @@ from reelhouse.sources import tables
 
 BRONZE_LAYOUT = tables.by_day("job_date")
 SILVER_LAYOUT = tables.by_day("job_date")
-GOLD_LAYOUT = tables.Layout("job_date_part", F.col("job_date"))
+GOLD_LAYOUT = tables.Layout("job_date_part", lambda: F.col("job_date"))
 
 
 def _day_range(column: str, day: dt.date):

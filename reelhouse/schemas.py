@@ -9,9 +9,25 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 
+# Column types used by the catalogue's flat schemas.
+_TYPES = {
+    "BIGINT": T.LongType(),
+    "INT": T.IntegerType(),
+    "DOUBLE": T.DoubleType(),
+    "STRING": T.StringType(),
+    "DATE": T.DateType(),
+    "TIMESTAMP": T.TimestampType(),
+    "BOOLEAN": T.BooleanType(),
+}
+
+
 def ddl(text: str) -> T.StructType:
-    """Parse a ``name TYPE, ...`` column list into a StructType."""
-    return T.StructType.fromDDL(text)
+    """A flat ``name TYPE, ...`` column list as a StructType (no session needed)."""
+    fields = []
+    for part in text.split(","):
+        name, type_name = part.split()
+        fields.append(T.StructField(name, _TYPES[type_name.upper()]))
+    return T.StructType(fields)
 
 
 DETAIL_RESPONSES = ddl(

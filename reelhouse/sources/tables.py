@@ -8,6 +8,7 @@ schema, so an empty or freshly created table still has its columns.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,13 +30,13 @@ class Layout:
     """How a table is stored: a derived partition column and a clustering column."""
 
     partition_name: str | None = None
-    partition_expr: Column | None = None
+    partition_expr: Callable[[], Column] | None = None
     cluster_by: tuple[str, ...] = ()
 
     def prepare(self, df: DataFrame) -> tuple[DataFrame, list[str]]:
         parts: list[str] = []
         if self.partition_name is not None:
-            df = df.withColumn(self.partition_name, self.partition_expr)
+            df = df.withColumn(self.partition_name, self.partition_expr())
             parts.append(self.partition_name)
         order = parts + list(self.cluster_by)
         if order:
@@ -45,12 +46,12 @@ class Layout:
 
 def by_day(column: str, cluster_by: tuple[str, ...] = ()) -> Layout:
     """Partition on the UTC day of a timestamp (or on a date) column."""
-    return Layout(f"{column}_day", utc_day(column), cluster_by)
+    return Layout(f"{column}_day", lambda: utc_day(column), cluster_by)
 
 
 def by_month(column: str, cluster_by: tuple[str, ...] = ()) -> Layout:
     """Partition on the first day of the month of a date column."""
-    return Layout(f"{column}_month", month_start(column), cluster_by)
+    return Layout(f"{column}_month", lambda: month_start(column), cluster_by)
 
 
 UNPARTITIONED = Layout()

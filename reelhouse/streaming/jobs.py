@@ -19,6 +19,7 @@ from reelhouse.operators import documents
 from reelhouse.plans.lists import snapshot_tags
 from reelhouse.plans.paged import changed_ids
 from reelhouse.session import apply_settings, new_run_dir
+from reelhouse.sources import files
 from reelhouse.streaming.sink import changelog_writer, current, file_stream, run_to_completion
 
 
@@ -29,7 +30,7 @@ def _folders(spark: SparkSession, name: str, state_dir: str | None) -> tuple[str
 
 # --- popular ----------------------------------------------------------------------------
 
-POPULAR_TODAY = T.StructType.fromDDL("day DATE, id BIGINT, titulo STRING, popularidade DOUBLE")
+POPULAR_TODAY = schemas.ddl("day DATE, id BIGINT, titulo STRING, popularidade DOUBLE")
 
 
 def best_popular(stream: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def popular_stream_today(spark: SparkSession, root: str, state_dir: str | None =
 
 # --- bronze details ---------------------------------------------------------------------
 
-CURRENT_DETAILS = T.StructType.fromDDL(
+CURRENT_DETAILS = schemas.ddl(
     "id BIGINT, request_id BIGINT, title STRING, release_date DATE, budget BIGINT, popularity DOUBLE, "
     "vote_count BIGINT, job_date TIMESTAMP, updated_date TIMESTAMP"
 )
@@ -87,7 +88,7 @@ def details_stream_upsert(spark: SparkSession, root: str, state_dir: str | None
 
 # --- change feed ------------------------------------------------------------------------
 
-CHANGED = T.StructType.fromDDL("run_date DATE, id BIGINT")
+CHANGED = schemas.ddl("run_date DATE, id BIGINT")
 
 
 def change_feed_stream_ids(spark: SparkSession, root: str, state_dir: str | None = None,
@@ -116,19 +117,13 @@ def change_feed_stream_ids(spark: SparkSession, root: str, state_dir: str | None
         ids.unionByName(marker).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
     run_to_completion(changes, process, checkpoint, output_mode="append")
-    if not files_exist(spark, table):
+    if not files.exists(spark, table):
         return spark.createDataFrame([], CHANGED)
     log = spark.read.schema(T.StructType(CHANGED.fields + [T.StructField("batch_id", T.LongType())])).parquet(table)
     newest = log.groupBy("run_date").agg(F.max("batch_id").alias("batch_id"))
     return log.join(newest, ["run_date", "batch_id"], "left_semi").where(F.col("id").isNotNull()).select("run_date", "id")
 
 
-def files_exist(spark: SparkSession, path: str) -> bool:
-    from reelhouse.sources import files
-
-    return files.exists(spark, path)
-
-
 # --- registry ---------------------------------------------------------------------------
 
 REGISTRY = schemas.SOURCE_REGISTRY
