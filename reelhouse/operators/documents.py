@@ -68,18 +68,36 @@ def outcome(status: Column, reason: Column) -> Column:
     )
 
 
+def bind(value: Column, fn) -> Column:
+    """Evaluate ``value`` once per row and pass it to ``fn`` as a lambda variable.
+
+    A parsed document is used by many expressions; binding it keeps Catalyst from
+    copying the parse into each of them (or into a filter pushed below the parse).
+    """
+    return F.transform(F.array(value), fn)[0]
+
+
+def rows_where(df: DataFrame, predicate) -> DataFrame:
+    """Rows of ``df`` for which ``predicate(row struct)`` holds.
+
+    Written as an explode over a filtered one-element array so that the predicate is
+    evaluated on the already computed columns instead of being pushed below the
+    projection that computes them (which would re-run an expensive parse).
+    """
+    packed = F.filter(F.array(F.struct(*[F.col(c) for c in df.columns])), predicate)
+    return df.select(F.explode(packed).alias("__row")).select("__row.*")
+
+
 def _with_default(doc: Column, key: str, value: Column, default) -> Column:
     return F.when(F.map_contains_key(doc, key), value).otherwise(F.lit(default))
 
 
-def flattened_columns(doc: Column) -> list[Column]:
-    """The 22 bronze descriptive columns of an accepted document, in table order."""
-    coll = F.from_json(doc.getItem("belongs_to_collection"), COLLECTION)
-    genres = F.from_json(doc.getItem("genres"), GENRES)
+def _flat_struct(parts: Column) -> Column:
+    doc, coll, genres = parts.getField("m"), parts.getField("c"), parts.getField("g")
     get = doc.getItem
     whole = {k: _with_default(doc, k, whole_number(get(k)), 0).cast("bigint") for k in WHOLE_FIELDS}
     double = {k: _with_default(doc, k, lenient_double(get(k)), 0.0).cast("double") for k in DOUBLE_FIELDS}
-    return [
+    return F.struct(
         whole_number(get("id")).alias("id"),
         get("backdrop_path").alias("backdrop_path"),
         whole_number(coll.getField("id")).alias("id_collection"),
@@ -102,20 +120,65 @@ def flattened_columns(doc: Column) -> list[Column]:
         get("title").alias("title"),
         double["vote_average"].alias("vote_average"),
         whole["vote_count"].alias("vote_count"),
-    ]
+    )
+
+
+FLAT_NAMES = (
+    "id", "backdrop_path", "id_collection", "name_collection", "poster_path_collection",
+    "backdrop_path_collection", "budget", "genres_name", "homepage", "imdb_id", "original_language",
+    "original_title", "overview", "popularity", "poster_path", "release_date", "revenue", "runtime",
+    "status", "title", "vote_average", "vote_count",
+)
+
+
+def flattened(doc: Column) -> Column:
+    """The 22 bronze descriptive columns of an accepted document as one struct.
+
+    The collection and genre parts are parsed once each.
+    """
+    parts = F.struct(
+        doc.alias("m"),
+        F.from_json(doc.getItem("belongs_to_collection"), COLLECTION).alias("c"),
+        F.from_json(doc.getItem("genres"), GENRES).alias("g"),
+    )
+    return bind(parts, _flat_struct)
+
+
+def flattened_columns(doc: Column) -> list[Column]:
+    """The 22 bronze descriptive columns of an accepted document, in table order."""
+    flat = flattened(doc)
+    return [flat.getField(n).alias(n) for n in FLAT_NAMES]
 
 
 def classify(responses: DataFrame) -> DataFrame:
-    """Add ``doc`` (parsed body), ``reason`` (rejection of a 200 body) and ``outcome``."""
-    parsed = responses.withColumn("doc", parse(F.col("body")))
-    reason = F.when(F.col("status") == 200, rejection(F.col("doc")))
-    return parsed.withColumn("reason", reason).withColumn("outcome", outcome(F.col("status"), F.col("reason")))
+    """Add ``doc`` (parsed body), ``reason`` (rejection of a 200 body) and ``outcome``.
+
+    The body is parsed once per row.
+    """
+    status = F.col("status")
+    checked = bind(
+        parse(F.col("body")),
+        lambda d: F.struct(d.alias("doc"), F.when(status == 200, rejection(d)).alias("reason")),
+    )
+    out = responses.withColumn("__checked", checked)
+    out = out.select(*responses.columns, F.col("__checked.doc").alias("doc"), F.col("__checked.reason").alias("reason"))
+    return out.withColumn("outcome", outcome(status, F.col("reason")))
+
+
+def accepted(classified: DataFrame) -> DataFrame:
+    """Classified rows whose outcome is ok."""
+    return rows_where(classified, lambda r: r.getField("outcome") == "ok")
 
 
 def flatten(responses: DataFrame, carry: tuple[str, ...] = ("request_id", "movie_id")) -> DataFrame:
     """Accepted documents (status 200, valid) flattened to the bronze descriptive columns."""
-    classified = classify(responses).where(F.col("outcome") == "ok")
-    return classified.select(*carry, *flattened_columns(F.col("doc")))
+    ok = accepted(documents_only(classify(responses), carry))
+    return ok.select(*carry, flattened(F.col("doc")).alias("__flat")).select(*carry, "__flat.*")
+
+
+def documents_only(classified: DataFrame, carry: tuple[str, ...]) -> DataFrame:
+    """Keep the carried columns with the parsed document and its outcome."""
+    return classified.select(*carry, "doc", "outcome")
 
 
 def latest_responses(responses: DataFrame) -> DataFrame:

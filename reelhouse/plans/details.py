@@ -99,9 +99,9 @@ def candidate_lookups(history: DataFrame, bronze: DataFrame, responses: DataFram
 
 def new_detail_rows(looked: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Flattened rows of the ok candidates, both stamps set to the run time."""
-    ok = looked.where(F.col("outcome") == "ok")
-    return ok.select(
-        *documents.flattened_columns(F.col("doc")),
+    ok = documents.accepted(looked.select("doc", "outcome"))
+    return ok.select(documents.flattened(F.col("doc")).alias("__flat")).select(
+        "__flat.*",
         ts(as_of).alias("job_date"),
         ts(as_of).alias("updated_date"),
     )
@@ -204,8 +204,7 @@ def changed_detail_rows(changes: DataFrame, responses: DataFrame) -> DataFrame:
     """Flattened ok documents of the changed ids, one per document id (latest response wins)."""
     ids = changes.select(F.col("id").alias("movie_id")).distinct()
     latest = documents.latest_responses(responses).join(ids, "movie_id", "left_semi")
-    ok = documents.classify(latest).where(F.col("outcome") == "ok")
-    flat = ok.select("requested_at", "request_id", *documents.flattened_columns(F.col("doc")))
+    flat = documents.flatten(latest, carry=("requested_at", "request_id"))
     newest = latest_per_key(flat, ["id"], [F.col("requested_at").desc_nulls_last(), F.col("request_id").desc_nulls_last()])
     return newest.select(*DESCRIPTIVE)
 

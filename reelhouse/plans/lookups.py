@@ -38,11 +38,10 @@ def flatten_movie_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def rejected_documents(responses: DataFrame) -> DataFrame:
     """Status-200 responses that fail validation with the first reason, and their body."""
-    return (
-        documents.classify(responses.where(F.col("status") == 200))
-        .where(F.col("reason").isNotNull())
-        .select("request_id", "movie_id", "reason", "requested_at", "body")
+    classified = documents.classify(responses.where(F.col("status") == 200)).select(
+        "request_id", "movie_id", "reason", "requested_at", "body"
     )
+    return documents.rows_where(classified, lambda r: r.getField("reason").isNotNull())
 
 
 def document_quarantine(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:

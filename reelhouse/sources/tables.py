@@ -20,9 +20,26 @@ from reelhouse.functions import month_start, utc_day
 from reelhouse.sources import files
 
 
+# Landed tables holding raw response bodies; parsing them is CPU-bound.
+BODY_TABLES = ("detail_responses", "page_responses")
+
+
 def landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one of the landed or current tables stored as ``<root>/<name>.parquet``."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    df = spark.read.schema(schemas.TABLES[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in BODY_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the session's parallelism when it has fewer splits than cores.
+
+    Large inputs already scan in many splits and are returned as they are; a small file
+    with few row groups would otherwise parse its bodies on one or two cores.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 @dataclass(frozen=True)
@@ -34,10 +51,17 @@ class Layout:
     cluster_by: tuple[str, ...] = ()
 
     def prepare(self, df: DataFrame) -> tuple[DataFrame, list[str]]:
+        """Add the partition column and arrange rows for the write.
+
+        Rows are rebalanced on the partition column before writing, so each partition
+        folder gets few files; adaptive execution splits a partition holding a large
+        share of the rows and merges small ones.
+        """
         parts: list[str] = []
         if self.partition_name is not None:
             df = df.withColumn(self.partition_name, self.partition_expr())
             parts.append(self.partition_name)
+            df = df.hint("rebalance", self.partition_name)
         order = parts + list(self.cluster_by)
         if order:
             df = df.sortWithinPartitions(*order)
