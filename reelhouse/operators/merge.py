@@ -103,3 +103,30 @@ def tag_registry(registry: DataFrame, seen: DataFrame, day: Column) -> DataFrame
         .otherwise(F.array_join(F.col("s.tags"), ","))
         .alias("source_types"),
     )
+
+
+def merge_partitions(target: DataFrame, source: DataFrame, keys: Sequence[str], partition: Column,
+                     merge, columns: Sequence[str], stored_partition: Column | None = None) -> tuple[DataFrame, list]:
+    """New contents of only the partitions a merge touches, and those partition values.
+
+    ``merge(hit, source)`` returns the new versions of ``hit`` (target rows whose keys are
+    in the source) plus inserted rows; ``partition`` computes a row's partition value
+    from its columns. The touched partitions are those of the changed rows before and
+    after the merge; every other partition keeps its files. ``stored_partition`` (the
+    table's partition column, when ``target`` carries it) lets the re-read of touched
+    partitions prune the others. Only the touched partition values reach the driver, at
+    most one per partition of the table.
+    """
+    cols = list(columns)
+    not_null = F.lit(True)
+    for k in keys:
+        not_null = not_null & F.col(k).isNotNull()
+    source_keys = source.select(*keys).where(not_null).distinct()
+    base = target.select(*cols)
+    hit = base.join(source_keys, list(keys), "left_semi")
+    merged = merge(hit, source).select(*cols)
+    touched = hit.select(partition.alias("p")).union(merged.select(partition.alias("p"))).distinct()
+    values = [r.p for r in touched.collect() if r.p is not None]
+    pick = stored_partition if stored_partition is not None else partition
+    untouched = target.where(pick.isin(values)).select(*cols).join(source_keys, list(keys), "left_anti")
+    return untouched.unionByName(merged), values

@@ -19,6 +19,7 @@ collected; page metadata is tiny, so the run verdicts never carry page bodies.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -65,9 +66,17 @@ class PagedRead:
         return self.items
 
 
-def select_runs(responses: DataFrame, endpoint: str, day: dt.date | None = None) -> DataFrame:
-    """Landed responses of one endpoint (and one run day when given)."""
-    cond = F.col("endpoint") == F.lit(endpoint)
+Endpoints = str | Sequence[str]
+
+
+def select_runs(responses: DataFrame, endpoint: Endpoints, day: dt.date | None = None) -> DataFrame:
+    """Landed responses of one or several endpoints (and one run day when given).
+
+    Reading several endpoints that share a paging rule in one pass costs one scan and
+    one set of shuffles instead of one per endpoint; runs stay apart by their keys.
+    """
+    names = [endpoint] if isinstance(endpoint, str) else list(endpoint)
+    cond = F.col("endpoint").isin(*names)
     if day is not None:
         cond = cond & (F.col("run_date") == F.lit(day))
     return responses.where(cond)
@@ -130,7 +139,7 @@ def _all_runs(responses: DataFrame) -> DataFrame:
     return responses.select(*RUN_KEYS).distinct()
 
 
-def read_counted(responses: DataFrame, endpoint: str, day: dt.date | None = None) -> PagedRead:
+def read_counted(responses: DataFrame, endpoint: Endpoints, day: dt.date | None = None) -> PagedRead:
     """Pages 1..N of each run, N taken from page 1's ``total_pages``."""
     rs = select_runs(responses, endpoint, day)
     pages = chosen_pages(rs)
@@ -142,7 +151,7 @@ def read_counted(responses: DataFrame, endpoint: str, day: dt.date | None = None
     return PagedRead(_items(pages, runs), runs)
 
 
-def read_fixed(responses: DataFrame, endpoint: str, day: dt.date | None = None, max_pages: int = 54) -> PagedRead:
+def read_fixed(responses: DataFrame, endpoint: Endpoints, day: dt.date | None = None, max_pages: int = 54) -> PagedRead:
     """Exactly pages 1..``max_pages`` of each run."""
     rs = select_runs(responses, endpoint, day)
     pages = chosen_pages(rs)
@@ -152,7 +161,7 @@ def read_fixed(responses: DataFrame, endpoint: str, day: dt.date | None = None,
     return PagedRead(_items(pages, runs), runs)
 
 
-def read_until_empty(responses: DataFrame, endpoint: str, day: dt.date | None = None) -> PagedRead:
+def read_until_empty(responses: DataFrame, endpoint: Endpoints, day: dt.date | None = None) -> PagedRead:
     """Pages from 1 upward until the first empty page or the page reaching ``total_pages``."""
     rs = select_runs(responses, endpoint, day)
     pages = chosen_pages(rs)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from reelhouse import schemas
 from reelhouse.operators import documents
-from reelhouse.operators.merge import upsert
+from reelhouse.functions import utc_day
+from reelhouse.operators.merge import merge_partitions, upsert
 from reelhouse.operators.relational import latest_per_key, missing_keys, scalar
 from reelhouse.plans.catalogue import (
     Catalogue,
@@ -237,5 +238,16 @@ def details_changed_merge(spark: SparkSession, root: str, as_of: dt.datetime | N
         as_of = latest_request(pages, "movie_changes", day) if day else dt.datetime(1970, 1, 1)
     changes = changed_ids(pages, day_of(as_of))
     source = changed_detail_rows(changes, cat.read("detail_responses"))
-    merged = merge_changed(cat.read("movie_details"), source, as_of)
-    return tables.replace_table(spark, merged, cat.path("movie_details"), schemas.MOVIE_DETAILS, DETAILS_LAYOUT)
+    path = cat.path("movie_details")
+    if not cat.published("movie_details"):
+        merged = merge_changed(cat.read("movie_details"), source, as_of)
+        return tables.replace_table(spark, merged, path, schemas.MOVIE_DETAILS, DETAILS_LAYOUT)
+    # Matched rows keep job_date, so only the days holding changed ids and the run day
+    # (new ids) are rewritten.
+    part = DETAILS_LAYOUT.partition_name
+    target = tables.read_table(spark, path, schemas.MOVIE_DETAILS, keep_partition=part)
+    content, days = merge_partitions(
+        target, tables.land(source, f"{cat.warehouse}/runs/changed_rows"), ["id"], utc_day("job_date"), lambda hit, src: merge_changed(hit, src, as_of),
+        schemas.MOVIE_DETAILS.fieldNames(), F.col(part),
+    )
+    return tables.rewrite_partitions(spark, content, path, schemas.MOVIE_DETAILS, DETAILS_LAYOUT, days)

@@ -83,19 +83,26 @@ def _typed(name: str):
     return item_field(name).alias(name)
 
 
-def snapshot_rows(responses: DataFrame, spec: ListSpec, day: dt.date) -> DataFrame:
-    """One snapshot row per item of each good run of a list on a day."""
-    if spec.paging_rule == "until_empty":
-        read = paging.read_until_empty(responses, spec.endpoint, day)
-    else:
-        read = paging.read_counted(responses, spec.endpoint, day)
-    rows = read.items.select(
+def _read(responses: DataFrame, rule: str, endpoints, day: dt.date) -> paging.PagedRead:
+    if rule == "until_empty":
+        return paging.read_until_empty(responses, endpoints, day)
+    return paging.read_counted(responses, endpoints, day)
+
+
+def snapshot_from_items(items: DataFrame, spec: ListSpec, day: dt.date) -> DataFrame:
+    """One snapshot row per item of a list's good runs on a day."""
+    rows = items.where(F.col("endpoint") == spec.endpoint).select(
         "account_id", whole_number(item_field("id")).alias("id"), *[_typed(c) for c in spec.columns],
         F.lit(day).alias(spec.day_column),
     )
     return rows.distinct() if spec.distinct_rows else rows
 
 
+def snapshot_rows(responses: DataFrame, spec: ListSpec, day: dt.date) -> DataFrame:
+    """One snapshot row per item of each good run of a list on a day."""
+    return snapshot_from_items(_read(responses, spec.paging_rule, spec.endpoint, day).items, spec, day)
+
+
 def seen_tags(snapshot: DataFrame, spec: ListSpec) -> DataFrame:
     """The (kind, id, tag) rows a tagged list's snapshot adds to the registry."""
     return snapshot.where(F.col("id").isNotNull()).select(
@@ -130,12 +137,18 @@ def _run_day(cat: Catalogue, responses: DataFrame, endpoint: str | None, as_of:
 def run_lists(cat: Catalogue, specs: list[ListSpec], day: dt.date) -> tuple[dict[str, DataFrame], DataFrame]:
     """Snapshot the given lists for a day, write them, and apply their tags to the registries.
 
-    Returns the snapshots by list name and the updated registries (both kinds touched),
+    Lists sharing a paging rule are read in one pass and their items landed once; each
+    snapshot is cut from those items. Returns the snapshots by list name and the updated
+    registries (both kinds touched),
     as computed; the stored CSV state reads empty tag text back as NULL. All tags of a
     kind are applied in one join and each registry is rewritten once.
     """
     responses = cat.read("page_responses")
-    snaps = {s.name: _materialise(cat, snapshot_rows(responses, s, day), f"snapshot_{s.name}") for s in specs}
+    items = {}
+    for rule in sorted({s.paging_rule for s in specs}):
+        endpoints = [s.endpoint for s in specs if s.paging_rule == rule]
+        items[rule] = _materialise(cat, _read(responses, rule, endpoints, day).items, f"items_{rule}")
+    snaps = {s.name: snapshot_from_items(items[s.paging_rule], s, day) for s in specs}
     for spec in specs:
         csv.write_snapshots(cat.spark, snaps[spec.name].withColumn("list_name", F.lit(spec.name)),
                             cat.snapshots_root(), day_col=spec.day_column)

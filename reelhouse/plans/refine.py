@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse import schemas
-from reelhouse.functions import prefixed, prefixed_if_present
-from reelhouse.operators.merge import replace_matching, require_unique, upsert
+from reelhouse.functions import prefixed, prefixed_if_present, utc_day
+from reelhouse.operators.merge import merge_partitions, replace_matching, require_unique, upsert
 from reelhouse.operators.relational import duplicate_keys, latest_per_key
 from reelhouse.plans.catalogue import Catalogue, max_time, ts
 from reelhouse.sources import tables
@@ -94,8 +94,20 @@ def details_silver_refresh(spark: SparkSession, root: str, title_prefix: str = T
     cat = Catalogue(spark, root, warehouse, "details_silver_refresh")
     silver = cat.read("details_silver")
     mark = max_time(silver, "updated_date")
-    new_silver = refresh_silver(silver, cat.read("movie_details"), mark, title_prefix, image_prefix)
-    stored = tables.replace_table(spark, new_silver, cat.path("details_silver"), schemas.DETAILS_SILVER, SILVER_LAYOUT)
+    path = cat.path("details_silver")
+    if not cat.published("details_silver"):
+        new_silver = refresh_silver(silver, cat.read("movie_details"), mark, title_prefix, image_prefix)
+        stored = tables.replace_table(spark, new_silver, path, schemas.DETAILS_SILVER, SILVER_LAYOUT)
+    else:
+        # Only the days of replaced rows and of their new versions are rewritten.
+        part = SILVER_LAYOUT.partition_name
+        source = to_silver(newest_versions(cat.read("movie_details"), mark or EPOCH), title_prefix, image_prefix)
+        target = tables.read_table(spark, path, schemas.DETAILS_SILVER, keep_partition=part)
+        content, days = merge_partitions(
+            target, source, ["id"], utc_day("job_date"), lambda hit, src: upsert(hit, src, ["id"], check_unique=False),
+            schemas.DETAILS_SILVER.fieldNames(), F.col(part),
+        )
+        stored = tables.rewrite_partitions(spark, content, path, schemas.DETAILS_SILVER, SILVER_LAYOUT, days)
     audit = duplicate_keys(stored, ["id"])
     tables.replace_table(spark, audit, cat.path("duplicate_audit"), audit.schema)
     return stored

@@ -44,6 +44,19 @@ def staging_path(path: str) -> str:
     return f"{parent}/_staging/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def move_aside(spark: SparkSession, path: str) -> None:
+    """Move an existing folder into the hidden ``_replaced`` folder beside it (kept, not deleted)."""
+    fs, target = _fs_path(spark, path)
+    if not fs.exists(target):
+        return
+    jvm = spark.sparkContext._jvm
+    aside_root = jvm.org.apache.hadoop.fs.Path(target.getParent(), "_replaced")
+    fs.mkdirs(aside_root)
+    aside = jvm.org.apache.hadoop.fs.Path(aside_root, f"{target.getName()}-{uuid.uuid4().hex[:12]}")
+    if not fs.rename(target, aside):
+        raise OSError(f"could not move {path} aside")
+
+
 def swap_in(spark: SparkSession, staged: str, path: str) -> None:
     """Move a staged folder to ``path``, moving any existing folder aside first."""
     fs, target = _fs_path(spark, path)
@@ -51,13 +64,7 @@ def swap_in(spark: SparkSession, staged: str, path: str) -> None:
     parent = target.getParent()
     if not fs.exists(parent):
         fs.mkdirs(parent)
-    if fs.exists(target):
-        jvm = spark.sparkContext._jvm
-        aside_root = jvm.org.apache.hadoop.fs.Path(parent, "_replaced")
-        fs.mkdirs(aside_root)
-        aside = jvm.org.apache.hadoop.fs.Path(aside_root, f"{target.getName()}-{uuid.uuid4().hex[:12]}")
-        if not fs.rename(target, aside):
-            raise OSError(f"could not move {path} aside")
+    move_aside(spark, path)
     if not fs.rename(source, target):
         raise OSError(f"could not move {staged} to {path}")
 

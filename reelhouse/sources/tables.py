@@ -8,6 +8,7 @@ schema, so an empty or freshly created table still has its columns.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -81,11 +82,15 @@ def by_month(column: str, cluster_by: tuple[str, ...] = ()) -> Layout:
 UNPARTITIONED = Layout()
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a warehouse table with its declared columns; a missing table reads as empty."""
+def read_table(spark: SparkSession, path: str, schema: T.StructType, keep_partition: str | None = None) -> DataFrame:
+    """Read a warehouse table with its declared columns; a missing table reads as empty.
+
+    ``keep_partition`` keeps the table's partition column so filters on it prune folders.
+    """
     if not files.exists(spark, path):
         return empty(spark, schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    extra = [keep_partition] if keep_partition else []
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames(), *extra)
 
 
 def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -144,3 +149,31 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def rewrite_partitions(spark: SparkSession, rows: DataFrame, path: str, schema: T.StructType,
+                       layout: Layout, values: list) -> DataFrame:
+    """Replace only the given partitions of a table with ``rows`` (their full new contents).
+
+    ``rows`` may read the table itself: all of it is written to a staging folder before
+    any partition is swapped. A listed partition with no rows left is moved aside.
+    Returns the whole table.
+    """
+    staged = files.staging_path(path)
+    out, parts = layout.prepare(rows.select(*schema.fieldNames()))
+    out.write.mode("error").partitionBy(*parts).parquet(staged)
+    for value in values:
+        name = f"{layout.partition_name}={value.isoformat() if hasattr(value, 'isoformat') else value}"
+        source, target = f"{staged}/{name}", f"{path.rstrip('/')}/{name}"
+        if files.exists(spark, source):
+            files.swap_in(spark, source, target)
+        elif files.exists(spark, target):
+            files.move_aside(spark, target)
+    return read_table(spark, path, schema)
+
+
+def land(df: DataFrame, folder: str) -> DataFrame:
+    """Write an intermediate result once and read it back, so later steps reuse it."""
+    path = f"{folder.rstrip('/')}/{uuid.uuid4().hex[:12]}"
+    df.write.mode("error").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
