@@ -251,3 +251,35 @@ def details_changed_merge(spark: SparkSession, root: str, as_of: dt.datetime | N
         schemas.MOVIE_DETAILS.fieldNames(), F.col(part),
     )
     return tables.rewrite_partitions(spark, content, path, schemas.MOVIE_DETAILS, DETAILS_LAYOUT, days)
+
+
+# --- fetch planning ---------------------------------------------------------------------
+
+def fetch_plan(history: DataFrame, bronze: DataFrame, responses: DataFrame, pages: DataFrame,
+               popular: DataFrame, change_day: dt.date | None) -> DataFrame:
+    """Ids a fetch step should look up next, why, and how popular they are now.
+
+    Reasons: ``new`` (universe id without a bronze row), ``retry`` (latest lookup failed)
+    and ``changed`` (in the change feed of ``change_day``). Popularity is the id's best
+    popularity on the newest popular load day, so a fetcher can take popular ids first.
+    All inputs are combined with joins and one aggregation per id.
+    """
+    from reelhouse.plans.lookups import retry_queue
+    from reelhouse.plans.popular import newest_day_popularity
+
+    reasons = (
+        missing_keys(history, bronze, "id").select("id", F.lit("new").alias("reason"))
+        .unionByName(retry_queue(responses).select(F.col("movie_id").alias("id"), F.lit("retry").alias("reason")))
+        .unionByName(changed_ids(pages, change_day).select("id", F.lit("changed").alias("reason")))
+        .where(F.col("id").isNotNull())
+    )
+    per_id = reasons.groupBy("id").agg(F.array_join(F.array_sort(F.collect_set("reason")), ",").alias("reasons"))
+    return per_id.join(newest_day_popularity(popular), "id", "left").select("id", "reasons", "popularity")
+
+
+def details_fetch_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Ids to look up next (new, failed last time, or changed on the newest feed day)."""
+    cat = Catalogue(spark, root)
+    pages = cat.read("page_responses")
+    return fetch_plan(cat.read("id_history"), cat.read("movie_details"), cat.read("detail_responses"), pages,
+                      cat.read("popular_history"), latest_run_day(pages, "movie_changes"))

@@ -220,3 +220,12 @@ def popular_missing_details(spark: SparkSession, root: str, as_of: dt.datetime |
     """Popular movies of the day (newest load day by default) still lacking details."""
     cat = Catalogue(spark, root)
     return missing_details(cat.read("popular_history"), cat.read("movie_details"), _today(cat, as_of))
+
+
+def newest_day_popularity(history: DataFrame) -> DataFrame:
+    """Each id's best popularity on the newest load day (id, popularity)."""
+    newest = max_time(history, "job_date")
+    if newest is None:
+        return history.select("id", "popularity").limit(0)
+    rows = history.where(_day_range("job_date", newest.date()) & F.col("id").isNotNull())
+    return rows.groupBy("id").agg(F.max("popularity").alias("popularity"))

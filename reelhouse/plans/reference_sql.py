@@ -776,6 +776,35 @@ def all_queries() -> dict[str, str]:
         "tv_watchlist_bronze_snapshot", "tv_episodes_bronze_snapshot", "lists_daily_run",
         "details_changed_merge", "details_stream_upsert", "change_feed_stream_ids", "popular_stream_today",
     ]
+    names += ["details_fetch_plan", "genre_profit"]
     out = {name: globals()[name.upper()] for name in names}
     out["registry_stream_from_snapshots"] = STREAM_REGISTRY_FROM_SNAPSHOTS
     return out
+
+# --- queries of this catalogue beyond the daily jobs -----------------------------------------
+
+DETAILS_FETCH_PLAN = f"""
+WITH {CLASSIFIED_RESPONSES}, {LATEST_RESPONSES},
+  {_paged('movie_changes', 'counted', _latest_day('movie_changes'))}, {_CHANGES},
+  fails AS (SELECT movie_id FROM latest WHERE outcome = 'failed'),
+  reasons AS (
+    SELECT DISTINCT id, 'new' AS reason FROM id_history h
+      WHERE id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM movie_details d WHERE d.id = h.id)
+    UNION ALL SELECT movie_id, 'retry' FROM fails
+    UNION ALL SELECT id, 'changed' FROM changes WHERE id IS NOT NULL),
+  pop_day AS (SELECT {_day('max(job_date)')} AS day FROM popular_history),
+  pop AS (SELECT id, max(popularity) AS popularity FROM popular_history, pop_day
+          WHERE {_day('job_date')} = pop_day.day AND id IS NOT NULL GROUP BY id)
+SELECT r.id, array_to_string(list_sort(list_distinct(list(r.reason))), ',') AS reasons, any_value(p.popularity)
+FROM reasons r LEFT JOIN pop p USING (id) WHERE r.id IS NOT NULL GROUP BY r.id
+"""
+
+GENRE_PROFIT = """
+WITH g AS (SELECT id, receita - orcamento AS lucro, unnest(string_split(generos, ', ')) AS genre
+           FROM movie_dim WHERE generos IS NOT NULL),
+  r AS (SELECT * FROM g WHERE genre <> ''),
+  best AS (SELECT genre, id AS best_id FROM r WHERE lucro IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY genre ORDER BY lucro DESC, id ASC) = 1)
+SELECT genre, count(DISTINCT id) AS movies, CAST(sum(lucro) AS BIGINT) AS lucro_total, any_value(best.best_id)
+FROM r LEFT JOIN best USING (genre) GROUP BY genre
+"""

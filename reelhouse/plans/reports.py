@@ -165,3 +165,24 @@ def profit_report(spark: SparkSession, root: str, from_date: dt.date | None = No
                   movies: Iterable[int] | None = None, k: int = 10) -> DataFrame:
     """Most profitable movies of the dimension within the dashboard's filters."""
     return profit_ranking(Catalogue(spark, root).read("movie_dim"), from_date, to_date, collections, movies, k)
+
+
+def profit_by_genre(dim: DataFrame) -> DataFrame:
+    """Movies, total profit and the most profitable movie per genre of the dimension."""
+    rows = dim.select(
+        "id", profit("receita", "orcamento").alias("lucro"),
+        F.explode(F.split(F.col("generos"), ", ", -1)).alias("genre"),
+    ).where(F.col("genre") != "")
+    best = F.max(F.when(F.col("lucro").isNotNull(), F.struct(F.col("lucro"), (-F.col("id")).alias("neg_id"))))
+    per = rows.groupBy("genre").agg(
+        F.count_distinct("id").alias("movies"), F.sum("lucro").alias("lucro_total"), best.alias("best")
+    )
+    return per.select(
+        "genre", F.col("movies").cast("long"), F.col("lucro_total").cast("long"),
+        (-F.col("best.neg_id")).cast("long").alias("best_id"),
+    )
+
+
+def genre_profit(spark: SparkSession, root: str) -> DataFrame:
+    """Profit of each genre in the movie dimension (a movie counts once per genre row)."""
+    return profit_by_genre(Catalogue(spark, root).read("movie_dim"))
