@@ -431,22 +431,28 @@ def snapshot_tags(snapshots: DataFrame) -> DataFrame:
     return rows.select(kind.alias("kind"), "id", F.col("list_name").alias("tag"), "job_date")
 
 
-def registry_merge(spark: SparkSession, root: str, list_name: str = "favorites", day: dt.date | None = None) -> DataFrame:
+def registry_merge(spark: SparkSession, root: str, list_name: str = "favorites", day: dt.date | None = None,
+                   warehouse: str | None = None) -> DataFrame:
     """Add one list's tag and day to the registry rows of the ids it held on a day.
 
-    The day defaults to the list's newest snapshot day. Returns the whole registry.
+    The day defaults to the list's newest snapshot day. The registry of each kind is read
+    from the stored state (the landed registry when there is none yet), updated, and
+    rewritten safely. Returns the whole registry as computed.
     """
-    cat = Catalogue(spark, root)
-    snaps = cat.read("list_snapshots")
-    rows = snaps.where(F.col("list_name") == list_name)
-    if day is None:
-        from reelhouse.operators.relational import scalar
+    from reelhouse.operators.relational import scalar
 
+    cat = Catalogue(spark, root, warehouse, "registry_merge")
+    rows = cat.read("list_snapshots").where(F.col("list_name") == list_name)
+    if day is None:
         day = scalar(rows, F.max("job_date"))
     seen = rows.where((F.col("job_date") == F.lit(day)) & F.col("id").isNotNull()).select(
         F.lit(kind_of(list_name)).alias("kind"), "id", F.lit(list_name).alias("tag")
     )
-    return tag_registry(cat.read("source_registry"), seen, F.lit(day).cast("date"))
+    registry = _registry(cat, "movie").unionByName(_registry(cat, "tv"))
+    updated = _materialise(cat, tag_registry(registry, seen, F.lit(day).cast("date")), "registry")
+    for kind in ("movie", "tv"):
+        csv.write_state(spark, updated.where(F.col("kind") == kind), cat.registry_path(kind))
+    return updated
 
 
 def rebuild_registry(snapshots: DataFrame) -> DataFrame:

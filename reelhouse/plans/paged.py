@@ -11,6 +11,7 @@ from reelhouse.functions import lenient_double, whole_number
 from reelhouse.operators import paging
 from reelhouse.operators.paging import item_field
 from reelhouse.plans.catalogue import Catalogue, latest_run_day
+from reelhouse.sources import tables
 
 # The popular endpoint is always read through exactly this many pages.
 POPULAR_PAGES = 54
@@ -20,6 +21,14 @@ def _day(responses: DataFrame, endpoint: str, day: dt.date | None) -> dt.date |
     return day if day is not None else latest_run_day(responses, endpoint)
 
 
+def report_bad_runs(cat: Catalogue, read: paging.PagedRead) -> DataFrame:
+    """Store the bad runs of a paged read (run keys, pages needed, good pages) as a side table."""
+    bad = read.runs.where(~F.col("good")).select(
+        *paging.RUN_KEYS, F.col("need").cast("int").alias("pages_needed"), "good_pages"
+    )
+    return tables.replace_table(cat.spark, bad, cat.path("paged_bad_runs"), bad.schema)
+
+
 def counted_items(read: paging.PagedRead) -> DataFrame:
     return read.items.select(
         "account_id", "page", "position", whole_number(item_field("id")).alias("id")
@@ -27,14 +36,17 @@ def counted_items(read: paging.PagedRead) -> DataFrame:
 
 
 def paged_counted(spark: SparkSession, root: str, endpoint: str = "favorite_movies",
-                  day: dt.date | None = None, lenient: bool = True) -> DataFrame:
+                  day: dt.date | None = None, lenient: bool = True, warehouse: str | None = None) -> DataFrame:
     """Items of every good run of a counted paged list on a run day (latest day by default).
 
     Pages 1..N are read where N is page 1's ``total_pages``; items keep page and position
-    order. With ``lenient`` false a bad run fails the job instead of being left out.
+    order. Bad runs are stored as a side table; with ``lenient`` false a bad run fails the
+    job instead of being left out.
     """
-    responses = Catalogue(spark, root).read("page_responses")
+    cat = Catalogue(spark, root, warehouse, "paged_counted")
+    responses = cat.read("page_responses")
     read = paging.read_counted(responses, endpoint, _day(responses, endpoint, day))
+    report_bad_runs(cat, read)
     if not lenient:
         read.require_good()
     return counted_items(read)
@@ -56,10 +68,16 @@ def popular_items(read: paging.PagedRead) -> DataFrame:
     )
 
 
-def paged_fixed(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
-    """Items of pages 1..54 of every good popular run on a run day (latest by default)."""
-    responses = Catalogue(spark, root).read("page_responses")
-    return popular_items(popular_pages(responses, _day(responses, "popular_movies", day)))
+def paged_fixed(spark: SparkSession, root: str, day: dt.date | None = None, warehouse: str | None = None) -> DataFrame:
+    """Items of pages 1..54 of every good popular run on a run day (latest by default).
+
+    Bad runs are stored as a side table.
+    """
+    cat = Catalogue(spark, root, warehouse, "paged_fixed")
+    responses = cat.read("page_responses")
+    read = popular_pages(responses, _day(responses, "popular_movies", day))
+    report_bad_runs(cat, read)
+    return popular_items(read)
 
 
 def paged_until_empty(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
