@@ -33,7 +33,7 @@ def keyed_lookup_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 def flatten_movie_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every accepted status-200 document flattened into the bronze descriptive columns."""
-    return documents.flatten(Catalogue(spark, root).read("detail_responses"))
+    return documents.flatten(tables.spread(Catalogue(spark, root).read("detail_responses")))
 
 
 def rejected_documents(responses: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def rejected_documents(responses: DataFrame) -> DataFrame:
 def document_quarantine(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Set aside rejected status-200 documents in a quarantine table (raw body kept)."""
     cat = Catalogue(spark, root, warehouse, "document_quarantine")
-    rejected = rejected_documents(cat.read("detail_responses"))
+    rejected = rejected_documents(tables.spread(cat.read("detail_responses")))
     stored = tables.replace_table(spark, rejected, cat.path("quarantine"), rejected.schema)
     return stored.select("request_id", "movie_id", "reason")
 
@@ -74,7 +74,7 @@ def retry_queue(responses: DataFrame) -> DataFrame:
 
 def lookup_retry_queue(spark: SparkSession, root: str) -> DataFrame:
     """Movie ids to fetch again on the next run because their latest lookup failed."""
-    return retry_queue(Catalogue(spark, root).read("detail_responses"))
+    return retry_queue(tables.spread(Catalogue(spark, root).read("detail_responses")))
 
 
 def status_class(status) -> F.Column:

@@ -21,21 +21,17 @@ from reelhouse.functions import month_start, utc_day
 from reelhouse.sources import files
 
 
-# Landed tables holding raw response bodies; parsing them is CPU-bound.
-BODY_TABLES = ("detail_responses", "page_responses")
-
-
 def landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one of the landed or current tables stored as ``<root>/<name>.parquet``."""
-    df = spark.read.schema(schemas.TABLES[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
-    return spread(df) if name in BODY_TABLES else df
+    return spark.read.schema(schemas.TABLES[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan over the session's parallelism when it has fewer splits than cores.
 
-    Large inputs already scan in many splits and are returned as they are; a small file
-    with few row groups would otherwise parse its bodies on one or two cores.
+    For CPU-bound work done before any shuffle (parsing every landed body). Large inputs
+    already scan in many splits and are returned as they are; a small file with few row
+    groups would otherwise be parsed on one or two cores.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
