@@ -12,6 +12,7 @@ from reelhouse.functions.expressions import (  # re-exported for callers
     profit,
     strict_date,
     utc_day,
+    wall_clock,
     whole_number,
 )
 
@@ -27,5 +28,6 @@ __all__ = [
     "profit",
     "strict_date",
     "utc_day",
+    "wall_clock",
     "whole_number",
 ]

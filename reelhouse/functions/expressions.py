@@ -95,3 +95,8 @@ def utc_day(ts: ColumnOrName) -> Column:
 def month_start(d: ColumnOrName) -> Column:
     """First day of the month of a date, as a DATE."""
     return F.trunc(_col(d), "month")
+
+
+def wall_clock(ts: ColumnOrName) -> Column:
+    """A timestamp as zone-free wall-clock time (UTC session), e.g. for date-stamped files."""
+    return _col(ts).cast("timestamp_ntz")

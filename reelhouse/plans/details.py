@@ -28,6 +28,7 @@ from reelhouse.plans.catalogue import (
 )
 from reelhouse.plans.paged import changed_ids
 from reelhouse.sources import files, tables
+from reelhouse.sources.exports import read_export
 
 DETAILS_LAYOUT = tables.by_day("job_date", cluster_by=("updated_date",))
 DESCRIPTIVE = [f.name for f in schemas.DETAIL_COLUMNS.fields]
@@ -40,15 +41,23 @@ class MissingExport(RuntimeError):
 # --- key universe -----------------------------------------------------------------------
 
 def ids_history_load(spark: SparkSession, root: str, export_day: dt.date | None = None,
-                     as_of: dt.datetime | None = None, warehouse: str | None = None) -> DataFrame:
+                     as_of: dt.datetime | None = None, warehouse: str | None = None,
+                     export_folder: str | None = None) -> DataFrame:
     """Insert the distinct ids of one day's export that the key universe lacks.
 
+    The export lines come from the landed ``id_exports`` table, or, with
+    ``export_folder``, from that day's gzipped JSON-lines file (``export_day`` required).
     The day defaults to the newest export and the run time to midnight UTC of that day.
     New ids are stamped ``daily_dump`` with the run time; ids already present keep their
     first row. A day without export lines fails the run and changes nothing.
     """
     cat = Catalogue(spark, root, warehouse, "ids_history_load")
-    exports = cat.read("id_exports")
+    if export_folder is not None:
+        if export_day is None:
+            raise ValueError("export_day is required when reading an export file")
+        exports = read_export(spark, export_folder, export_day)
+    else:
+        exports = cat.read("id_exports")
     day = export_day or scalar(exports, F.max("export_date"))
     if day is None:
         raise MissingExport("no export has been landed")

@@ -65,3 +65,43 @@ def test_replace_table_reading_itself(spark, scratch):
     doubled = current.selectExpr("id * 10 AS id").unionByName(current)
     out = tables.replace_table(spark, doubled, path, schema)
     assert sorted(r.id for r in out.collect()) == [1, 2, 10, 20]
+
+
+def test_export_read_fails_on_missing_day_and_bad_line(spark, scratch):
+    import gzip
+    import json
+
+    from reelhouse.sources import exports
+
+    day = dt.date(2026, 12, 1)
+    # Export lines made up for the test, one repeated.
+    lines = [{"id": 1, "original_title": "A", "popularity": 1.5, "adult": False, "video": False},
+             {"id": 2, "original_title": "B", "popularity": 0.5, "adult": True, "video": False},
+             {"id": 2, "original_title": "B", "popularity": 0.5, "adult": True, "video": False}]
+    with gzip.open(f"{scratch}/{exports.export_name(day)}", "wt") as out:
+        out.write("\n".join(json.dumps(x) for x in lines) + "\n")
+    got = exports.read_export(spark, scratch, day)
+    assert sorted(r.id for r in got.collect()) == [1, 2, 2]
+    assert {r.export_date for r in got.collect()} == {day}
+    with pytest.raises(exports.MissingExportFile):
+        exports.read_export(spark, scratch, dt.date(2026, 12, 2))
+    bad_day = dt.date(2026, 12, 3)
+    with gzip.open(f"{scratch}/{exports.export_name(bad_day)}", "wt") as out:
+        out.write('{"id": 3}\n{"id": 4, "original_title": \n')
+    with pytest.raises(Exception):
+        exports.read_export(spark, scratch, bad_day).collect()
+
+
+def test_staging_csv_round_trip(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from reelhouse.functions import wall_clock
+    from reelhouse.sources import exports
+
+    stamp = dt.datetime(2026, 12, 1, 9, 30, 15, 123456)
+    df = spark.createDataFrame([(1, "daily_dump", stamp)], schemas.ID_HISTORY)
+    exports.write_staging_csv(df, f"{scratch}/staging")
+    back = exports.read_csv_inferred(spark, f"{scratch}/staging").collect()
+    assert back[0]["id"] == 1 and back[0]["source_type"] == "daily_dump"
+    naive = df.select(wall_clock("data_processamento").alias("t"), F.to_date(wall_clock("data_processamento")).alias("d")).first()
+    assert naive.t == stamp and naive.d == stamp.date()
