@@ -11,9 +11,9 @@ rules decide which pages a run needs:
   the first page that reaches its own ``total_pages`` (included).
 
 A run whose needed pages are not all good is *bad* and yields no items; the run table
-reports every run with its verdict so a job can fail or carry on. All steps are joins and
+reports every run with its status so a job can fail or carry on. All steps are joins and
 aggregations keyed by run, so runs are processed in parallel and no run is ever
-collected; page metadata is tiny, so the run verdicts never carry page bodies.
+collected; page metadata is tiny, so the run statuses never carry page bodies.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ class BadRunError(RuntimeError):
 
 @dataclass
 class PagedRead:
-    """Items of the good runs, and one verdict row per run."""
+    """Items of the good runs, and one status row per run."""
 
     items: DataFrame
     runs: DataFrame
@@ -104,7 +104,7 @@ def chosen_pages(responses: DataFrame) -> DataFrame:
     )
 
 
-def _verdicts(all_runs: DataFrame, needed: DataFrame, meta: DataFrame) -> DataFrame:
+def _run_status(all_runs: DataFrame, needed: DataFrame, meta: DataFrame) -> DataFrame:
     """Join each run's needed page range with its good-page count.
 
     ``needed`` has run keys, ``need`` (pages 1..need must all be good) and ``last_page``
@@ -116,13 +116,13 @@ def _verdicts(all_runs: DataFrame, needed: DataFrame, meta: DataFrame) -> DataFr
         .groupBy(*RUN_KEYS)
         .agg(F.count_distinct("page").alias("good_pages"))
     )
-    verdict = (
+    status = (
         all_runs.join(needed, RUN_KEYS, "left")
         .join(counts, RUN_KEYS, "left")
         .withColumn("good_pages", F.coalesce(F.col("good_pages"), F.lit(0)).cast("long"))
     )
     good = F.col("need").isNotNull() & (F.col("good_pages") == F.greatest(F.col("need"), F.lit(0)))
-    return verdict.withColumn("good", F.coalesce(good, F.lit(False)))
+    return status.withColumn("good", F.coalesce(good, F.lit(False)))
 
 
 def _items(pages: DataFrame, runs: DataFrame) -> DataFrame:
@@ -147,7 +147,7 @@ def read_counted(responses: DataFrame, endpoint: Endpoints, day: dt.date | None
     needed = meta.where((F.col("page") == 1) & F.col("good")).select(
         *RUN_KEYS, F.coalesce(F.col("total_pages"), F.lit(1)).alias("need")
     ).withColumn("last_page", F.col("need"))
-    runs = _verdicts(_all_runs(rs), needed, meta)
+    runs = _run_status(_all_runs(rs), needed, meta)
     return PagedRead(_items(pages, runs), runs)
 
 
@@ -157,7 +157,7 @@ def read_fixed(responses: DataFrame, endpoint: Endpoints, day: dt.date | None =
     pages = chosen_pages(rs)
     meta = pages.drop("results")
     needed = _all_runs(rs).select(*RUN_KEYS, F.lit(max_pages).alias("need"), F.lit(max_pages).alias("last_page"))
-    runs = _verdicts(_all_runs(rs), needed, meta)
+    runs = _run_status(_all_runs(rs), needed, meta)
     return PagedRead(_items(pages, runs), runs)
 
 
@@ -176,7 +176,7 @@ def read_until_empty(responses: DataFrame, endpoint: Endpoints, day: dt.date | N
         (F.col("stop.page") - 1).alias("need"),
         F.col("stop.page").alias("last_page"),
     )
-    runs = _verdicts(_all_runs(rs), needed, meta)
+    runs = _run_status(_all_runs(rs), needed, meta)
     return PagedRead(_items(pages, runs), runs)
 
 
