@@ -137,3 +137,20 @@ def test_hot_ids_report_every_heavy_id(spark):
     heavy = {m for m, c in counts.items() if c >= 0.01 * n}
     assert heavy <= set(got)
     assert all(counts[m] >= 0.005 * n and abs(s - counts[m] / n) <= 0.1 * counts[m] / n for m, s in got.items())
+
+
+def test_popular_load_rerun_replaces_its_own_rows(spark, scratch):
+    folder = data_dir(SF)
+    first = popular.popular_bronze_load(spark, folder, warehouse=scratch).count()
+    again = popular.popular_bronze_load(spark, folder, warehouse=scratch).count()
+    assert first == again and first > 0
+    cat = Catalogue(spark, folder, scratch)
+    before = tables.read_table(spark, cat.path("popular_history"), schemas.POPULAR_HISTORY).count()
+    from reelhouse.plans.catalogue import latest_request, latest_run_day
+
+    pages = cat.read("page_responses")
+    day = latest_run_day(pages, "popular_movies")
+    later = latest_request(pages, "popular_movies", day) + dt.timedelta(minutes=5)
+    popular.popular_bronze_load(spark, folder, as_of=later, warehouse=scratch)
+    after = tables.read_table(spark, cat.path("popular_history"), schemas.POPULAR_HISTORY).count()
+    assert after == before + first
