@@ -776,7 +776,7 @@ def all_queries() -> dict[str, str]:
         "tv_watchlist_bronze_snapshot", "tv_episodes_bronze_snapshot", "lists_daily_run",
         "details_changed_merge", "details_stream_upsert", "change_feed_stream_ids", "popular_stream_today",
     ]
-    names += ["details_fetch_plan", "genre_profit"]
+    names += ["details_fetch_plan", "genre_profit", "fact_daily_rollup"]
     out = {name: globals()[name.upper()] for name in names}
     out["registry_stream_from_snapshots"] = STREAM_REGISTRY_FROM_SNAPSHOTS
     return out
@@ -808,3 +808,10 @@ WITH g AS (SELECT id, receita - orcamento AS lucro, unnest(string_split(generos,
 SELECT genre, count(DISTINCT id) AS movies, CAST(sum(lucro) AS BIGINT) AS lucro_total, any_value(best.best_id)
 FROM r LEFT JOIN best USING (genre) GROUP BY genre
 """
+
+FACT_DAILY_ROLLUP = """
+WITH per AS (SELECT job_date, count(DISTINCT id) AS movies, CAST(sum(votos) AS BIGINT) AS votes_total,
+                    avg(media_votos) AS media_votos_avg, avg(popularidade) AS popularidade_avg
+             FROM movie_facts WHERE job_date IS NOT NULL GROUP BY job_date)
+SELECT *, votes_total - lag(votes_total) OVER (ORDER BY job_date) AS votes_added FROM per
+"""

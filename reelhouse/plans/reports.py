@@ -186,3 +186,26 @@ def profit_by_genre(dim: DataFrame) -> DataFrame:
 def genre_profit(spark: SparkSession, root: str) -> DataFrame:
     """Profit of each genre in the movie dimension (a movie counts once per genre row)."""
     return profit_by_genre(Catalogue(spark, root).read("movie_dim"))
+
+
+def snapshot_rollup(facts: DataFrame) -> DataFrame:
+    """Per fact snapshot: movies, total votes, mean vote average and popularity, votes added.
+
+    The per-snapshot aggregation is partial (map-side); the change since the previous
+    snapshot is a window over one row per snapshot.
+    """
+    from pyspark.sql import Window
+
+    per = facts.where(F.col("job_date").isNotNull()).groupBy("job_date").agg(
+        F.count_distinct("id").cast("long").alias("movies"),
+        F.sum("votos").cast("long").alias("votes_total"),
+        F.avg("media_votos").alias("media_votos_avg"),
+        F.avg("popularidade").alias("popularidade_avg"),
+    )
+    prev = F.lag("votes_total").over(Window.orderBy("job_date"))
+    return per.withColumn("votes_added", (F.col("votes_total") - prev).cast("long"))
+
+
+def fact_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Totals of each fact snapshot and the votes added since the previous one."""
+    return snapshot_rollup(Catalogue(spark, root).read("movie_facts"))
