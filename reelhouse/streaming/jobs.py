@@ -106,14 +106,16 @@ def change_feed_stream_ids(spark: SparkSession, root: str, state_dir: str | None
     changes = stream.where(F.col("endpoint") == "movie_changes")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{landed}/batch_id={batch_id}")
-        stored = spark.read.schema(schemas.PAGE_RESPONSES).parquet(landed).dropDuplicates(["response_id"])
-        touched = spark.read.schema(schemas.PAGE_RESPONSES).parquet(f"{landed}/batch_id={batch_id}").select(
-            "run_date"
-        ).distinct()
-        days = stored.join(touched, "run_date", "left_semi")
-        ids = changed_ids(days, None).select("run_date", "id").distinct()
-        marker = touched.select("run_date", F.lit(None).cast("bigint").alias("id"))
+        batch.write.mode("overwrite").partitionBy("run_date").parquet(f"{landed}/batch_id={batch_id}")
+        # The run days of one batch: a short list, used to prune the stored responses.
+        days = [r.run_date for r in batch.select("run_date").distinct().collect() if r.run_date is not None]
+        stored = (
+            spark.read.schema(schemas.PAGE_RESPONSES).option("basePath", landed).parquet(landed)
+            .where(F.col("run_date").isin(days))
+            .dropDuplicates(["response_id"])
+        )
+        ids = changed_ids(stored, None).select("run_date", "id").distinct()
+        marker = spark.createDataFrame([(d, None) for d in days], CHANGED)
         ids.unionByName(marker).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
     run_to_completion(changes, process, checkpoint, output_mode="append")
