@@ -776,7 +776,7 @@ def all_queries() -> dict[str, str]:
         "tv_watchlist_bronze_snapshot", "tv_episodes_bronze_snapshot", "lists_daily_run",
         "details_changed_merge", "details_stream_upsert", "change_feed_stream_ids", "popular_stream_today",
     ]
-    names += ["details_fetch_plan", "genre_profit", "fact_daily_rollup"]
+    names += ["details_fetch_plan", "genre_profit", "fact_daily_rollup", "fact_movers"]
     out = {name: globals()[name.upper()] for name in names}
     out["registry_stream_from_snapshots"] = STREAM_REGISTRY_FROM_SNAPSHOTS
     return out
@@ -815,3 +815,14 @@ WITH per AS (SELECT job_date, count(DISTINCT id) AS movies, CAST(sum(votos) AS B
              FROM movie_facts WHERE job_date IS NOT NULL GROUP BY job_date)
 SELECT *, votes_total - lag(votes_total) OVER (ORDER BY job_date) AS votes_added FROM per
 """
+
+FACT_MOVERS = """
+WITH per AS (SELECT id, job_date, max(votos) AS votos FROM movie_facts
+             WHERE votos IS NOT NULL AND job_date IS NOT NULL GROUP BY id, job_date),
+  grown AS (SELECT *, lag(votos) OVER (PARTITION BY id ORDER BY job_date) AS prev_votos FROM per),
+  ranked AS (SELECT job_date, CAST(row_number() OVER (PARTITION BY job_date ORDER BY votos - prev_votos DESC, id)
+                                   AS INTEGER) AS rank,
+                    id, votos, prev_votos, votos - prev_votos AS growth
+             FROM grown WHERE prev_votos IS NOT NULL)
+SELECT * FROM ranked WHERE rank <= 10
+"""

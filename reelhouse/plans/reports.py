@@ -209,3 +209,30 @@ def snapshot_rollup(facts: DataFrame) -> DataFrame:
 def fact_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Totals of each fact snapshot and the votes added since the previous one."""
     return snapshot_rollup(Catalogue(spark, root).read("movie_facts"))
+
+
+def vote_movers(facts: DataFrame, k: int) -> DataFrame:
+    """Per fact snapshot, the ``k`` movies whose votes grew most since their previous snapshot.
+
+    A movie's votes at a snapshot are its greatest non-null votes there. Ranking keeps
+    only ``k`` rows per snapshot in each task before the shuffle, so a snapshot holding
+    every movie never gathers in one task whole.
+    """
+    from pyspark.sql import Window
+
+    from reelhouse.operators.relational import top_k_per_group
+
+    per = facts.where(F.col("votos").isNotNull() & F.col("job_date").isNotNull()).groupBy("id", "job_date").agg(
+        F.max("votos").alias("votos")
+    )
+    prev = F.lag("votos").over(Window.partitionBy("id").orderBy("job_date"))
+    grown = per.withColumn("prev_votos", prev).where(F.col("prev_votos").isNotNull()).withColumn(
+        "growth", F.col("votos") - F.col("prev_votos")
+    )
+    ranked = top_k_per_group(grown, ["job_date"], [F.col("growth").desc(), F.col("id").asc()], k)
+    return ranked.select("job_date", F.col("rank").cast("int"), "id", "votos", "prev_votos", "growth")
+
+
+def fact_movers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Movies with the largest vote growth at each fact snapshot."""
+    return vote_movers(Catalogue(spark, root).read("movie_facts"), k)
