@@ -33,10 +33,6 @@ SKIP_REASONS = ("empty", "no_id", "null_id", "adult")
 
 WHOLE_FIELDS = ("budget", "revenue", "runtime", "vote_count")
 DOUBLE_FIELDS = ("popularity", "vote_average")
-TEXT_FIELDS = (
-    "backdrop_path", "homepage", "imdb_id", "original_language", "original_title", "overview",
-    "poster_path", "status", "title",
-)
 
 
 def parse(body: Column) -> Column:
@@ -144,12 +140,6 @@ def flattened(doc: Column) -> Column:
     return bind(parts, _flat_struct)
 
 
-def flattened_columns(doc: Column) -> list[Column]:
-    """The 22 bronze descriptive columns of an accepted document, in table order."""
-    flat = flattened(doc)
-    return [flat.getField(n).alias(n) for n in FLAT_NAMES]
-
-
 def classify(responses: DataFrame) -> DataFrame:
     """Add ``doc`` (parsed body), ``reason`` (rejection of a 200 body) and ``outcome``.
 
