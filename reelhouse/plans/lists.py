@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse import schemas
-from reelhouse.functions import lenient_double, strict_date, whole_number
+from reelhouse.functions import lenient_double, normalize_tags, strict_date, whole_number
 from reelhouse.operators import paging
-from reelhouse.operators.history import latest_new_value, seen_range
+from reelhouse.operators.history import latest_new_value, membership_spells, seen_range, value_changes
 from reelhouse.operators.merge import tag_registry
 from reelhouse.operators.paging import item_field
-from reelhouse.operators.relational import latest_per_key
+from reelhouse.operators.relational import latest_per_key, scalar
 from reelhouse.plans.catalogue import Catalogue, day_of, latest_run_day
 from reelhouse.sources import csv, files, tables
 
@@ -358,8 +358,6 @@ def list_removed_titles(spark: SparkSession, root: str) -> DataFrame:
 
 def list_membership_spells(spark: SparkSession, root: str) -> DataFrame:
     """Continuous stays of each id on each list over the list's own snapshot days."""
-    from reelhouse.operators.history import membership_spells
-
     spells = membership_spells(Catalogue(spark, root).read("list_snapshots"), ["account_id", "list_name"], "id", "job_date")
     return spells.select("account_id", "list_name", "id", "spell_start", "spell_end",
                          F.col("snapshots").cast("long").alias("snapshots"))
@@ -367,8 +365,6 @@ def list_membership_spells(spark: SparkSession, root: str) -> DataFrame:
 
 def rating_changes(snapshots: DataFrame) -> DataFrame:
     """Every change of a rating on the rated lists, with the previous and new value."""
-    from reelhouse.operators.history import value_changes
-
     keys = ["account_id", "list_name", "id"]
     daily = _list_rows(snapshots, "rated", "rated_tv").groupBy(*keys, "job_date").agg(F.max("rating").alias("rating"))
     return value_changes(daily, keys, "job_date", "rating", "old_rating", "new_rating")
@@ -439,8 +435,6 @@ def registry_merge(spark: SparkSession, root: str, list_name: str = "favorites",
     from the stored state (the landed registry when there is none yet), updated, and
     rewritten safely. Returns the whole registry as computed.
     """
-    from reelhouse.operators.relational import scalar
-
     cat = Catalogue(spark, root, warehouse, "registry_merge")
     rows = cat.read("list_snapshots").where(F.col("list_name") == list_name)
     if day is None:
@@ -475,8 +469,6 @@ def registry_rebuild_from_snapshots(spark: SparkSession, root: str) -> DataFrame
 
 def registry_tag_normalize(spark: SparkSession, root: str) -> DataFrame:
     """Registry with tag text cleaned to a canonical sorted comma list."""
-    from reelhouse.functions import normalize_tags
-
     reg = Catalogue(spark, root).read("source_registry")
     return reg.select("kind", "id", "insertion_date", normalize_tags("source_types").alias("source_types"))
 

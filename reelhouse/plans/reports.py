@@ -5,11 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions import profit
-from reelhouse.operators.relational import latest_per_key, top_k
+from reelhouse.operators.relational import latest_per_key, top_k, top_k_per_group
 from reelhouse.plans.catalogue import Catalogue
 
 
@@ -194,8 +194,6 @@ def snapshot_rollup(facts: DataFrame) -> DataFrame:
     The per-snapshot aggregation is partial (map-side); the change since the previous
     snapshot is a window over one row per snapshot.
     """
-    from pyspark.sql import Window
-
     per = facts.where(F.col("job_date").isNotNull()).groupBy("job_date").agg(
         F.count_distinct("id").cast("long").alias("movies"),
         F.sum("votos").cast("long").alias("votes_total"),
@@ -218,10 +216,6 @@ def vote_movers(facts: DataFrame, k: int) -> DataFrame:
     only ``k`` rows per snapshot in each task before the shuffle, so a snapshot holding
     every movie never gathers in one task whole.
     """
-    from pyspark.sql import Window
-
-    from reelhouse.operators.relational import top_k_per_group
-
     per = facts.where(F.col("votos").isNotNull() & F.col("job_date").isNotNull()).groupBy("id", "job_date").agg(
         F.max("votos").alias("votos")
     )
