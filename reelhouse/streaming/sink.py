@@ -61,3 +61,26 @@ def current(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence
     log = spark.read.schema(full).parquet(path)
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return log.withColumn("__n", F.row_number().over(w)).where("__n = 1").select(*schema.fieldNames())
+
+
+def compact(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
+    """Fold a changelog into one batch holding the current row per key.
+
+    The current rows are written as the newest batch's folder contents under a new
+    ``batch_id`` equal to that newest id; the folded batch folders are moved into the
+    hidden ``_replaced`` folder (kept, not deleted), so later reads scan one folder plus
+    any batches written afterwards. Run it between stream runs, not during one.
+    """
+    if not files.exists(spark, path):
+        return spark.createDataFrame([], schema)
+    batches = [name for name in files.list_dirs(spark, path) if name.startswith("batch_id=")]
+    if len(batches) <= 1:
+        return current(spark, path, schema, keys)
+    newest = max(int(name.split("=", 1)[1]) for name in batches)
+    snapshot = current(spark, path, schema, keys)
+    staged = files.staging_path(f"{path}/batch_id={newest}")
+    snapshot.write.mode("error").parquet(staged)
+    for name in batches:
+        files.move_aside(spark, f"{path}/{name}")
+    files.swap_in(spark, staged, f"{path}/batch_id={newest}")
+    return current(spark, path, schema, keys)

@@ -61,3 +61,19 @@ def test_restart_resumes_from_saved_progress(spark, scratch, name, table, order_
     got = job(spark, landing, state_dir=state).collect()
     want = duckdb_rows(source, all_queries()[name])
     assert not diff(got, want), diff(got, want)
+
+
+def test_compacted_changelog_keeps_the_current_rows(spark, scratch):
+    from reelhouse.streaming.sink import compact, current
+
+    source = data_dir("sf0.01")
+    split_table(source, "popular_history", scratch, 3, "job_date")
+    state = f"{scratch}/state"
+    before = jobs.popular_stream_today(spark, scratch, state_dir=state, max_files_per_trigger=1).collect()
+    table = f"{state}/table"
+    compact(spark, table, jobs.POPULAR_TODAY, ["day", "id"])
+    assert len([d for d in os.listdir(table) if d.startswith("batch_id=")]) == 1
+    after = current(spark, table, jobs.POPULAR_TODAY, ["day", "id"]).collect()
+    assert not diff(after, before)
+    want = duckdb_rows(source, all_queries()["popular_stream_today"])
+    assert not diff(after, want)
