@@ -504,3 +504,32 @@ def snapshot_csv_roundtrip(spark: SparkSession, root: str, warehouse: str | None
     file_schema = T.StructType([f for f in schemas.LIST_SNAPSHOTS.fields if f.name != "list_name"])
     back = csv.read_snapshots(spark, cat.snapshots_root(), file_schema)
     return back.select(*schemas.LIST_SNAPSHOTS.fieldNames())
+
+
+def episode_ratings(responses: DataFrame) -> DataFrame:
+    """Per account and rated episode, over every landed run day of the rated-episodes list.
+
+    The latest rating (newest run day; ties: greatest rating), its show and name, the
+    first and last day it was on the list, and on how many run days. Items without a
+    whole-number id are left out.
+    """
+    read = paging.read_counted(responses, LISTS["episodes"].endpoint, None)
+    rows = read.items.select(
+        "account_id", "run_date", whole_number(item_field("id")).alias("id"),
+        whole_number(item_field("show_id")).alias("show_id"), item_field("name").alias("name"),
+        lenient_double(item_field("rating")).alias("rating"),
+    ).where(F.col("id").isNotNull())
+    latest = latest_per_key(rows, ["account_id", "id"], [
+        F.col("run_date").desc_nulls_last(), F.col("rating").desc_nulls_last(),
+        F.col("show_id").desc_nulls_last(), F.col("name").desc_nulls_last(),
+    ]).select("account_id", "id", "show_id", "name", "rating")
+    spans = rows.groupBy("account_id", "id").agg(
+        F.min("run_date").alias("first_rated"), F.max("run_date").alias("last_rated"),
+        F.count_distinct("run_date").cast("long").alias("snapshots"),
+    )
+    return latest.join(spans, ["account_id", "id"])
+
+
+def tv_episode_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Rated-episode history per account, built from the landed episode pages of all days."""
+    return episode_ratings(Catalogue(spark, root).read("page_responses"))

@@ -776,7 +776,7 @@ def all_queries() -> dict[str, str]:
         "tv_watchlist_bronze_snapshot", "tv_episodes_bronze_snapshot", "lists_daily_run",
         "details_changed_merge", "details_stream_upsert", "change_feed_stream_ids", "popular_stream_today",
     ]
-    names += ["details_fetch_plan", "genre_profit", "fact_daily_rollup", "fact_movers"]
+    names += ["details_fetch_plan", "genre_profit", "fact_daily_rollup", "fact_movers", "tv_episode_ratings"]
     out = {name: globals()[name.upper()] for name in names}
     out["registry_stream_from_snapshots"] = STREAM_REGISTRY_FROM_SNAPSHOTS
     return out
@@ -826,3 +826,17 @@ WITH per AS (SELECT id, job_date, max(votos) AS votos FROM movie_facts
              FROM grown WHERE prev_votos IS NOT NULL)
 SELECT * FROM ranked WHERE rank <= 10
 """
+
+TV_EPISODE_RATINGS = f"""
+WITH {_paged('rated_tv_episodes', 'counted', None)},
+  rows AS (SELECT account_id, run_date, {_whole(_item('id'))} AS id, {_whole(_item('show_id'))} AS show_id,
+                  {_item('name')} AS name, {_double(_item('rating'))} AS rating FROM items
+           WHERE {_whole(_item('id'))} IS NOT NULL),
+  latest AS (SELECT account_id, id, show_id, name, rating FROM rows
+             QUALIFY row_number() OVER (PARTITION BY account_id, id ORDER BY run_date DESC NULLS LAST,
+                                        rating DESC NULLS LAST, show_id DESC NULLS LAST, name DESC NULLS LAST) = 1),
+  spans AS (SELECT account_id, id, min(run_date) AS first_rated, max(run_date) AS last_rated,
+                   count(DISTINCT run_date) AS snapshots FROM rows GROUP BY account_id, id)
+SELECT l.*, s.first_rated, s.last_rated, s.snapshots FROM latest l
+JOIN spans s ON s.account_id = l.account_id AND s.id = l.id
+"""
