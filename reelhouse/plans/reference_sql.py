@@ -429,10 +429,12 @@ WITH d AS (SELECT max(job_date) AS day FROM list_snapshots WHERE list_name = 'fa
            WHERE list_name = 'favorites' AND job_date = d.day AND id IS NOT NULL)
 SELECT r.kind, r.id,
        CASE WHEN s.id IS NULL THEN r.insertion_date
-            WHEN r.insertion_date IS NULL THEN NULL ELSE least(r.insertion_date, (SELECT day FROM d)) END,
+            WHEN r.insertion_date IS NULL THEN NULL ELSE least(r.insertion_date, (SELECT day FROM d)) END
+         AS insertion_date,
        CASE WHEN s.id IS NULL THEN r.source_types
             ELSE array_to_string(list_sort(list_distinct(
                    list_concat(coalesce(string_split(r.source_types, ','), []), ['favorites']))), ',') END
+         AS source_types
 FROM source_registry r LEFT JOIN seen s ON s.kind = r.kind AND s.id = r.id
 UNION ALL
 SELECT s.kind, s.id, (SELECT day FROM d), 'favorites' FROM seen s
@@ -795,7 +797,8 @@ WITH {CLASSIFIED_RESPONSES}, {LATEST_RESPONSES},
   pop_day AS (SELECT {_day('max(job_date)')} AS day FROM popular_history),
   pop AS (SELECT id, max(popularity) AS popularity FROM popular_history, pop_day
           WHERE {_day('job_date')} = pop_day.day AND id IS NOT NULL GROUP BY id)
-SELECT r.id, array_to_string(list_sort(list_distinct(list(r.reason))), ',') AS reasons, any_value(p.popularity)
+SELECT r.id, array_to_string(list_sort(list_distinct(list(r.reason))), ',') AS reasons,
+       any_value(p.popularity) AS popularity
 FROM reasons r LEFT JOIN pop p USING (id) WHERE r.id IS NOT NULL GROUP BY r.id
 """
 
@@ -805,7 +808,8 @@ WITH g AS (SELECT id, receita - orcamento AS lucro, unnest(string_split(generos,
   r AS (SELECT * FROM g WHERE genre <> ''),
   best AS (SELECT genre, id AS best_id FROM r WHERE lucro IS NOT NULL
            QUALIFY row_number() OVER (PARTITION BY genre ORDER BY lucro DESC, id ASC) = 1)
-SELECT genre, count(DISTINCT id) AS movies, CAST(sum(lucro) AS BIGINT) AS lucro_total, any_value(best.best_id)
+SELECT genre, count(DISTINCT id) AS movies, CAST(sum(lucro) AS BIGINT) AS lucro_total,
+       any_value(best.best_id) AS best_id
 FROM r LEFT JOIN best USING (genre) GROUP BY genre
 """
 

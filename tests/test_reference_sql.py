@@ -43,3 +43,17 @@ def test_dimension_upsert_refuses_repeated_source_ids(spark):
 
     with pytest.raises(DuplicateSourceKeys):
         refine.movie_dim_upsert(spark, data_dir("odd")).collect()
+
+
+@pytest.mark.parametrize("name", sorted(all_queries()))
+def test_reference_sql_names_the_same_columns(spark, name):
+    import duckdb
+
+    from tests.compare import CATALOGUE_TABLES
+
+    folder = data_dir("sf0.001")
+    con = duckdb.connect()
+    for table in CATALOGUE_TABLES:
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
+    names = [d[0] for d in con.execute(all_queries()[name]).description]
+    assert names == job(name)(spark, folder).columns
