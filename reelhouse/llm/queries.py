@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from reelhouse.llm import line_dedup, quality_rules, simhash
+from reelhouse.llm import line_dedup, packing, quality_rules, simhash, substring_dedup, topk, url_templates
+from reelhouse.llm.tokens import encoder_of_json
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -29,3 +36,41 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rejected_by"
     )
+
+
+@F.pandas_udf(StringType())
+def words_digest(text: pd.Series) -> pd.Series:
+    """SHA-256 of a text's words joined by one space."""
+    return text.map(lambda t: hashlib.sha256(b" ".join((t or "").encode("utf-8", "replace").split())).hexdigest())
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once repeated passages of 20 words are cut."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    left = substring_dedup.remove_repeats(docs, window=20)
+    return left.select("doc_id", "n_words", "n_removed", words_digest("text").alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The pieces of all documents in training sequences of 1024 ids."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack(_read(spark, folder, "documents"), lambda: encoder_of_json(vocabulary), length=1024)
+
+
+#: Verdicts on domains and their paths.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule and verdict of every page's URL."""
+    return url_templates.judge_urls(_read(spark, folder, "pages"), URL_RULES)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best partners of every fiftieth embedding, in steps of 1/256."""
+    rows = _read(spark, folder, "embeddings")
+    value = F.transform("embedding", lambda x: x.cast("double"))
+    finite = ~F.exists(value, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    whole = F.transform(value, lambda x: F.floor(256 * x))
+    vectors = rows.where(finite).select("vec_id", whole.alias("vector"))
+    return topk.top_products(vectors, F.col("vec_id") % 50 == 0, k=5)
