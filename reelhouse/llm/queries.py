@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from reelhouse.llm import line_dedup, packing, quality_rules, simhash, substring_dedup, topk, url_templates
-from reelhouse.llm.tokens import encoder_of_json
+from reelhouse.llm import line_dedup, mixing_lm, packing, quality_rules, simhash, substring_dedup, topk, url_templates, warc_index
+from reelhouse.llm.bpe import decode, encode, token_bytes
+from reelhouse.llm.tokens import encoder_of_json, read_ranks
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -74,3 +78,32 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     whole = F.transform(value, lambda x: F.floor(256 * x))
     vectors = rows.where(finite).select("vec_id", whole.alias("vector"))
     return topk.top_products(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's ids and of the bytes they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = token_bytes(read_ranks(ranks))
+        decimal = [str(i).encode() for i in range(len(table))]
+        for batch in batches:
+            ids = [np.frombuffer(x, "<u4") for x in batch.column(1).to_pylist()]
+            texts = [hashlib.sha256(b",".join([decimal[i] for i in x.tolist()])).hexdigest() for x in ids]
+            back = [hashlib.sha256(decode(x, table)).hexdigest() for x in ids]
+            columns = [batch.column(0), pa.array([len(x) for x in ids], pa.int64()), pa.array(texts), pa.array(back)]
+            yield pa.record_batch(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    encoded = encode(_read(spark, folder, "documents"), ranks)
+    return encoded.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of every document; a seventh of them, by a checksum of the id, is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return mixing_lm.score_documents(_read(spark, folder, "documents"), held_out)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, then read every record back through the index."""
+    return warc_index.read_captures(warc_index.archive_pages(_read(spark, folder, "pages"))).drop("payload")
