@@ -18,6 +18,9 @@ _WHOLE_TEST_TYPE = "decimal(38,9)"
 _ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
+_NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -30,8 +33,9 @@ def whole_number(c: ColumnOrName) -> Column:
 
 
 def lenient_double(c: ColumnOrName) -> Column:
-    """Number or numeric text to DOUBLE; anything else gives NULL."""
-    return _col(c).cast("string").try_cast("double")
+    """Number or decimal text to DOUBLE; anything else (also ``NaN`` or ``7.5d``) gives NULL."""
+    text = _col(c).cast("string")
+    return F.when(text.rlike(_NUMBER_PATTERN), text.try_cast("double"))
 
 
 def strict_date(c: ColumnOrName) -> Column:

@@ -91,7 +91,7 @@ def fetch_pages(runs: DataFrame, fetch_page: PageFetch, partitions: int, rule: s
     ``counted``: page 1 of every run is fetched and landed in ``landing_dir`` first; its
     ``total_pages`` then fans pages 2..N out over all tasks. ``fixed``: pages
     1..``max_pages`` are fanned out at once. ``until_empty``: pages of a run are fetched in
-    order inside one task until an empty page or the page reaching ``total_pages`` (the
+    order inside one task, however many there are, until an empty page or the page reaching ``total_pages`` (the
     stop depends on each answer).
     """
 
@@ -113,7 +113,7 @@ def fetch_pages(runs: DataFrame, fetch_page: PageFetch, partitions: int, rule: s
             rows = []
             for r in batch.itertuples(index=False):
                 page = 1
-                while page <= max_pages:
+                while True:
                     try:
                         status, body = fetch_page(int(r.account_id), r.endpoint, r.run_date, page)
                     except Exception:

@@ -126,7 +126,8 @@ def merge_partitions(target: DataFrame, source: DataFrame, keys: Sequence[str],
     hit = base.join(source_keys, list(keys), "left_semi")
     merged = merge(hit, source).select(*cols)
     touched = hit.select(partition.alias("p")).union(merged.select(partition.alias("p"))).distinct()
-    values = [r.p for r in touched.collect() if r.p is not None]
+    values = [r.p for r in touched.collect()]
     pick = stored_partition if stored_partition is not None else partition
-    untouched = target.where(pick.isin(values)).select(*cols).join(source_keys, list(keys), "left_anti")
+    held = pick.isin([v for v in values if v is not None])
+    untouched = target.where(held | pick.isNull() if None in values else held).select(*cols).join(source_keys, list(keys), "left_anti")
     return untouched.unionByName(merged), values

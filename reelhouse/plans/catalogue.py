@@ -33,6 +33,12 @@ LAYERS = {
 }
 
 
+#: Tables that the jobs keep themselves, so that a first run finds none.
+STATE_TABLES = frozenset({
+    "id_history", "movie_details", "details_silver", "movie_dim", "movie_facts", "popular_history", "source_registry", "list_snapshots",
+})
+
+
 class Catalogue:
     """Landed tables under ``root`` and published tables under ``warehouse``."""
 
@@ -62,13 +68,18 @@ class Catalogue:
         return self.has_warehouse and files.exists(self.spark, self.path(name))
 
     def read(self, name: str) -> DataFrame:
-        """The published table when there is one, else the landed copy."""
+        """The published table when there is one, else the landed copy.
+
+        A state table that exists in neither place starts empty; an absent input fails.
+        """
         if self.published(name):
             return tables.read_table(self.spark, self.path(name), schemas.TABLES[name])
+        if name in STATE_TABLES and not files.exists(self.spark, f"{self.root}/{name}.parquet"):
+            return tables.empty(self.spark, schemas.TABLES[name])
         return tables.landed(self.spark, self.root, name)
 
     def snapshots_root(self) -> str:
-        return f"{self.warehouse}/bronze/list_snapshots"
+        return f"{self.warehouse}/bronze/list_snapshots_csv"
 
     def registry_path(self, kind: str) -> str:
         return f"{self.warehouse}/bronze/registry_{kind}"

@@ -103,7 +103,8 @@ def candidate_lookups(history: DataFrame, bronze: DataFrame, responses: DataFram
     Columns: id, request_id, requested_at, status, doc, reason, outcome.
     """
     candidates = missing_keys(history, bronze, "id")
-    latest = documents.latest_responses(responses).withColumnRenamed("movie_id", "id")
+    asked = responses.join(candidates.select(F.col("id").alias("movie_id")), "movie_id", "left_semi")
+    latest = documents.latest_responses(asked).withColumnRenamed("movie_id", "id")
     looked = candidates.join(latest, "id", "left")
     classified = documents.classify(looked)
     return classified.withColumn("outcome", F.coalesce(F.col("outcome"), F.lit("failed")))
@@ -138,9 +139,8 @@ def load_new_details(cat: Catalogue, as_of: dt.datetime, batches: int = 1) -> Da
     spark = cat.spark
     bronze_path = _seed_bronze(cat)
     bronze = tables.read_table(spark, bronze_path, schemas.MOVIE_DETAILS)
-    looked = candidate_lookups(cat.read("id_history"), bronze, cat.read("detail_responses"))
-
     run_dir = f"{cat.warehouse}/runs/details_load-{uuid.uuid4().hex[:12]}"
+    looked = tables.land(candidate_lookups(cat.read("id_history"), bronze, cat.read("detail_responses")), run_dir)
     looked.select("id", "outcome", "status", "request_id", "reason").write.mode("error").parquet(f"{run_dir}/outcomes")
     new_detail_rows(looked, as_of).write.mode("error").parquet(f"{run_dir}/rows")
     rows = spark.read.schema(schemas.MOVIE_DETAILS).parquet(f"{run_dir}/rows")
@@ -215,7 +215,7 @@ def run_counts(spark: SparkSession, root: str) -> DataFrame:
 def changed_detail_rows(changes: DataFrame, responses: DataFrame) -> DataFrame:
     """Flattened ok documents of the changed ids, one per document id (latest response wins)."""
     ids = changes.select(F.col("id").alias("movie_id")).distinct()
-    latest = documents.latest_responses(responses).join(ids, "movie_id", "left_semi")
+    latest = documents.latest_responses(responses.join(ids, "movie_id", "left_semi"))
     flat = documents.flatten(latest, carry=("requested_at", "request_id"))
     newest = latest_per_key(flat, ["id"], [F.col("requested_at").desc_nulls_last(), F.col("request_id").desc_nulls_last()])
     return newest.select(*DESCRIPTIVE)

@@ -110,6 +110,30 @@ def seen_tags(snapshot: DataFrame, spec: ListSpec) -> DataFrame:
     ).distinct()
 
 
+def stored_snapshots(cat: Catalogue) -> DataFrame:
+    """The membership history with the days that the list jobs have stored since.
+
+    Each list's files are read with its own columns. A stored day replaces the same day of
+    the history. Episodes have a table of their own and aren't part of it.
+    """
+    out, root = cat.read("list_snapshots"), cat.snapshots_root() if cat.has_warehouse else None
+    if root is None or not files.exists(cat.spark, root):
+        return out
+    for spec in (s for s in LISTS.values() if s.day_column == "job_date"):
+        days = [d.removeprefix("day=") for d in files.list_dirs(cat.spark, f"{root}/list_name={spec.name}")]
+        if not days:
+            continue
+        fields = ", ".join(f"{c} {'DOUBLE' if c in DOUBLE_ITEM_FIELDS else 'STRING'}" for c in spec.columns)
+        schema = schemas.ddl(f"account_id BIGINT, id BIGINT, {fields}, job_date DATE")
+        rows = csv.read_snapshots(cat.spark, root, schema, list_name=spec.name)
+        rating = F.col("rating") if "rating" in spec.columns else F.lit(None).cast("double")
+        rows = rows.select("account_id", "list_name", "job_date", "id", F.col(spec.columns[0]).alias("original_title"),
+                           F.col(spec.columns[1]).alias("title"), rating.alias("rating"))
+        replaced = (F.col("list_name") == spec.name) & F.date_format("job_date", "yyyyMMdd").isin(days)
+        out = out.where(~F.coalesce(replaced, F.lit(False))).unionByName(rows)
+    return out
+
+
 def _registry(cat: Catalogue, kind: str) -> DataFrame:
     """The stored registry of a kind; the landed registry seeds a warehouse without one."""
     path = cat.registry_path(kind)
@@ -151,7 +175,7 @@ def run_lists(cat: Catalogue, specs: list[ListSpec], day: dt.date) -> tuple[dict
     snaps = {s.name: snapshot_from_items(items[s.paging_rule], s, day) for s in specs}
     for spec in specs:
         csv.write_snapshots(cat.spark, snaps[spec.name].withColumn("list_name", F.lit(spec.name)),
-                            cat.snapshots_root(), day_col=spec.day_column)
+                            cat.snapshots_root(), day_col=spec.day_column, replaces=(spec.name, day))
     registries = []
     for kind in sorted({s.kind for s in specs if s.tagged}):
         tagged = [seen_tags(snaps[s.name], s) for s in specs if s.tagged and s.kind == kind]
@@ -296,33 +320,33 @@ def _publish(cat: Catalogue, df: DataFrame, name: str, layout: tables.Layout) ->
 def favorites_silver(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Replace the favorites silver table (partitioned by month of ``last_date``)."""
     cat = Catalogue(spark, root, warehouse, "favorites_silver")
-    return _publish(cat, favorites_history(cat.read("list_snapshots")), "favorites_silver", SILVER_LAYOUTS["favorites_silver"])
+    return _publish(cat, favorites_history(stored_snapshots(cat)), "favorites_silver", SILVER_LAYOUTS["favorites_silver"])
 
 
 def now_playing_silver(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Replace the now-playing silver table."""
     cat = Catalogue(spark, root, warehouse, "now_playing_silver")
-    return _publish(cat, now_playing_history(cat.read("list_snapshots")), "now_playing_silver",
+    return _publish(cat, now_playing_history(stored_snapshots(cat)), "now_playing_silver",
                     SILVER_LAYOUTS["now_playing_silver"])
 
 
 def rated_silver(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Replace the rated silver table (partitioned by month of ``rated_date``)."""
     cat = Catalogue(spark, root, warehouse, "rated_silver")
-    return _publish(cat, rated_history(cat.read("list_snapshots")), "rated_silver", SILVER_LAYOUTS["rated_silver"])
+    return _publish(cat, rated_history(stored_snapshots(cat)), "rated_silver", SILVER_LAYOUTS["rated_silver"])
 
 
 def watchlist_silver(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Replace the watchlist silver table."""
     cat = Catalogue(spark, root, warehouse, "watchlist_silver")
-    return _publish(cat, watchlist_history(cat.read("list_snapshots")), "watchlist_silver",
+    return _publish(cat, watchlist_history(stored_snapshots(cat)), "watchlist_silver",
                     SILVER_LAYOUTS["watchlist_silver"])
 
 
 def watchlist_gold(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Publish the watchlist dimension (Portuguese names, unpartitioned)."""
     cat = Catalogue(spark, root, warehouse, "watchlist_gold")
-    gold = watchlist_history(cat.read("list_snapshots")).select(
+    gold = watchlist_history(stored_snapshots(cat)).select(
         "account_id", "id", F.col("title").alias("titulo"), "last_date"
     )
     return _publish(cat, gold, "watchlist_gold", tables.UNPARTITIONED)
@@ -436,7 +460,7 @@ def registry_merge(spark: SparkSession, root: str, list_name: str = "favorites",
     rewritten safely. Returns the whole registry as computed.
     """
     cat = Catalogue(spark, root, warehouse, "registry_merge")
-    rows = cat.read("list_snapshots").where(F.col("list_name") == list_name)
+    rows = stored_snapshots(cat).where(F.col("list_name") == list_name)
     if day is None:
         day = scalar(rows, F.max("job_date"))
     seen = rows.where((F.col("job_date") == F.lit(day)) & F.col("id").isNotNull()).select(

@@ -65,15 +65,16 @@ def load_popular(cat: Catalogue, day: dt.date, as_of: dt.datetime, strict: bool
 
 
 def popular_bronze_load(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
-                        warehouse: str | None = None) -> DataFrame:
+                        warehouse: str | None = None, lenient: bool = True) -> DataFrame:
     """Append the distinct rows of the day's 54 popular pages, stamped with the run time.
 
     The run time defaults to the last popular request of the newest run day. Returns the
-    rows appended by this run.
+    rows appended by this run. A bad run adds no rows; unless ``lenient``, it fails the job
+    before anything is appended.
     """
     cat = Catalogue(spark, root, warehouse, "popular_bronze_load")
     day, run_time = _popular_run(cat, as_of)
-    bronze = load_popular(cat, day, run_time)
+    bronze = load_popular(cat, day, run_time, strict=not lenient)
     return bronze.where(F.col("job_date") == ts(run_time))
 
 
@@ -118,11 +119,14 @@ def popular_gold_today(spark: SparkSession, root: str, as_of: dt.datetime | None
 
 
 def popularity_daily_run(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
-                         warehouse: str | None = None) -> DataFrame:
-    """Load today's popular pages, rebuild silver and publish today's gold, in that order."""
+                         warehouse: str | None = None, lenient: bool = True) -> DataFrame:
+    """Load today's popular pages, rebuild silver and publish today's gold, in that order.
+
+    Unless ``lenient``, a bad run stops the job before any of the three tables changes.
+    """
     cat = Catalogue(spark, root, warehouse, "popularity_daily_run")
     day, run_time = _popular_run(cat, as_of)
-    bronze = load_popular(cat, day, run_time)
+    bronze = load_popular(cat, day, run_time, strict=not lenient)
     silver = tables.replace_table(spark, to_silver(bronze), cat.path("popular_silver"), schemas.POPULAR_SILVER,
                                   SILVER_LAYOUT)
     return publish_gold(cat, silver, day)

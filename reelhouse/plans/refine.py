@@ -18,7 +18,7 @@ from reelhouse import schemas
 from reelhouse.functions import prefixed, prefixed_if_present, utc_day
 from reelhouse.operators.merge import merge_partitions, replace_matching, require_unique, upsert
 from reelhouse.operators.relational import duplicate_keys, latest_per_key
-from reelhouse.plans.catalogue import Catalogue, max_time, ts
+from reelhouse.plans.catalogue import Catalogue, day_of, max_time, ts
 from reelhouse.sources import tables
 
 # Link prefixes of the published catalogue: title pages and full-size images.
@@ -165,7 +165,7 @@ def movie_fact_snapshot(spark: SparkSession, root: str, as_of: dt.datetime | Non
         return tables.replace_table(
             spark, kept.unionByName(fact_snapshot(silver, run_time)), path, schemas.MOVIE_FACTS, FACT_LAYOUT
         )
-    day = run_time.date()
+    day = day_of(run_time)
     same_day = facts.where((F.to_date("job_date") == F.lit(day)) & ~F.col("job_date").eqNullSafe(ts(run_time)))
     return tables.replace_partition(
         spark, same_day.unionByName(fact_snapshot(silver, run_time)), path, schemas.MOVIE_FACTS,

@@ -11,6 +11,8 @@ schema is used.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,12 +65,14 @@ def day_label(day_col: str) -> F.Column:
 
 
 def write_snapshots(spark: SparkSession, df: DataFrame, root: str, list_col: str = "list_name",
-                    day_col: str = "job_date") -> None:
+                    day_col: str = "job_date", replaces: tuple[str, dt.date] | None = None) -> None:
     """Write snapshot rows as one CSV folder per list and day under ``root``.
 
     All groups are written by one distributed job into a staging folder, then each
     ``list_name=<l>/day=<yyyyMMdd>`` folder is moved into place; a rerun for a day replaces
     only that day's folder. The list and day live in the folder names, not in the files.
+    ``replaces`` names the list and day that ``df`` stands for, so that a snapshot without
+    rows replaces an earlier one too.
     """
     staged = files.staging_path(f"{root.rstrip('/')}/batch")
     out = df.withColumn("day", day_label(day_col)).drop(day_col)
@@ -76,11 +80,16 @@ def write_snapshots(spark: SparkSession, df: DataFrame, root: str, list_col: str
     for list_dir in files.list_dirs(spark, staged):
         for day_dir in files.list_dirs(spark, f"{staged}/{list_dir}"):
             files.swap_in(spark, f"{staged}/{list_dir}/{day_dir}", f"{root.rstrip('/')}/{list_dir}/{day_dir}")
+    if replaces is not None:
+        folder = f"{list_col}={replaces[0]}/day={replaces[1]:%Y%m%d}"
+        if f"day={replaces[1]:%Y%m%d}" not in files.list_dirs(spark, f"{staged}/{list_col}={replaces[0]}") and df.isEmpty():
+            write_csv(df.drop(list_col, day_col), f"{staged}/{folder}")
+            files.swap_in(spark, f"{staged}/{folder}", f"{root.rstrip('/')}/{folder}")
 
 
 def read_snapshots(spark: SparkSession, root: str, schema: T.StructType, list_col: str = "list_name",
-                   day_col: str = "job_date") -> DataFrame:
-    """Read every stored day of every list as one table; list and day come from the folders.
+                   day_col: str = "job_date", list_name: str = "*") -> DataFrame:
+    """Read every stored day of every list (or of one) as one table; list and day come from the folders.
 
     ``schema`` lists the snapshot columns including ``day_col``; the result has them in
     that order followed by ``list_col``.
@@ -92,7 +101,7 @@ def read_snapshots(spark: SparkSession, root: str, schema: T.StructType, list_co
     full = T.StructType(in_files + [T.StructField(list_col, T.StringType()), T.StructField("day", T.StringType())])
     rows = (
         spark.read.options(**_READ_OPTIONS).option("basePath", root).schema(full)
-        .csv(f"{root.rstrip('/')}/{list_col}=*/day=*")
+        .csv(f"{root.rstrip('/')}/{list_col}={list_name}/day=*")
     )
     rows = rows.withColumn(day_col, F.to_date(F.col("day"), "yyyyMMdd"))
     return rows.select(*names, list_col)

@@ -44,28 +44,41 @@ def staging_path(path: str) -> str:
     return f"{parent}/_staging/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def move_aside(spark: SparkSession, path: str) -> None:
-    """Move an existing folder into the hidden ``_replaced`` folder beside it (kept, not deleted)."""
+def move_aside(spark: SparkSession, path: str):
+    """Move an existing folder into the hidden ``_replaced`` folder beside it (kept, not deleted).
+
+    Returns where it went, or None if there was none.
+    """
     fs, target = _fs_path(spark, path)
     if not fs.exists(target):
-        return
+        return None
     jvm = spark.sparkContext._jvm
     aside_root = jvm.org.apache.hadoop.fs.Path(target.getParent(), "_replaced")
     fs.mkdirs(aside_root)
     aside = jvm.org.apache.hadoop.fs.Path(aside_root, f"{target.getName()}-{uuid.uuid4().hex[:12]}")
     if not fs.rename(target, aside):
         raise OSError(f"could not move {path} aside")
+    return aside
 
 
 def swap_in(spark: SparkSession, staged: str, path: str) -> None:
-    """Move a staged folder to ``path``, moving any existing folder aside first."""
+    """Move a staged folder to ``path``, moving any existing folder aside first.
+
+    If the staged folder can't be moved, the old one is put back.
+    """
     fs, target = _fs_path(spark, path)
     _, source = _fs_path(spark, staged)
     parent = target.getParent()
     if not fs.exists(parent):
         fs.mkdirs(parent)
-    move_aside(spark, path)
-    if not fs.rename(source, target):
+    old = move_aside(spark, path)
+    moved = False
+    try:
+        moved = fs.rename(source, target)
+    finally:
+        if not moved and old is not None:
+            fs.rename(old, target)
+    if not moved:
         raise OSError(f"could not move {staged} to {path}")
 
 

@@ -26,17 +26,8 @@ def landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the session's parallelism when it has fewer splits than cores.
-
-    For CPU-bound work done before any shuffle (parsing every landed body). Large inputs
-    already scan in many splits and are returned as they are; a small file with few row
-    groups would otherwise be parsed on one or two cores.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+#: Folder label of the rows without a partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -157,7 +148,8 @@ def rewrite_partitions(spark: SparkSession, rows: DataFrame, path: str, schema:
     out, parts = layout.prepare(rows.select(*schema.fieldNames()))
     out.write.mode("error").partitionBy(*parts).parquet(staged)
     for value in values:
-        name = f"{layout.partition_name}={value.isoformat() if hasattr(value, 'isoformat') else value}"
+        label = NULL_PARTITION if value is None else value.isoformat() if hasattr(value, "isoformat") else value
+        name = f"{layout.partition_name}={label}"
         source, target = f"{staged}/{name}", f"{path.rstrip('/')}/{name}"
         if files.exists(spark, source):
             files.swap_in(spark, source, target)

@@ -18,17 +18,21 @@ from pyspark.sql import types as T
 from reelhouse.sources import files
 
 
+#: Batch id of a folded changelog; stream batches count from 0.
+FOLDED = -1
+
+
 def file_stream(spark: SparkSession, root: str, name: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` in folder ``root``.
 
-    Files named ``<name>.parquet`` (or ``<name>*.parquet`` parts) are picked up as they
-    land.
+    The table may be one file, several files ``<name>*.parquet``, or a folder of that name;
+    new files are picked up as they land.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root)
+    return reader.parquet(f"{root.rstrip('/')}/{name}*.parquet")
 
 
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
@@ -66,21 +70,20 @@ def current(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence
 def compact(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
     """Fold a changelog into one batch holding the current row per key.
 
-    The current rows are written as the newest batch's folder contents under a new
-    ``batch_id`` equal to that newest id; the folded batch folders are moved into the
-    hidden ``_replaced`` folder (kept, not deleted), so later reads scan one folder plus
-    any batches written afterwards. Run it between stream runs, not during one.
+    The current rows are written under the id ``-1``, which no stream batch can have: a
+    batch replayed after a failure is then added to them and doesn't replace them. The
+    folded batch folders are moved into the hidden ``_replaced`` folder (kept, not deleted),
+    so later reads scan one folder plus any batches written afterwards. Run it between stream runs, not during one.
     """
     if not files.exists(spark, path):
         return spark.createDataFrame([], schema)
     batches = [name for name in files.list_dirs(spark, path) if name.startswith("batch_id=")]
     if len(batches) <= 1:
         return current(spark, path, schema, keys)
-    newest = max(int(name.split("=", 1)[1]) for name in batches)
     snapshot = current(spark, path, schema, keys)
-    staged = files.staging_path(f"{path}/batch_id={newest}")
+    staged = files.staging_path(f"{path}/batch_id={FOLDED}")
     snapshot.write.mode("error").parquet(staged)
     for name in batches:
         files.move_aside(spark, f"{path}/{name}")
-    files.swap_in(spark, staged, f"{path}/batch_id={newest}")
+    files.swap_in(spark, staged, f"{path}/batch_id={FOLDED}")
     return current(spark, path, schema, keys)
