@@ -20,6 +20,18 @@ from reelhouse.llm.storage import bound_batches, land
 CHUNK = "doc_ids array<long>, flags array<boolean>, sizes array<int>, places binary, words array<binary>, uses array<long>"
 
 
+def squeeze(values: np.ndarray) -> bytes:
+    """Compressed whole numbers; bytes of equal weight lie together, which suits small values."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return zstandard.ZstdCompressor(level=3).compress(planes.tobytes())
+
+
+def expand(data: bytes, kind: type) -> np.ndarray:
+    """The numbers that ``squeeze`` was given."""
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def index_words(texts: DataFrame, splitter: Callable[[], Callable[[str, dict], list[int]]], name: str) -> DataFrame:
     """Chunks of the rows of ``texts`` (``doc_id, text, flag``), stored.
 
@@ -36,11 +48,10 @@ def index_words(texts: DataFrame, splitter: Callable[[], Callable[[str, dict], l
             size, flags = np.array([len(r) for r in rows], np.int32), batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
             places = np.concatenate(rows) if rows else np.zeros(0, np.uint32)
             uses = np.bincount(places[np.repeat(flags, size)], minlength=len(known))
-            planes = places.view(np.uint8).reshape(-1, 4).T.tobytes()  # bytes of equal weight compress together
             words = [w.encode("utf-8", "replace") if isinstance(w, str) else w for w in known]
             columns = [
                 pa.array([batch.column(0).to_pylist()], pa.list_(pa.int64())), pa.array([flags.tolist()], pa.list_(pa.bool_())),
-                pa.array([size], pa.list_(pa.int32())), pa.array([zstandard.ZstdCompressor(level=3).compress(planes)]),
+                pa.array([size], pa.list_(pa.int32())), pa.array([squeeze(places)]),
                 pa.array([words], pa.list_(pa.binary())), pa.array([uses], pa.list_(pa.int64())),
             ]
             yield pa.record_batch(columns, ["doc_ids", "flags", "sizes", "places", "words", "uses"])
@@ -56,12 +67,14 @@ def distinct_words(chunks: DataFrame) -> DataFrame:
     return rows.select("chunk", "place", F.col("w.words").alias("word"), F.col("w.uses").alias("uses"))
 
 
-def reassemble(chunks: DataFrame, found: DataFrame, build: Callable[[np.ndarray, pa.Table], list], schema: str) -> DataFrame:
+def reassemble(
+    chunks: DataFrame, found: DataFrame, build: Callable[..., list], schema: str, more: tuple[str, ...] = ()
+) -> DataFrame:
     """Put documents together from what was found about their words.
 
     ``found`` has ``chunk, place`` and values for every word. ``build`` gets, for each chunk, the
     numbers of all words in order, the documents' sizes, ids and flags, and the values sorted
-    by place; it returns the result's columns.
+    by place, then the chunk's columns named in ``more``; it returns the result's columns.
     """
     names = [c.strip().split(" ")[0] for c in schema.split(",")]
 
@@ -69,12 +82,11 @@ def reassemble(chunks: DataFrame, found: DataFrame, build: Callable[[np.ndarray,
         out: list[list] = [[] for _ in names]
         if left.num_rows:
             row = left.to_pylist()[0]
-            planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(row["places"]), np.uint8)
-            places = np.ascontiguousarray(planes.reshape(4, -1).T).view(np.uint32).ravel()
-            out = build(places, np.array(row["sizes"], np.int64), row["doc_ids"], row["flags"], right.sort_by("place"))
+            places, sizes = expand(row["places"], np.uint32), np.array(row["sizes"], np.int64)
+            out = build(places, sizes, row["doc_ids"], row["flags"], right.sort_by("place"), *[row[c] for c in more])
         return pa.table(dict(zip(names, out)), schema=arrow)
 
     kinds = {"long": pa.int64(), "double": pa.float64(), "binary": pa.binary(), "boolean": pa.bool_()}
     arrow = pa.schema([(c.strip().split(" ")[0], kinds[c.strip().split(" ")[1]]) for c in schema.split(",")])
-    docs = chunks.select("chunk", "doc_ids", "flags", "sizes", "places")
+    docs = chunks.select("chunk", "doc_ids", "flags", "sizes", "places", *more)
     return docs.groupBy("chunk").cogroup(found.withColumnRenamed("chunk", "home").groupBy("home")).applyInArrow(run, schema)

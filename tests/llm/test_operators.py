@@ -17,6 +17,7 @@ from reelhouse.llm import (
 )
 from reelhouse.llm.components import connected_components
 from reelhouse.llm.tokens import encoder_of_json, encoding_of_ranks, read_ranks
+from reelhouse.llm.words import expand, index_words
 
 SCHEMA = "doc_id long, text string, row string, code long, n_words long"
 
@@ -183,6 +184,34 @@ def test_scores_of_words(docs):
     assert all(np.isfinite(r.score) and r.score < 0 and r.n_known <= r.n_tokens for r in out)
 
 
+def test_word_pairs_are_counted_over_all_chunks(docs):
+    texts = docs.selectExpr("doc_id", "text", "coalesce(doc_id % 3 != 2, false) flag").repartition(3)
+    chunks = index_words(texts, lambda: mixing_lm.split_words, "words").withColumn("marks", F.transform("words", lambda w: F.xxhash64(w)))
+    times, found = defaultdict(int), {}
+    for row in chunks.join(mixing_lm.count_pairs(chunks), "chunk").collect():
+        places, sizes = expand(row.places, np.uint32), np.array(row.sizes)
+        keys = mixing_lm.word_pairs(np.array(row.marks, np.int64), places, sizes)
+        uses = np.concatenate([expand(x, np.uint64) for x in row.pairs])[np.unique(keys, return_inverse=True)[1]]
+        end = 0
+        for size, flag in zip(row.sizes, row.flags):
+            words = [mixing_lm.END, *[bytes(row.words[i]) for i in places[end : end + size]]]
+            for pair, n in zip(zip(words, words[1:]), uses[end : end + size].tolist()):
+                times[pair] += flag
+                assert found.setdefault(pair, n) == n
+            end += size
+    assert found == times
+
+
+def test_held_out_texts_are_told_from_shuffled_words(spark):
+    """Made-up sentences with a fixed order of words: context makes them likelier than word counts do."""
+    r = random.Random(8)
+    lines = [" ".join(f"w{r.randint(0, 400)}" for _ in range(9)) for _ in range(60)]
+    rows = [(i, " ".join(r.choice(lines) for _ in range(8))) for i in range(300)]
+    out = mixing_lm.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 5 == 0)
+    held = out.where("held_out").agg(F.sum("score").alias("score"), F.sum("base_score").alias("base")).first()
+    assert held.score > 0.6 * held.base
+
+
 def test_archives_round_trip(spark):
     big = "é<p>" * 400
     rows = [(1, "http://a.example/x", big), (2, "http://b.a.example/y?q#f", big), (3, None, None), (4, "no scheme", "small"), (5, "http://a.example/x", "small")]
