@@ -58,3 +58,20 @@ def value_changes(daily: DataFrame, keys: Sequence[str], day: str, value: str,
     ordered = daily.withColumn("__prev", F.lag(value).over(w)).withColumn("__no", F.row_number().over(w))
     changed = ordered.where((F.col("__no") == 1) | ~F.col(value).eqNullSafe(F.col("__prev")))
     return changed.select(*keys, day, F.col("__prev").alias(old), F.col(value).alias(new))
+
+
+def joined_runs(rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str], count: str,
+                within: Sequence[str] = ()) -> DataFrame:
+    """Join neighbouring rows of a key that agree in ``values``: first time, and sum of ``count``.
+
+    NULL equals only NULL. With ``within``, rows are joined only inside those groups; joining
+    by day first keeps a key with very many rows from meeting in one task.
+    """
+    groups = [*keys, *within]
+    w = Window.partitionBy(*groups).orderBy(time)
+    state = F.struct(*values)
+    started = rows.withColumn("__new", (~state.eqNullSafe(F.lag(state).over(w))).cast("long"))
+    runs = started.withColumn("__run", F.sum("__new").over(w)).groupBy(*groups, "__run").agg(
+        F.first(state).alias("__state"), F.min(time).alias(time), F.sum(count).alias(count)
+    )
+    return runs.select(*groups, "__state.*", time, count)

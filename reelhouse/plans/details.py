@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse import schemas
-from reelhouse.operators import documents
+from reelhouse.operators import documents, paging
 from reelhouse.functions import utc_day
 from reelhouse.operators.merge import merge_partitions, upsert
 from reelhouse.operators.relational import latest_per_key, missing_keys, scalar
@@ -27,7 +27,7 @@ from reelhouse.plans.catalogue import (
     ts,
 )
 from reelhouse.plans.lookups import retry_queue
-from reelhouse.plans.paged import changed_ids
+from reelhouse.plans.paged import changed_ids, report_bad_runs
 from reelhouse.plans.popular import newest_day_popularity
 from reelhouse.sources import files, tables
 from reelhouse.sources.exports import read_export
@@ -132,22 +132,27 @@ def load_new_details(cat: Catalogue, as_of: dt.datetime, batches: int = 1) -> Da
     """Look up candidates, record every outcome and append the ok rows in batches.
 
     Candidates are recomputed from the bronze table, so a rerun after a stop skips every
-    id a finished batch already appended. Batches split candidates by a hash of the id;
-    each batch is its own append, so a stop keeps the finished ones. Returns the rows this
-    run appended.
+    id a finished batch already appended. An answer may hold another movie's document, which
+    leaves its candidate without a row; the stored outcomes keep such an answer from being
+    loaded again. Batches split candidates by a hash of the id; each is appended, with its
+    outcomes, before the next, so a stop keeps the finished ones. Returns the rows this run
+    appended.
     """
     spark = cat.spark
     bronze_path = _seed_bronze(cat)
     bronze = tables.read_table(spark, bronze_path, schemas.MOVIE_DETAILS)
     run_dir = f"{cat.warehouse}/runs/details_load-{uuid.uuid4().hex[:12]}"
     looked = tables.land(candidate_lookups(cat.read("id_history"), bronze, cat.read("detail_responses")), run_dir)
-    looked.select("id", "outcome", "status", "request_id", "reason").write.mode("error").parquet(f"{run_dir}/outcomes")
-    new_detail_rows(looked, as_of).write.mode("error").parquet(f"{run_dir}/rows")
-    rows = spark.read.schema(schemas.MOVIE_DETAILS).parquet(f"{run_dir}/rows")
+    outcomes = looked.select("id", "outcome", "status", "request_id", "reason", ts(as_of).alias("run_time"))
+    outcomes_path = cat.path("lookup_outcomes")
+    loaded = tables.read_table(spark, outcomes_path, outcomes.schema).where("outcome = 'ok'").select("request_id")
+    fresh = tables.land(looked.join(loaded, "request_id", "left_anti"), run_dir)
     bucket = F.pmod(F.xxhash64("id"), F.lit(batches))
     for b in range(batches):
-        tables.append_table(rows.where(bucket == b) if batches > 1 else rows, bronze_path, DETAILS_LAYOUT)
-    return rows
+        batch = tables.land(new_detail_rows(fresh.where(bucket == b), as_of), f"{run_dir}/rows/batch={b}")
+        tables.append_table(batch, bronze_path, DETAILS_LAYOUT)
+        tables.append_table(outcomes.where(bucket == b), outcomes_path)
+    return spark.read.schema(schemas.MOVIE_DETAILS).parquet(f"{run_dir}/rows/batch=*/*")
 
 
 def _run_time(cat: Catalogue, as_of: dt.datetime | None) -> dt.datetime:
@@ -240,14 +245,16 @@ def details_changed_merge(spark: SparkSession, root: str, as_of: dt.datetime | N
     """Refetch the ids of the day's change feed and upsert them into bronze details.
 
     The run time defaults to the last change-feed request of the newest run day. Adult
-    changes are dropped before any lookup. The merged table replaces the old one safely.
+    changes are dropped before any lookup; bad runs of the feed are stored as a side table. The merged table replaces the old one safely.
     """
     cat = Catalogue(spark, root, warehouse, "details_changed_merge")
     pages = cat.read("page_responses")
     if as_of is None:
         day = latest_run_day(pages, "movie_changes")
         as_of = latest_request(pages, "movie_changes", day) if day else dt.datetime(1970, 1, 1)
-    changes = changed_ids(pages, day_of(as_of))
+    day = day_of(as_of)
+    changes = changed_ids(pages, day)
+    report_bad_runs(cat, paging.read_counted(pages, "movie_changes", day), "movie_changes", day)
     source = changed_detail_rows(changes, cat.read("detail_responses"))
     path = cat.path("movie_details")
     if not cat.published("movie_details"):

@@ -6,11 +6,13 @@ movie's latest response; monitoring jobs look at all of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions import utc_day
 from reelhouse.operators import documents
+from reelhouse.operators.history import joined_runs
+from reelhouse.operators.relational import latest_per_key
 from reelhouse.plans.catalogue import Catalogue
 from reelhouse.sources import tables
 
@@ -117,3 +119,24 @@ def hot_ids(responses: DataFrame, share: float) -> DataFrame:
 def detail_hot_ids_approx(spark: SparkSession, root: str, s: float = 0.01) -> DataFrame:
     """Movie ids taking at least a share ``s`` of all detail lookups (exact shares)."""
     return hot_ids(Catalogue(spark, root).read("detail_responses"), s)
+
+
+VERSIONED = ("title", "status", "release_date", "budget", "revenue")
+
+
+def version_history(responses: DataFrame) -> DataFrame:
+    """One row per version of each document id: its values, from when to when, and observations."""
+    seen = documents.flatten(responses, carry=("requested_at", "request_id")).select(
+        "id", *VERSIONED, "requested_at", "request_id", F.lit(1).cast("long").alias("observations")
+    )
+    once = latest_per_key(seen, ["id", "requested_at"], [F.col("request_id").desc_nulls_last()])
+    daily = joined_runs(once.withColumn("day", utc_day("requested_at")), ["id"], "requested_at", VERSIONED,
+                        "observations", within=["day"])
+    whole = joined_runs(daily, ["id"], "requested_at", VERSIONED, "observations")
+    until = F.lead("requested_at").over(Window.partitionBy("id").orderBy("requested_at"))
+    return whole.select("id", *VERSIONED, F.col("requested_at").alias("valid_from"), until.alias("valid_to"), "observations")
+
+
+def movie_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of a movie's title, status, release date, budget and revenue."""
+    return version_history(Catalogue(spark, root).read("detail_responses"))

@@ -21,12 +21,15 @@ def _day(responses: DataFrame, endpoint: str, day: dt.date | None) -> dt.date |
     return day if day is not None else latest_run_day(responses, endpoint)
 
 
-def report_bad_runs(cat: Catalogue, read: paging.PagedRead) -> DataFrame:
-    """Store the bad runs of a paged read (run keys, pages needed, good pages) as a side table."""
+def report_bad_runs(cat: Catalogue, read: paging.PagedRead, endpoint: str, day: dt.date | None) -> DataFrame:
+    """Store the bad runs of a paged read (run keys, pages needed, good pages) as a side table.
+
+    Each endpoint and day has a table of its own, which a rerun replaces.
+    """
     bad = read.runs.where(~F.col("good")).select(
         *paging.RUN_KEYS, F.col("need").cast("int").alias("pages_needed"), "good_pages"
     )
-    return tables.replace_table(cat.spark, bad, cat.path("paged_bad_runs"), bad.schema)
+    return tables.replace_table(cat.spark, bad, f"{cat.path('paged_bad_runs')}/{endpoint}/{day}", bad.schema)
 
 
 def counted_items(read: paging.PagedRead) -> DataFrame:
@@ -45,8 +48,9 @@ def paged_counted(spark: SparkSession, root: str, endpoint: str = "favorite_movi
     """
     cat = Catalogue(spark, root, warehouse, "paged_counted")
     responses = cat.read("page_responses")
-    read = paging.read_counted(responses, endpoint, _day(responses, endpoint, day))
-    report_bad_runs(cat, read)
+    day = _day(responses, endpoint, day)
+    read = paging.read_counted(responses, endpoint, day)
+    report_bad_runs(cat, read, endpoint, day)
     if not lenient:
         read.require_good()
     return counted_items(read)
@@ -75,8 +79,9 @@ def paged_fixed(spark: SparkSession, root: str, day: dt.date | None = None, ware
     """
     cat = Catalogue(spark, root, warehouse, "paged_fixed")
     responses = cat.read("page_responses")
-    read = popular_pages(responses, _day(responses, "popular_movies", day))
-    report_bad_runs(cat, read)
+    day = _day(responses, "popular_movies", day)
+    read = popular_pages(responses, day)
+    report_bad_runs(cat, read, "popular_movies", day)
     return popular_items(read)
 
 

@@ -99,7 +99,7 @@ def best_of_day(silver: DataFrame, day: dt.date) -> DataFrame:
     return best.select("id", "titulo", "popularidade", F.lit(day).alias("job_date"))
 
 
-def _today(cat: Catalogue, as_of: dt.datetime | None) -> dt.date:
+def run_day(cat: Catalogue, as_of: dt.datetime | None) -> dt.date:
     if as_of is not None:
         return day_of(as_of)
     newest = max_time(cat.read("popular_history"), "job_date")
@@ -115,7 +115,7 @@ def popular_gold_today(spark: SparkSession, root: str, as_of: dt.datetime | None
                        warehouse: str | None = None) -> DataFrame:
     """Today's popular movies, one most-popular row per id (today = newest load by default)."""
     cat = Catalogue(spark, root, warehouse, "popular_gold_today")
-    return publish_gold(cat, to_silver(cat.read("popular_history")), _today(cat, as_of))
+    return publish_gold(cat, to_silver(cat.read("popular_history")), run_day(cat, as_of))
 
 
 def popularity_daily_run(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
@@ -223,7 +223,7 @@ def missing_details(history: DataFrame, bronze: DataFrame, day: dt.date) -> Data
 def popular_missing_details(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Popular movies of the day (newest load day by default) still lacking details."""
     cat = Catalogue(spark, root)
-    return missing_details(cat.read("popular_history"), cat.read("movie_details"), _today(cat, as_of))
+    return missing_details(cat.read("popular_history"), cat.read("movie_details"), run_day(cat, as_of))
 
 
 def newest_day_popularity(history: DataFrame) -> DataFrame:

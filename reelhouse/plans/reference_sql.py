@@ -757,9 +757,78 @@ QUALIFY row_number() OVER (PARTITION BY f.id ORDER BY f.requested_at DESC NULLS
 """
 
 
+MOVIE_VERSION_HISTORY = f"""
+WITH {CLASSIFIED_RESPONSES},
+  seen AS (SELECT requested_at, request_id, {FLAT_COLUMNS} FROM classified WHERE outcome = 'ok'),
+  once AS (SELECT * FROM seen QUALIFY row_number() OVER (PARTITION BY id, requested_at ORDER BY request_id DESC NULLS LAST) = 1),
+  valued AS (SELECT *, row(title, status, release_date, budget, revenue)::VARCHAR AS state,
+                    concat_ws('|', title IS NULL, status IS NULL) AS absent FROM once),
+  marked AS (SELECT *, CASE WHEN state = lag(state) OVER w AND absent = lag(absent) OVER w THEN 0 ELSE 1 END AS new
+             FROM valued WINDOW w AS (PARTITION BY id ORDER BY requested_at)),
+  numbered AS (SELECT *, sum(new) OVER (PARTITION BY id ORDER BY requested_at) AS version FROM marked),
+  joined AS (SELECT id, first(title) AS title, first(status) AS status, first(release_date) AS release_date,
+                    first(budget) AS budget, first(revenue) AS revenue, min(requested_at) AS valid_from, count(*) AS observations
+             FROM numbered GROUP BY id, version)
+SELECT id, title, status, release_date, budget, revenue, valid_from,
+       lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from) AS valid_to, observations FROM joined
+"""
+
+FACT_BACKFILL = f"""
+WITH {CLASSIFIED_RESPONSES},
+  seen AS (SELECT requested_at, request_id, {FLAT_COLUMNS} FROM classified WHERE outcome = 'ok'),
+  days AS (SELECT DISTINCT {_day('requested_at')} AS day FROM seen
+           WHERE {_day('requested_at')} NOT IN (SELECT {_day('job_date')} FROM movie_facts WHERE job_date IS NOT NULL))
+SELECT id, vote_count AS votos, vote_average AS media_votos, popularity AS popularidade,
+       timezone('UTC', day + INTERVAL 86399 SECOND) AS job_date
+FROM days JOIN seen ON {_day('requested_at')} <= day
+QUALIFY row_number() OVER (PARTITION BY id, day ORDER BY requested_at DESC, request_id DESC) = 1
+"""
+
+ACCOUNT_GENRE_TASTE = """
+WITH latest AS (SELECT account_id, id, rating FROM list_snapshots WHERE list_name = 'rated'
+                QUALIFY row_number() OVER (PARTITION BY account_id, id ORDER BY job_date DESC NULLS LAST, rating DESC NULLS LAST) = 1),
+  rated AS (SELECT *, avg(rating) OVER (PARTITION BY account_id) AS account_avg FROM latest WHERE rating IS NOT NULL),
+  genres AS (SELECT DISTINCT id, unnest(string_split(generos, ', ')) AS genre FROM details_silver)
+SELECT account_id, genre, count(*) AS movies, avg(rating) AS avg_rating, any_value(account_avg) AS account_avg
+FROM rated JOIN genres USING (id) WHERE genre <> '' GROUP BY account_id, genre
+"""
+
+
+def _reconciled(source: str, target: str, source_updated: str, target_updated: str) -> str:
+    return f"""
+SELECT '{source}' AS source, '{target}' AS target, count(*) FILTER (s.id = t.id) AS matched,
+       count(*) FILTER (t.id IS NULL) AS missing, count(*) FILTER (s.id IS NULL) AS extra,
+       {'NULL' if 'NULL' in (source_updated, target_updated) else 'count(*) FILTER (s.updated > t.updated)'} AS stale
+FROM (SELECT id, max({source_updated}) AS updated FROM {source} WHERE id IS NOT NULL GROUP BY id) s
+FULL JOIN (SELECT id, max({target_updated}) AS updated FROM {target} WHERE id IS NOT NULL
+           {'AND job_date = (SELECT max(job_date) FROM movie_facts)' if target == 'movie_facts' else ''} GROUP BY id) t
+ON s.id = t.id"""
+
+
+LAYER_RECONCILIATION = " UNION ALL ".join([
+    _reconciled("id_history", "movie_details", "NULL", "updated_date"),
+    _reconciled("movie_details", "details_silver", "updated_date", "updated_date"),
+    _reconciled("details_silver", "movie_dim", "updated_date", "updated_date"),
+    _reconciled("details_silver", "movie_facts", "updated_date", "NULL"),
+])
+
+MOVIE_REPORT_TABLE = """
+WITH facts AS (SELECT * FROM movie_facts QUALIFY row_number() OVER (PARTITION BY id ORDER BY job_date DESC NULLS LAST,
+                 votos DESC NULLS LAST, media_votos DESC NULLS LAST, popularidade DESC NULLS LAST) = 1),
+  today AS (SELECT DISTINCT id FROM popular_history
+            WHERE job_date >= (SELECT date_trunc('day', max(job_date)) FROM popular_history)),
+  watched AS (SELECT id, count(DISTINCT account_id) AS accounts FROM list_snapshots WHERE list_name = 'watchlist' GROUP BY id)
+SELECT d.id, d.titulo, d.generos, d.nome_colecao, d.data_lancamento, d.orcamento, d.receita, d.duracao,
+       d.receita - d.orcamento AS lucro, f.votos, f.media_votos, f.popularidade, t.id IS NOT NULL AS popular_hoje,
+       coalesce(w.accounts, 0) AS contas_assistir
+FROM movie_dim d LEFT JOIN facts f ON f.id = d.id LEFT JOIN today t ON t.id = d.id LEFT JOIN watched w ON w.id = d.id
+"""
+
+
 def all_queries() -> dict[str, str]:
     """Reference SQL by query name."""
     names = [
+        "movie_version_history", "fact_backfill", "account_genre_taste", "layer_reconciliation", "movie_report_table",
         "flatten_movie_documents", "keyed_lookup_outcomes", "document_quarantine", "lookup_retry_queue",
         "lookup_status_daily", "details_backlog", "details_new_load", "details_load_restart", "run_counts",
         "ids_history_load", "details_silver_refresh", "silver_incremental_replay", "details_duplicate_audit",

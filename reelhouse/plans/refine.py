@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse import schemas
 from reelhouse.functions import prefixed, prefixed_if_present, utc_day
+from reelhouse.operators import documents
 from reelhouse.operators.merge import merge_partitions, replace_matching, require_unique, upsert
 from reelhouse.operators.relational import duplicate_keys, latest_per_key
 from reelhouse.plans.catalogue import Catalogue, day_of, max_time, ts
@@ -173,6 +174,43 @@ def movie_fact_snapshot(spark: SparkSession, root: str, as_of: dt.datetime | Non
     )
 
 
+def backfilled_facts(seen: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Each id's last known measures at the end of each of ``days``.
+
+    ``seen`` has ``id, requested_at, request_id`` and the measures. An observation holds from its
+    day until the next day with one, so it fills the given days between the two.
+    """
+    dated = seen.where("requested_at IS NOT NULL").withColumn("day", utc_day("requested_at"))
+    last = latest_per_key(dated, ["id", "day"], [F.col("requested_at").desc(), F.col("request_id").desc_nulls_last()])
+    until = F.lead("day").over(Window.partitionBy("id").orderBy("day"))
+    missing = F.array(*[F.lit(d) for d in days]).cast("array<date>")
+    held = F.filter(missing, lambda d: (d >= F.col("day")) & (F.col("until").isNull() | (d < F.col("until"))))
+    filled = last.withColumn("until", until).select("id", *FACT_MEASURES, F.explode(held).alias("day"))
+    return filled.select("id", *FACT_MEASURES, (F.col("day").cast("timestamp") + F.expr("INTERVAL 86399 SECONDS")).alias("job_date"))
+
+
+def fact_backfill(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Add a fact snapshot for each day with lookups but without one; returns the added rows.
+
+    A snapshot holds what the landed answers said by the end of its day.
+    """
+    cat = Catalogue(spark, root, warehouse, "fact_backfill")
+    flat = documents.flatten(cat.read("detail_responses"), carry=("requested_at", "request_id"))
+    seen = tables.land(flat.select(
+        "id", "requested_at", "request_id", F.col("vote_count").alias("votos"), F.col("vote_average").alias("media_votos"),
+        F.col("popularity").alias("popularidade"),
+    ), f"{cat.warehouse}/runs")
+    facts, path = cat.read("movie_facts"), cat.path("movie_facts")
+    looked = seen.where("requested_at IS NOT NULL").select(utc_day("requested_at").alias("day")).distinct()
+    days = looked.join(facts.select(utc_day("job_date").alias("day")).distinct(), "day", "left_anti").collect()
+    rows = tables.land(backfilled_facts(seen, sorted(r.day for r in days)), f"{cat.warehouse}/runs")
+    if cat.published("movie_facts"):
+        tables.append_table(rows, path, FACT_LAYOUT)
+    else:
+        tables.replace_table(spark, facts.unionByName(rows), path, schemas.MOVIE_FACTS, FACT_LAYOUT)
+    return rows
+
+
 def replayed_silver(bronze: DataFrame, title_prefix: str = TITLE_PREFIX, image_prefix: str = IMAGE_PREFIX) -> DataFrame:
     """Silver rebuilt by replaying the incremental merge day by day from an empty table.
 

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions import profit
 from reelhouse.operators.relational import latest_per_key, top_k, top_k_per_group
-from reelhouse.plans.catalogue import Catalogue
+from reelhouse.plans.catalogue import Catalogue, max_time, ts
+from reelhouse.plans.lists import latest_ratings, stored_snapshots, watchlist_history
+from reelhouse.plans.popular import best_of_day, run_day
+from reelhouse.plans.popular import to_silver as popular_silver
 
 
 def latest_measures(facts: DataFrame) -> DataFrame:
@@ -230,3 +233,76 @@ def vote_movers(facts: DataFrame, k: int) -> DataFrame:
 def fact_movers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Movies with the largest vote growth at each fact snapshot."""
     return vote_movers(Catalogue(spark, root).read("movie_facts"), k)
+
+
+def genre_taste(ratings: DataFrame, silver: DataFrame) -> DataFrame:
+    """Rated movies and mean rating per account and genre, with the account's overall mean."""
+    genres = silver.select("id", F.explode(F.split(F.col("generos"), ", ", -1)).alias("genre")).where("genre != ''").distinct()
+    overall = ratings.groupBy(F.col("account_id").alias("account")).agg(F.avg("rating").alias("account_avg"))
+    per = ratings.join(genres, "id").groupBy("account_id", "genre").agg(
+        F.count(F.lit(1)).alias("movies"), F.avg("rating").alias("avg_rating")
+    )
+    return per.join(overall, F.col("account_id").eqNullSafe(F.col("account"))).drop("account")
+
+
+def account_genre_taste(spark: SparkSession, root: str) -> DataFrame:
+    """Which genres each account likes, by its current movie ratings."""
+    cat = Catalogue(spark, root)
+    ratings = latest_ratings(cat.read("list_snapshots")).where("list_name = 'rated' AND rating IS NOT NULL")
+    return genre_taste(ratings, cat.read("details_silver"))
+
+
+#: The catalogue's steps as (source, target), and the tables that say when a row was updated.
+LAYER_STEPS = (("id_history", "movie_details"), ("movie_details", "details_silver"), ("details_silver", "movie_dim"),
+               ("details_silver", "movie_facts"))
+DATED_TABLES = ("movie_details", "details_silver", "movie_dim")
+
+
+def reconcile(layers: dict[str, DataFrame]) -> DataFrame:
+    """Distinct ids matched, missing, extra and stale for each step; all tables meet in one shuffle."""
+    rows = None
+    for name, table in layers.items():
+        updated = F.col("updated_date") if name in DATED_TABLES else F.lit(None).cast("timestamp")
+        part = table.where("id IS NOT NULL").select("id", F.lit(name).alias("layer"), updated.alias("updated"))
+        rows = part if rows is None else rows.unionByName(part)
+    per_id = rows.groupBy("id").agg(
+        *[F.max(F.col("layer") == name).alias(name) for name in layers],
+        *[F.max(F.when(F.col("layer") == name, F.col("updated"))).alias(f"{name}_updated") for name in DATED_TABLES],
+    )
+    steps = []
+    for source, target in LAYER_STEPS:
+        dated = source in DATED_TABLES and target in DATED_TABLES
+        stale = F.count_if(F.col(f"{source}_updated") > F.col(f"{target}_updated")) if dated else F.lit(None).cast("long")
+        steps.append(F.struct(
+            F.lit(source).alias("source"), F.lit(target).alias("target"),
+            F.count_if(F.col(source) & F.col(target)).alias("matched"), F.count_if(F.col(source) & ~F.col(target)).alias("missing"),
+            F.count_if(~F.col(source) & F.col(target)).alias("extra"), stale.alias("stale"),
+        ))
+    return per_id.agg(F.array(*steps).alias("steps")).select(F.explode("steps").alias("s")).select("s.*")
+
+
+def layer_reconciliation(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Check that no movie gets lost between the catalogue's tables."""
+    cat = Catalogue(spark, root, warehouse)
+    layers = {name: cat.read(name) for name in ("id_history", "movie_details", "details_silver", "movie_dim", "movie_facts")}
+    newest = max_time(layers["movie_facts"], "job_date")
+    layers["movie_facts"] = layers["movie_facts"].where(F.lit(False) if newest is None else F.col("job_date") == ts(newest))
+    return reconcile(layers)
+
+
+def movie_report_table(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
+                       warehouse: str | None = None) -> DataFrame:
+    """The dashboard's dataset: each movie with profit, current votes, popularity today and watchlists.
+
+    Today is the newest popular load's day unless ``as_of`` says otherwise.
+    """
+    cat = Catalogue(spark, root, warehouse)
+    popular = best_of_day(popular_silver(cat.read("popular_history")), run_day(cat, as_of)).select("id", F.lit(True).alias("popular"))
+    watched = watchlist_history(stored_snapshots(cat)).groupBy("id").agg(F.count("account_id").alias("accounts"))
+    measures = latest_measures(cat.read("movie_facts")).drop("job_date")
+    rows = cat.read("movie_dim").join(measures, "id", "left").join(popular, "id", "left").join(watched, "id", "left")
+    return rows.select(
+        "id", "titulo", "generos", "nome_colecao", "data_lancamento", "orcamento", "receita", "duracao",
+        profit("receita", "orcamento").alias("lucro"), "votos", "media_votos", "popularidade",
+        F.coalesce("popular", F.lit(False)).alias("popular_hoje"), F.coalesce("accounts", F.lit(0)).alias("contas_assistir"),
+    )

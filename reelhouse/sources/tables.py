@@ -13,6 +13,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse import schemas
@@ -76,8 +77,12 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, keep_partit
     """
     if not files.exists(spark, path):
         return empty(spark, schema)
-    extra = [keep_partition] if keep_partition else []
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames(), *extra)
+    table = spark.read.schema(schema).parquet(path)
+    if keep_partition is None:
+        return table.select(*schema.fieldNames())
+    if keep_partition not in table.columns:  # a table without rows has no partitions yet
+        table = table.withColumn(keep_partition, F.lit(None).cast("date"))
+    return table.select(*schema.fieldNames(), keep_partition)
 
 
 def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
