@@ -1,9 +1,12 @@
 """URL filtering by learned path templates.
 
 The paths of each host form a tree. Segments that vary (numbers, dates, long codes) become
-wildcards, and so does everything below a branch that holds too small a share of the host.
-Sibling branches whose labels don't differ by more than chance are merged. A template is
-rejected if its smoothed share of blocked labels is high; without such evidence it is allowed.
+wildcards. A URL is judged by the labels of the URLs with the same full template. If they don't
+settle it, the nearest large branch above judges by the labels of what no larger branch below
+covers: its own URLs and its small branches. The blocked labels of the small branch that has
+most of them don't count there, so no single branch condemns its neighbours. Large sibling
+branches whose labels don't differ by more than chance are merged. A template is rejected if its
+smoothed share of blocked labels is high; without such evidence it is allowed.
 """
 
 from __future__ import annotations
@@ -76,7 +79,7 @@ def judge_urls(
     ``rules`` maps ``host/path`` to ``block`` or ``allow``. URLs that a rule fits are the labels
     from which templates learn. A template is blocked if ``(blocked + prior * weight) /
     (labelled + weight)`` reaches ``purity``. Branches with less than ``min_share`` of a host's
-    URLs are counted with the branch above, which bounds the tree of each host. Returns
+    URLs are pooled under the branch above, which bounds the tree of each host. Returns
     ``page_id, host, path, rule, template, verdict``. A null URL, or one without ``://``, has an
     empty host and path and is judged like any other; repeated rows stay repeated.
     """
@@ -91,13 +94,23 @@ def judge_urls(
     )
     counts = land(counts, "branches")
     whole = counts.where("depth = 0").select("host", F.col("n").alias("urls"))
-    tree = counts.join(whole, "host").where(F.col("n") >= min_share * F.col("urls"))
-    tree = tree.withColumn("parent", F.when(F.col("depth") > 0, F.regexp_replace("branch", "[^/]*$", "")).otherwise(""))
+    sized = counts.join(whole, "host").withColumn("large", F.col("n") >= min_share * F.col("urls"))
+    above = F.coalesce(F.nullif(F.regexp_replace("branch", "/[^/]*$", ""), F.lit("")), F.lit("/"))
+    sized = sized.withColumn("parent", F.when(F.col("depth") > 0, above).otherwise(""))
+    covered = sized.where("depth > 0").groupBy("host", F.col("parent").alias("branch")).agg(
+        F.sum(F.when(F.col("large"), F.col("labelled")).otherwise(0)).alias("labelled_below"),
+        F.sum(F.when(F.col("large"), F.col("blocked")).otherwise(0)).alias("blocked_below"),
+        F.max(F.when(~F.col("large"), F.col("blocked")).otherwise(0)).alias("most"),
+    )
+    rest = [
+        (F.col(c) - F.coalesce(f"{c}_below", F.lit(0)) - F.coalesce("most", F.lit(0))).alias(c) for c in ("blocked", "labelled")
+    ]
+    tree = sized.where("large").join(covered, ["host", "branch"], "left").select("host", "parent", "branch", *rest)
 
     def merge(host: pd.DataFrame) -> pd.DataFrame:
         return merge_siblings(host, z).assign(host=host.host.iloc[0])[["host", "branch", "blocked", "labelled"]]
 
-    merged = tree.select("host", "parent", "branch", "blocked", "labelled").groupBy("host").applyInPandas(
+    merged = tree.groupBy("host").applyInPandas(
         merge, "host string, branch string, blocked long, labelled long"
     )
     share = (F.col("blocked") + prior * weight) / (F.col("labelled") + weight)
@@ -105,6 +118,13 @@ def judge_urls(
         F.map_from_entries(F.collect_list(F.struct("branch", F.coalesce(share >= purity, F.lit(False))))).alias("blocks")
     )
     kept = F.filter("branches", lambda b: F.map_contains_key("blocks", b))
-    judged = urls.join(verdicts, "host", "left").withColumn("template", F.element_at(kept, -1))
-    learned = F.when(F.col("blocks")[F.col("template")], "block").otherwise("allow")
-    return judged.select("page_id", "host", "path", "rule", "template", F.coalesce("says", learned).alias("verdict"))
+    full = urls.where("says IS NOT NULL").groupBy("host", F.element_at("branches", -1).alias("full")).agg(
+        F.count("*").alias("labelled"), F.count_if(F.col("says") == "block").alias("blocked")
+    )
+    settled = F.when(share >= purity, "block").when(F.col("blocked") < purity * F.col("labelled"), "allow")
+    full = full.select("host", "full", settled.alias("settled")).where("settled IS NOT NULL")
+    judged = urls.withColumn("full", F.element_at("branches", -1)).join(full, ["host", "full"], "left").join(verdicts, "host", "left")
+    above = F.element_at(kept, -1)
+    template = F.when(F.col("settled").isNotNull(), F.col("full")).otherwise(above)
+    learned = F.coalesce("settled", F.when(F.col("blocks")[above], "block").otherwise("allow"))
+    return judged.select("page_id", "host", "path", "rule", template.alias("template"), F.coalesce("says", learned).alias("verdict"))

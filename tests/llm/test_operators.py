@@ -232,6 +232,17 @@ def test_urls(spark):
     assert (out[0].host, out[0].path, out[4].host, out[5].path) == ("x.net", "/q", "", "")
 
 
+def test_one_blocked_section_leaves_the_rest_of_its_host_alone(spark):
+    """Made-up hosts: one blocked section, large or small, beside small clean ones; and many blocked pages side by side."""
+    urls = [f"http://{host}.org/de/{name}" for host, n in (("large", 40), ("small", 20)) for name in ("a", "b") for _ in range(n // 2)]
+    urls += [f"http://{host}.org/{s}" for host, n in (("large", 100), ("small", 1980)) for s in ("", *(f"part{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}/x" for i in range(n)))]
+    urls += [f"http://pages.org/p{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(120)]
+    rules = {"large.org/de/": "block", "small.org/de/": "block"} | {f"pages.org/p{c}": "block" for c in "abcd"}
+    out = url_templates.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()
+    assert len(out) == len(urls)
+    assert all((r.verdict == "block") == (r.host == "pages.org" or r.path.startswith("/de/")) for r in out)
+
+
 def test_top_products_match_all_products(spark):
     r = np.random.default_rng(6)
     vectors = [(i, v.tolist()) for i, v in enumerate((r.normal(size=(400, 8)) * r.uniform(1, 90, (400, 1))).astype(int))]
