@@ -28,6 +28,8 @@ SEED = 42
 REMEMBERED = 200_000
 #: Lines of one segment that a task compares with each other.
 TILE = 512
+#: A short line may have one edit for so many of its characters.
+CHARS_PER_EDIT = 10
 
 
 def edit_distance(a: str, b: str, most: int) -> int:
@@ -89,6 +91,19 @@ def segment_keys(line: str, max_edits: int) -> Iterator[tuple[int, bool]]:
                     yield xxhash.xxh64_intdigest(piece.encode("utf-8", "replace"), SEED), own
 
 
+def line_keys(line: str, max_edits: int) -> Iterator[tuple[int, bool]]:
+    """``segment_keys`` for the edits that a line's length allows.
+
+    The longer line of a pair decides, so a line that is a little too short for one more edit is
+    also listed for the lines that may have it.
+    """
+    edits = min(max_edits, len(line) // CHARS_PER_EDIT)
+    if edits:
+        yield from segment_keys(line, edits)
+    if edits < max_edits and (len(line) + edits + 1) // CHARS_PER_EDIT > edits:
+        yield from (key for key in segment_keys(line, edits + 1) if key[1])
+
+
 def _line_table(docs: DataFrame, doc_code: str, id_col: str, text_col: str) -> DataFrame:
     """``doc_id, doc_code, at, line`` for every line with a word."""
     lines = F.posexplode(F.split(F.col(text_col).cast("string"), "\n")).alias("at", "line")
@@ -96,7 +111,7 @@ def _line_table(docs: DataFrame, doc_code: str, id_col: str, text_col: str) -> D
     return rows.where(F.col("line").rlike("[^ \\x09-\\x0D]"))
 
 
-def line_links(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+def line_links(lines: DataFrame, max_edits: int) -> DataFrame:
     """Links ``a, b`` between the codes of different lines, enough to connect every class."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +122,7 @@ def line_links(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
             for code, line in zip(batch.column(0).to_pylist(), batch.column(1)):
                 if code not in seen:
                     seen.add(code)
-                    new = list(segment_keys(line.as_py(), max_edits))
+                    new = list(line_keys(line.as_py(), max_edits))
                     found += new
                     codes += [code] * len(new)
             if len(seen) > REMEMBERED:
@@ -126,9 +141,10 @@ def line_links(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
 
             def near(at: int, others: np.ndarray) -> np.ndarray:
                 # An edit changes at most two of the letter counts, and the length by one.
-                maybe = np.abs(size[others] - size[at]) <= max_edits
-                maybe[maybe] = np.abs(marks[others[maybe]] - marks[at]).sum(1) <= 2 * max_edits
-                maybe[maybe] = [edit_distance(texts[at], texts[i], max_edits) <= max_edits for i in others[maybe]]
+                most = np.minimum(np.maximum(size[others], size[at]) // CHARS_PER_EDIT, max_edits)
+                maybe = np.abs(size[others] - size[at]) <= most
+                maybe[maybe] = np.abs(marks[others[maybe]] - marks[at]).sum(1) <= 2 * most[maybe]
+                maybe[maybe] = [edit_distance(texts[at], texts[i], m) <= m for i, m in zip(others[maybe], most[maybe].tolist())]
                 return maybe
 
             left: list[int] = []
@@ -139,7 +155,7 @@ def line_links(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
                 right += j
             yield pa.record_batch([pa.array(code[left]), pa.array(code[right])], ["a", "b"])
 
-    long = lines.where(F.char_length("line") >= min_chars).select("code", "line")
+    long = lines.where(F.char_length("line") >= CHARS_PER_EDIT - 1).select("code", "line")
     alike = Window.partitionBy("key")
     rows = long.mapInArrow(keys, "key long, code long, own byte").select(
         "key", "code", F.count("*").over(alike).alias("members"), F.max("own").over(alike).alias("listed")
@@ -151,13 +167,13 @@ def line_links(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
 
 
 def dedupe_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int = 2, min_chars: int = 30
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int = 2
 ) -> DataFrame:
     """Remove every line that repeats an earlier one, and add ``n_lines`` and ``n_removed``.
 
     Lines are the parts between line feeds; those without a word stay and aren't counted.
-    Two lines are alike if they are equal or, from ``min_chars`` characters on, within
-    ``max_edits`` edits; lines that are alike by steps form a class. Of each class the first
+    Two lines are alike if they are equal or within ``max_edits`` edits, but no more than one for
+    ten characters of the longer line; lines that are alike by steps form a class. Of each class the first
     line stays: that with the smallest document id, then the earliest in the text. A null text
     stays null; a document may end up empty but is never dropped. Rows that repeat in id and
     text are treated alike, and a null id counts as the smallest. All columns are kept; columns
@@ -168,7 +184,7 @@ def dedupe_lines(
     row = row.withColumn("doc_code", F.xxhash64(f"row.{id_col}", f"row.{text_col}"))
     lines = _line_table(row, "doc_code", f"row.{id_col}", f"row.{text_col}").withColumn("code", F.xxhash64("line"))
     places = land(lines.select("code", F.struct("doc_id", "doc_code", "at").alias("place")), "line-places")
-    roots = connected_components(line_links(lines, max_edits, min_chars), "a", "b").withColumnRenamed("node", "code")
+    roots = connected_components(line_links(lines, max_edits), "a", "b").withColumnRenamed("node", "code")
     firsts = places.groupBy("code").agg(F.min("place").alias("first")).join(roots, "code", "left")
     firsts = firsts.withColumn("root", F.coalesce("root", "code"))
     leads = firsts.groupBy("root").agg(F.min("first").alias("first"))

@@ -73,6 +73,15 @@ def test_lines_keep_their_first_place(spark):
     assert [(out[i].n_lines, out[i].n_removed) for i in (1, 2, 3, 4)] == [(2, 0), (2, 1), (3, 2), (0, 0)]
 
 
+def test_short_lines_may_have_an_edit_for_ten_characters(spark):
+    """Made-up lines around the lengths at which one more edit is allowed."""
+    pairs = [("a short, line", "a short line", 1), ("ninechars", "nine chars", 1), ("eighteen character", "eighteen characters!", 1),
+             ("eleven char", "elfen chars", 0), ("12345678", "12345679", 0), ("twenty-one characters", "twenty one character", 1)]
+    rows = [(i, "\n".join(pair[:2])) for i, pair in enumerate(pairs)]
+    out = line_dedup.dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in out} == {i: pair[2] for i, pair in enumerate(pairs)}
+
+
 def test_odd_rows_keep_their_columns(docs):
     for step in (line_dedup.dedupe_lines, substring_dedup.remove_repeats):
         out = step(docs)
