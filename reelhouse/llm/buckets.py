@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 TILE = 2048
 
 
-def deal(rows: DataFrame, member: str, tile: int = TILE) -> DataFrame:
+def deal(rows: DataFrame, member: str, tile: int = TILE, keep: tuple[str, ...] = ()) -> DataFrame:
     """Keep the rows whose ``key`` has company and give each the ``cell`` it is compared in.
 
     ``rows`` holds ``key``, ``members`` (the number of rows with that key) and ``member``. A key
     with up to ``tile`` members is one cell. The members of a larger one are split into parts,
     and every pair of parts is a cell, so each pair of members still meets somewhere and no
-    task holds more than about two parts.
+    task holds more than about two parts. ``keep`` may name ``key``, ``own`` (a member's part) and
+    ``other`` (the part it meets in the cell), which are dropped otherwise.
     """
     dealt = (
         rows.where("members > 1")
@@ -29,7 +30,7 @@ def deal(rows: DataFrame, member: str, tile: int = TILE) -> DataFrame:
     )
     cell = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))
     cell = F.when(F.col("parts") == 1, F.col("key")).otherwise(cell)
-    return dealt.withColumn("cell", cell).drop("key", "parts", "own", "other", "members")
+    return dealt.withColumn("cell", cell).drop(*[c for c in ("key", "parts", "own", "other", "members") if c not in keep])
 
 
 def spanning_links(members: np.ndarray, near: Callable[[int, np.ndarray], np.ndarray]) -> tuple[list[int], list[int]]:

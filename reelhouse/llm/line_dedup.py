@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.llm.buckets import deal, group_bounds, spanning_links, whole_groups
+from reelhouse.llm.buckets import deal, group_bounds, whole_groups
 from reelhouse.llm.components import connected_components
 from reelhouse.llm.storage import bound_batches, land
 
@@ -112,7 +112,11 @@ def _line_table(docs: DataFrame, doc_code: str, id_col: str, text_col: str) -> D
 
 
 def line_links(lines: DataFrame, max_edits: int) -> DataFrame:
-    """Links ``a, b`` between the codes of different lines, enough to connect every class."""
+    """Links ``a, b`` between the codes of different lines, enough to connect every class.
+
+    Rows with ``a = b`` say in ``links`` how many other lines that line is alike to. Two lines may
+    meet under several segments; the pair counts under the one with the lowest hash.
+    """
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -133,65 +137,98 @@ def line_links(lines: DataFrame, max_edits: int) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "cell"):
-            code, texts = table.column("code").to_numpy(), table.column("line").to_pylist()
+            texts = table.column("line").to_pylist()
             size = np.fromiter(map(len, texts), np.int64, len(texts))
             marks = np.zeros((len(texts), 32), np.int32)
             for i, text in enumerate(texts):
                 marks[i] = np.bincount(np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32) & 31, minlength=32)
 
+            code, key, own, other = (table.column(c).to_numpy() for c in ("code", "key", "own", "other"))
+            home, links, left, right = own == other, np.zeros(len(texts), np.int64), [], []
+            known: dict[int, tuple[set[int], set[int]]] = {}
+
+            def segments(at: int) -> tuple[set[int], set[int]]:
+                if code[at] not in known:
+                    found = list(line_keys(texts[at], max_edits))
+                    known[code[at]] = {k for k, _ in found}, {k for k, listed in found if listed}
+                return known[code[at]]
+
+            def counts_here(i: int, j: int) -> bool:
+                (all_i, listed_i), (all_j, listed_j) = segments(i), segments(j)
+                return min(all_i & listed_j | listed_i & all_j) == int(key[i]) % 2**64
+
             def near(at: int, others: np.ndarray) -> np.ndarray:
                 # An edit changes at most two of the letter counts, and the length by one.
                 most = np.minimum(np.maximum(size[others], size[at]) // CHARS_PER_EDIT, max_edits)
-                maybe = np.abs(size[others] - size[at]) <= most
-                maybe[maybe] = np.abs(marks[others[maybe]] - marks[at]).sum(1) <= 2 * most[maybe]
-                maybe[maybe] = [edit_distance(texts[at], texts[i], m) <= m for i, m in zip(others[maybe], most[maybe].tolist())]
-                return maybe
+                maybe = (np.abs(size[others] - size[at]) <= most) & (home[at] | (own[others] != own[at]))
+                others, most = others[maybe], most[maybe]
+                maybe = np.abs(marks[others] - marks[at]).sum(1) <= 2 * most
+                pairs = zip(others[maybe].tolist(), most[maybe].tolist())
+                return np.array([i for i, m in pairs if edit_distance(texts[at], texts[i], m) <= m and counts_here(at, i)], np.int64)
 
-            left: list[int] = []
-            right: list[int] = []
             for start, end in zip(*group_bounds(table.column("cell").to_numpy())):
-                i, j = spanning_links(np.arange(start, end), near)
-                left += i
-                right += j
-            yield pa.record_batch([pa.array(code[left]), pa.array(code[right])], ["a", "b"])
+                cluster = np.arange(end - start)
+                for at in range(start, end - 1):
+                    hits = near(at, np.arange(at + 1, end))
+                    links[at] += len(hits)
+                    links[hits] += 1
+                    for hit in hits[cluster[hits - start] != cluster[at - start]].tolist():
+                        if cluster[hit - start] != cluster[at - start]:
+                            left.append(at)
+                            right.append(hit)
+                            cluster[cluster == cluster[hit - start]] = cluster[at - start]
+            linked = np.flatnonzero(links)
+            ends = [pa.array(np.r_[code[np.array(x, np.int64)], code[linked]]) for x in (left, right)]
+            yield pa.record_batch([*ends, pa.array(np.r_[np.zeros(len(left), np.int64), links[linked]])], ["a", "b", "links"])
 
     long = lines.where(F.char_length("line") >= CHARS_PER_EDIT - 1).select("code", "line")
     alike = Window.partitionBy("key")
     rows = long.mapInArrow(keys, "key long, code long, own byte").select(
         "key", "code", F.count("*").over(alike).alias("members"), F.max("own").over(alike).alias("listed")
     )
-    cells = land(deal(rows.where("listed = 1"), "code", TILE).select("cell", "code").distinct(), "line-cells")
+    dealt = deal(rows.where("listed = 1").drop("listed"), "code", TILE, keep=("key", "own", "other"))
+    cells = land(dealt.distinct(), "line-cells")
     texts = long.join(cells.select("code").distinct(), "code", "left_semi").dropDuplicates(["code"])
     met = cells.join(texts, "code").repartition("cell").sortWithinPartitions("cell")
-    return met.select("cell", "code", "line").mapInArrow(compare, "a long, b long")
+    return met.mapInArrow(compare, "a long, b long, links long")
 
 
 def dedupe_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int = 2
 ) -> DataFrame:
-    """Remove every line that repeats an earlier one, and add ``n_lines`` and ``n_removed``.
+    """Remove every line that repeats an earlier one, and tell how a document's lines are alike.
 
     Lines are the parts between line feeds; those without a word stay and aren't counted.
     Two lines are alike if they are equal or within ``max_edits`` edits, but no more than one for
     ten characters of the longer line; lines that are alike by steps form a class. Of each class the first
     line stays: that with the smallest document id, then the earliest in the text. A null text
     stays null; a document may end up empty but is never dropped. Rows that repeat in id and
-    text are treated alike, and a null id counts as the smallest. All columns are kept; columns
-    named ``n_lines`` and ``n_removed`` are replaced. Lines are told apart by 64-bit hashes.
+    text are treated alike, and a null id counts as the smallest. Lines are told apart by 64-bit
+    hashes.
+
+    All columns are kept, and these are added or replaced: ``n_lines`` and ``n_removed``;
+    ``class_ids``, the class of each counted line in the order of the text; ``n_links``, the number
+    of different lines that each of them is alike to, added up.
     """
     bound_batches(docs.sparkSession)
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     row = row.withColumn("doc_code", F.xxhash64(f"row.{id_col}", f"row.{text_col}"))
     lines = _line_table(row, "doc_code", f"row.{id_col}", f"row.{text_col}").withColumn("code", F.xxhash64("line"))
     places = land(lines.select("code", F.struct("doc_id", "doc_code", "at").alias("place")), "line-places")
-    roots = connected_components(line_links(lines, max_edits), "a", "b").withColumnRenamed("node", "code")
-    firsts = places.groupBy("code").agg(F.min("place").alias("first")).join(roots, "code", "left")
-    firsts = firsts.withColumn("root", F.coalesce("root", "code"))
+    links = land(line_links(lines, max_edits), "line-links")
+    roots = connected_components(links, "a", "b").withColumnRenamed("node", "code")
+    linked = links.where("a = b").groupBy(F.col("a").alias("code")).agg(F.sum("links").alias("links")).join(roots, "code", "left")
+    firsts = places.groupBy("code").agg(F.min("place").alias("first")).join(linked, "code", "left")
+    firsts = firsts.withColumn("root", F.coalesce("root", "code")).fillna(0, ["links"])
     leads = firsts.groupBy("root").agg(F.min("first").alias("first"))
-    leads = firsts.select("code", "root").join(leads, "root").select("code", "first")
-    judged = places.join(leads, "code").groupBy("place.doc_code").agg(
-        F.collect_set(F.when(F.col("place") != F.col("first"), F.col("place.at"))).alias("gone"),
-        F.count_distinct("place.at").alias("n_lines"),
+    leads = firsts.select("code", "root", "links").join(leads, "root")
+    line = F.struct("place.at", "root", "links", (F.col("place") != F.col("first")).alias("gone"))
+    judged = places.join(leads, "code").groupBy("place.doc_code").agg(F.array_sort(F.collect_set(line)).alias("lines")).select(
+        "doc_code",
+        F.transform(F.filter("lines", lambda x: x["gone"]), lambda x: x["at"]).alias("gone"),
+        F.size("lines").cast("long").alias("n_lines"),
+        F.col("lines.root").alias("class_ids"),
+        F.aggregate("lines", F.lit(0).cast("long"), lambda total, x: total + x["links"]).alias("n_links"),
     )
 
     @F.pandas_udf("string")
@@ -205,9 +242,11 @@ def dedupe_lines(
         return pd.Series([cut(t, g) for t, g in zip(text, gone)], dtype=object)
 
     joined = row.join(judged, "doc_code", "left")
-    others = [F.col(f"row.`{c}`") for c in docs.columns if c not in ("n_lines", "n_removed")]
+    kept = [c for c in docs.columns if c not in ("n_lines", "n_removed", "class_ids", "n_links")]
     return joined.select(
-        *[keep(f"row.{text_col}", "gone").alias(text_col) if c == text_col else x for c, x in zip([c for c in docs.columns if c not in ("n_lines", "n_removed")], others)],
+        *[keep(f"row.{text_col}", "gone").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in kept],
         F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
         F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed"),
+        F.coalesce("class_ids", F.array().cast("array<long>")).alias("class_ids"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )

@@ -23,9 +23,9 @@ def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def line_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that repeat an earlier line up to two edits."""
+    """Every document without the lines that repeat an earlier line up to two edits, and its lines' classes."""
     docs = _read(spark, folder, "documents").select("doc_id", "text")
-    return line_dedup.dedupe_lines(docs).select("doc_id", "n_lines", "n_removed", "text")
+    return line_dedup.dedupe_lines(docs).select("doc_id", "n_lines", "n_removed", "class_ids", "n_links", "text")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -82,6 +82,32 @@ def test_short_lines_may_have_an_edit_for_ten_characters(spark):
     assert {r.doc_id: r.n_removed for r in out} == {i: pair[2] for i, pair in enumerate(pairs)}
 
 
+def test_links_and_classes_of_lines(spark, monkeypatch):
+    """Made-up lines, each a few letters off a base line, compared with all others; also in small tiles."""
+    r = random.Random(2)
+    lines = []
+    for base in ("the first line of this test has some words", "quite another line, made of other words", "a short line"):
+        for _ in range(14):
+            line = list(base)
+            for _ in range(r.randint(0, 2)):
+                line[r.randrange(len(line))] = r.choice("xyz")
+            lines.append("".join(line))
+    allowed = {(a, b): min(2, max(len(a), len(b)) // 10) for a in lines for b in lines}
+    near = {a: {b for b in lines if a != b and line_dedup.edit_distance(a, b, allowed[a, b]) <= allowed[a, b]} for a in lines}
+    group = {a: a for a in lines}
+    for _ in lines:
+        group = {a: min(group[b] for b in (a, *near[a])) for a in lines}
+    docs = spark.createDataFrame([(i // 3, "\n".join(lines[i : i + 3])) for i in range(0, len(lines), 3)], "doc_id long, text string")
+    for tile in (512, 4):
+        monkeypatch.setattr(line_dedup, "TILE", tile)
+        classes = {}
+        for row in line_dedup.dedupe_lines(docs).collect():
+            own = lines[3 * row.doc_id : 3 * row.doc_id + 3]
+            assert row.n_links == sum(len(near[line]) for line in own)
+            classes |= dict(zip(own, row.class_ids, strict=True))
+        assert len(set(classes.values())) == len(set(group.values())) == len({(group[a], classes[a]) for a in lines})
+
+
 def test_odd_rows_keep_their_columns(docs):
     for step in (line_dedup.dedupe_lines, substring_dedup.remove_repeats):
         out = step(docs)
