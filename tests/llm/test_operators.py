@@ -219,6 +219,20 @@ def test_scores_of_words(docs):
     assert all(np.isfinite(r.score) and r.score < 0 and r.n_known <= r.n_tokens for r in out)
 
 
+def test_the_mixer_learns_from_every_word(spark, monkeypatch):
+    """Made-up texts of 250,000 different words; the end of a text is one more."""
+    heard = []
+
+    def learn(vocabulary, table):
+        heard.append(vocabulary.count())
+        return mixing_lm.Mixer.new()
+
+    monkeypatch.setattr(mixing_lm, "learn_mixer", learn)
+    docs = spark.range(250).selectExpr("id doc_id", "array_join(transform(sequence(0, 999), x -> 1000 * id + x), ' ') text")
+    mixing_lm.score_documents(docs, F.lit(False))
+    assert heard == [250_001]
+
+
 def test_word_pairs_are_counted_over_all_chunks(docs):
     texts = docs.selectExpr("doc_id", "text", "coalesce(doc_id % 3 != 2, false) flag").repartition(3)
     chunks = index_words(texts, lambda: mixing_lm.split_words, "words").withColumn("marks", F.transform("words", lambda w: F.xxhash64(w)))
