@@ -36,10 +36,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=4, max_bits=4)
-    later = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near-duplicates: that with the smallest id.
+
+    Rows are told apart by a stored number, so one is left even if ids repeat or are missing.
+    """
+    rows = land(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+    groups = simhash.near_duplicates(rows, id_col="row", shingle=4, max_bits=4).select(F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    kept = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(F.min(order)["row"].alias("row"))
+    return rows.join(kept, "row", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from reelhouse.llm import (
     bpe, line_dedup, mixing_lm, packing, quality_rules, simhash, substring_dedup, topk, url_templates, warc_index,
 )
@@ -131,6 +132,14 @@ def test_fingerprint_groups(docs):
     assert simhash.near_duplicates(docs.where("false")).count() == 0
 
 
+def test_one_document_of_each_group_is_left(spark):
+    """Made-up texts whose ids repeat or are missing."""
+    one, two, three = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
+    rows = [(3, one), (3, one), (None, one), (7, one), (None, two), (None, two), (5, three)]
+    out = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted((r.text, r.doc_id) for r in out.collect()) == [(one, 3), (two, None), (three, 5)]
+
+
 def test_a_large_bucket_keeps_its_clusters():
     """A chain of fingerprints, one bit apart each, and one far from all."""
     marks = np.array([(1 << i) - 1 for i in range(20)] + [2**63 + 2**40 - 1], np.uint64)
