@@ -75,3 +75,31 @@ def joined_runs(rows: DataFrame, keys: Sequence[str], time: str, values: Sequenc
         F.first(state).alias("__state"), F.min(time).alias(time), F.sum(count).alias(count)
     )
     return runs.select(*groups, "__state.*", time, count)
+
+
+def day_sets(rows: DataFrame, values: Sequence[str], day: str) -> DataFrame:
+    """Each distinct combination of ``values`` with the set of its days (``days``)."""
+    return rows.groupBy(*values).agg(F.collect_set(day).alias("days"))
+
+
+def replace_days(state: DataFrame, rows: DataFrame, stated: DataFrame, values: Sequence[str], owner: Sequence[str],
+                 day: str) -> DataFrame:
+    """Bring day sets up to date with new snapshots, whatever order their days arrive in.
+
+    ``stated`` (``owner`` columns and ``day``) names the snapshots that ``rows`` give in full;
+    what the state held of them is dropped. Only the state and the new rows are read, never the
+    history, and the result equals ``day_sets`` over the whole history.
+    """
+    gone = stated.groupBy(*owner).agg(F.collect_set(day).alias("__gone"))
+    left = state.join(gone, list(owner), "left").withColumn(
+        "days", F.when(F.col("__gone").isNull(), F.col("days")).otherwise(F.array_except("days", "__gone"))
+    )
+    parts = left.select(*values, "days").unionByName(day_sets(rows, values, day))
+    merged = parts.groupBy(*values).agg(F.array_distinct(F.flatten(F.collect_list("days"))).alias("days"))
+    return merged.where(F.size("days") > 0)
+
+
+def first_and_last(state: DataFrame, values: Sequence[str], day: str) -> DataFrame:
+    """The first and the last row of each combination; they decide every first, last and latest value."""
+    ends = F.array_distinct(F.array(F.array_min("days"), F.array_max("days")))
+    return state.select(*values, F.explode(ends).alias(day))

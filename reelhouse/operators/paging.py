@@ -19,10 +19,10 @@ collected; page metadata is tiny, so the run statuses never carry page bodies.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,6 +47,12 @@ ENVELOPE = T.StructType([
 ])
 
 
+#: Pages of a run whose order is looked at in one go; longer runs are cut into such blocks.
+PAGE_BLOCK = 4096
+
+Keep = Callable[[DataFrame], DataFrame]
+
+
 class BadRunError(RuntimeError):
     """Raised when a paged read meets a run with a missing or bad page."""
 
@@ -139,10 +145,20 @@ def _all_runs(responses: DataFrame) -> DataFrame:
     return responses.select(*RUN_KEYS).distinct()
 
 
-def read_counted(responses: DataFrame, endpoint: Endpoints, day: dt.date | None = None) -> PagedRead:
-    """Pages 1..N of each run, N taken from page 1's ``total_pages``."""
+def _parsed(responses: DataFrame, keep: Keep | None) -> DataFrame:
+    pages = chosen_pages(responses)
+    return pages if keep is None else keep(pages)
+
+
+def read_counted(responses: DataFrame, endpoint: Endpoints, day: dt.date | None = None,
+                 keep: Keep | None = None) -> PagedRead:
+    """Pages 1..N of each run, N taken from page 1's ``total_pages``.
+
+    ``keep`` may store the parsed pages, so that a job that needs both the items and the run
+    statuses parses every page once. The other paging rules take it too.
+    """
     rs = select_runs(responses, endpoint, day)
-    pages = chosen_pages(rs)
+    pages = _parsed(rs, keep)
     meta = pages.drop("results")
     needed = meta.where((F.col("page") == 1) & F.col("good")).select(
         *RUN_KEYS, F.coalesce(F.col("total_pages"), F.lit(1)).alias("need")
@@ -151,20 +167,22 @@ def read_counted(responses: DataFrame, endpoint: Endpoints, day: dt.date | None
     return PagedRead(_items(pages, runs), runs)
 
 
-def read_fixed(responses: DataFrame, endpoint: Endpoints, day: dt.date | None = None, max_pages: int = 54) -> PagedRead:
+def read_fixed(responses: DataFrame, endpoint: Endpoints, day: dt.date | None = None, max_pages: int = 54,
+               keep: Keep | None = None) -> PagedRead:
     """Exactly pages 1..``max_pages`` of each run."""
     rs = select_runs(responses, endpoint, day)
-    pages = chosen_pages(rs)
+    pages = _parsed(rs, keep)
     meta = pages.drop("results")
     needed = _all_runs(rs).select(*RUN_KEYS, F.lit(max_pages).alias("need"), F.lit(max_pages).alias("last_page"))
     runs = _run_status(_all_runs(rs), needed, meta)
     return PagedRead(_items(pages, runs), runs)
 
 
-def read_until_empty(responses: DataFrame, endpoint: Endpoints, day: dt.date | None = None) -> PagedRead:
+def read_until_empty(responses: DataFrame, endpoint: Endpoints, day: dt.date | None = None,
+                     keep: Keep | None = None) -> PagedRead:
     """Pages from 1 upward until the first empty page or the page reaching ``total_pages``."""
     rs = select_runs(responses, endpoint, day)
-    pages = chosen_pages(rs)
+    pages = _parsed(rs, keep)
     meta = pages.drop("results")
     is_stop = F.col("good") & (F.col("empty") | (F.col("page") >= F.coalesce(F.col("total_pages"), F.lit(1))))
     stops = meta.where(is_stop & (F.col("page") >= 1)).groupBy(*RUN_KEYS).agg(
@@ -180,6 +198,78 @@ def read_until_empty(responses: DataFrame, endpoint: Endpoints, day: dt.date | N
     return PagedRead(_items(pages, runs), runs)
 
 
+def answer_facts(status: Column, body: Column) -> Column:
+    """What paging needs to know about an answer: ``answered, good, items, total_pages``."""
+    doc = F.when(status == 200, F.from_json(body, ENVELOPE))
+    return F.struct(
+        F.coalesce(status == 200, F.lit(False)).alias("answered"),
+        doc.getField("results").isNotNull().alias("good"),
+        F.coalesce(F.size(doc.getField("results")), F.lit(0)).alias("items"),
+        whole_number(doc.getField("total_pages")).alias("total_pages"),
+    )
+
+
+def landed_pages(responses: DataFrame) -> DataFrame:
+    """One row for each landed page of each run, without its body.
+
+    The latest status-200 answer counts; a page without one has ``answered`` false.
+    """
+    facts = responses.where(F.col("page") >= 1).select(
+        *RUN_KEYS, "page", "requested_at", "response_id", answer_facts(F.col("status"), F.col("body")).alias("facts")
+    )
+    order = [F.col("facts.answered").desc(), F.col("requested_at").desc_nulls_last(), F.col("response_id").desc_nulls_last()]
+    return latest_per_key(facts, [*RUN_KEYS, "page"], order).select(*RUN_KEYS, "page", "facts.*")
+
+
+def first_gaps(pages: DataFrame) -> DataFrame:
+    """``first_gap``: the lowest page number, from 1 upward, that a run lacks.
+
+    ``pages`` holds each page once. A page is in an unbroken row from the start of its block
+    as long as its number equals its place there; a block counts if all blocks before it are
+    full. Runs of any length are thus dealt over tasks, and missing pages are never listed.
+    """
+    block = F.floor((F.col("page") - 1) / PAGE_BLOCK)
+    placed = pages.select(*RUN_KEYS, "page", block.alias("block")).withColumn(
+        "place", F.row_number().over(Window.partitionBy(*RUN_KEYS, "block").orderBy("page"))
+    )
+    in_row = F.col("page") == F.col("place") + F.col("block") * PAGE_BLOCK
+    blocks = placed.groupBy(*RUN_KEYS, "block").agg(F.count(F.when(in_row, 1)).alias("unbroken"))
+    before = Window.partitionBy(*RUN_KEYS).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    full = F.coalesce(F.sum("unbroken").over(before), F.lit(0)) == F.col("block") * PAGE_BLOCK
+    return blocks.withColumn("full", full).groupBy(*RUN_KEYS).agg(
+        (F.coalesce(F.sum(F.when(F.col("full"), F.col("unbroken"))), F.lit(0)) + 1).alias("first_gap")
+    )
+
+
+def run_report(responses: DataFrame, rule: Column, max_pages: int = 54, keep: Keep = lambda df: df) -> DataFrame:
+    """Whether each run can be used, its first bad page and why, and its number of items.
+
+    ``rule`` gives each run's paging rule (``counted``, ``fixed`` or ``until_empty``) from its
+    endpoint. Reasons: ``missing`` (the page never landed), ``http_error`` (never with status
+    200) and ``error_body`` (no JSON object with results). ``keep`` may store the page facts,
+    which are read several times.
+    """
+    pages = keep(landed_pages(responses))
+    last = F.coalesce(F.col("total_pages"), F.lit(1))
+    stops = F.col("good") & ((F.col("items") == 0) | (F.col("page") >= last))
+    known = pages.groupBy(*RUN_KEYS).agg(
+        F.max(F.when((F.col("page") == 1) & F.col("good"), last)).alias("counted"), F.min(F.when(stops, F.col("page"))).alias("stop")
+    )
+    runs = _all_runs(responses).join(known, RUN_KEYS, "left").join(first_gaps(pages.where("good")), RUN_KEYS, "left")
+    need = F.when(rule == "fixed", F.lit(max_pages)).when(rule == "until_empty", F.col("stop")).otherwise(F.col("counted"))
+    runs = runs.withColumn("need", need).withColumn("first_gap", F.coalesce("first_gap", F.lit(1)))
+    runs = runs.withColumn("good", F.coalesce(F.col("first_gap") > F.col("need"), F.lit(False)))
+    taken = pages.join(runs.where("good").select(*RUN_KEYS, "need"), RUN_KEYS).where(F.col("page") <= F.col("need"))
+    items = taken.groupBy(*RUN_KEYS).agg(F.sum("items").alias("items"))
+    broken = runs.withColumn("page", F.when(~F.col("good"), F.col("first_gap")))
+    found = pages.select(*RUN_KEYS, "page", "answered")
+    why = F.when(F.col("answered"), "error_body").when(~F.col("answered"), "http_error").otherwise("missing")
+    return broken.join(found, [*RUN_KEYS, "page"], "left").join(items, RUN_KEYS, "left").select(
+        *RUN_KEYS, "good", F.col("page").cast("int").alias("first_bad_page"), F.when(~F.col("good"), why).alias("reason"),
+        F.coalesce("items", F.lit(0)).cast("long").alias("items"),
+    )
+
+
 def item_field(name: str) -> Column:
     """A text field of a paged item (verbatim; absent gives NULL)."""
     return F.col("item").getField(name)

@@ -39,6 +39,10 @@ STATE_TABLES = frozenset({
 })
 
 
+#: Landed answers of the service: those under ``root``, and those that jobs have asked for since.
+ANSWERS = frozenset({"detail_responses", "page_responses"})
+
+
 class Catalogue:
     """Landed tables under ``root`` and published tables under ``warehouse``."""
 
@@ -70,8 +74,13 @@ class Catalogue:
     def read(self, name: str) -> DataFrame:
         """The published table when there is one, else the landed copy.
 
-        A state table that exists in neither place starts empty; an absent input fails.
+        A state table that exists in neither place starts empty; an absent input fails. Landed
+        answers are read from both places, as jobs only add to them.
         """
+        if name in ANSWERS:
+            rows = tables.landed(self.spark, self.root, name)
+            more = tables.read_table(self.spark, self.path(name), schemas.TABLES[name]) if self.published(name) else None
+            return rows if more is None else rows.unionByName(more)
         if self.published(name):
             return tables.read_table(self.spark, self.path(name), schemas.TABLES[name])
         if name in STATE_TABLES and not files.exists(self.spark, f"{self.root}/{name}.parquet"):
@@ -94,9 +103,11 @@ def latest_run_day(responses: DataFrame, endpoint: str | None = None) -> dt.date
 _EPOCH = dt.datetime(1970, 1, 1)
 
 
-def latest_request(responses: DataFrame, endpoint: str, day: dt.date) -> dt.datetime | None:
-    """The time (naive UTC) of the last landed request of an endpoint's run day."""
-    rows = responses.where((F.col("endpoint") == endpoint) & (F.col("run_date") == F.lit(day)))
+def latest_request(responses: DataFrame, endpoint: str | None, day: dt.date) -> dt.datetime | None:
+    """The time (naive UTC) of the last landed request of an endpoint's run day (any endpoint when None)."""
+    rows = responses.where(F.col("run_date") == F.lit(day))
+    if endpoint is not None:
+        rows = rows.where(F.col("endpoint") == endpoint)
     return max_time(rows, "requested_at")
 
 
@@ -109,16 +120,17 @@ def max_time(df: DataFrame, column: str) -> dt.datetime | None:
     return None if micros is None else _EPOCH + dt.timedelta(microseconds=micros)
 
 
+def naive_utc(value: dt.datetime) -> dt.datetime:
+    """A run time as naive UTC."""
+    return value if value.tzinfo is None else value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+
 def ts(value: dt.datetime) -> Column:
     """A timestamp literal from a naive UTC (or zone-aware) datetime."""
-    if value.tzinfo is not None:
-        value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    micros = (value - _EPOCH) // dt.timedelta(microseconds=1)
+    micros = (naive_utc(value) - _EPOCH) // dt.timedelta(microseconds=1)
     return F.timestamp_micros(F.lit(micros))
 
 
 def day_of(value: dt.datetime) -> dt.date:
     """UTC calendar day of a run time."""
-    if value.tzinfo is not None:
-        value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    return value.date()
+    return naive_utc(value).date()

@@ -27,7 +27,7 @@ from reelhouse.plans.catalogue import (
     ts,
 )
 from reelhouse.plans.lookups import retry_queue
-from reelhouse.plans.paged import changed_ids, report_bad_runs
+from reelhouse.plans.paged import changed_ids, changed_items, landing, report_bad_runs
 from reelhouse.plans.popular import newest_day_popularity
 from reelhouse.sources import files, tables
 from reelhouse.sources.exports import read_export
@@ -253,10 +253,14 @@ def details_changed_merge(spark: SparkSession, root: str, as_of: dt.datetime | N
         day = latest_run_day(pages, "movie_changes")
         as_of = latest_request(pages, "movie_changes", day) if day else dt.datetime(1970, 1, 1)
     day = day_of(as_of)
-    changes = changed_ids(pages, day)
-    report_bad_runs(cat, paging.read_counted(pages, "movie_changes", day), "movie_changes", day)
-    source = changed_detail_rows(changes, cat.read("detail_responses"))
-    path = cat.path("movie_details")
+    feed = paging.read_counted(pages, "movie_changes", day, landing(cat))
+    report_bad_runs(cat, feed, "movie_changes", day)
+    return store_changed(cat, changed_detail_rows(changed_items(feed), cat.read("detail_responses")), as_of)
+
+
+def store_changed(cat: Catalogue, source: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Merge refreshed documents into the stored bronze table and return it."""
+    spark, path = cat.spark, cat.path("movie_details")
     if not cat.published("movie_details"):
         merged = merge_changed(cat.read("movie_details"), source, as_of)
         return tables.replace_table(spark, merged, path, schemas.MOVIE_DETAILS, DETAILS_LAYOUT)

@@ -19,11 +19,14 @@ from pyspark.sql import types as T
 from reelhouse import schemas
 from reelhouse.functions import lenient_double, normalize_tags, strict_date, whole_number
 from reelhouse.operators import paging
-from reelhouse.operators.history import latest_new_value, membership_spells, seen_range, value_changes
+from reelhouse.operators.history import (
+    day_sets, first_and_last, latest_new_value, membership_spells, replace_days, seen_range, value_changes,
+)
 from reelhouse.operators.merge import tag_registry
 from reelhouse.operators.paging import item_field
 from reelhouse.operators.relational import latest_per_key, scalar
 from reelhouse.plans.catalogue import Catalogue, day_of, latest_run_day
+from reelhouse.plans.paged import bad_runs, landing
 from reelhouse.sources import csv, files, tables
 
 
@@ -83,10 +86,10 @@ def _typed(name: str):
     return item_field(name).alias(name)
 
 
-def _read(responses: DataFrame, rule: str, endpoints, day: dt.date) -> paging.PagedRead:
+def _read(responses: DataFrame, rule: str, endpoints, day: dt.date, keep: paging.Keep | None = None) -> paging.PagedRead:
     if rule == "until_empty":
-        return paging.read_until_empty(responses, endpoints, day)
-    return paging.read_counted(responses, endpoints, day)
+        return paging.read_until_empty(responses, endpoints, day, keep)
+    return paging.read_counted(responses, endpoints, day, keep)
 
 
 def snapshot_from_items(items: DataFrame, spec: ListSpec, day: dt.date) -> DataFrame:
@@ -110,38 +113,98 @@ def seen_tags(snapshot: DataFrame, spec: ListSpec) -> DataFrame:
     ).distinct()
 
 
-def stored_snapshots(cat: Catalogue) -> DataFrame:
-    """The membership history with the days that the list jobs have stored since.
+def file_schema(spec: ListSpec) -> T.StructType:
+    """The columns of a list's files, which hold neither the list nor the day."""
+    def kind(name: str) -> str:
+        return "BIGINT" if name in WHOLE_ITEM_FIELDS else "DOUBLE" if name in DOUBLE_ITEM_FIELDS else "DATE" if name == "air_date" else "STRING"
+
+    return schemas.ddl(", ".join(["account_id BIGINT", "id BIGINT", *[f"{c} {kind(c)}" for c in spec.columns]]))
+
 
-    Each list's files are read with its own columns. A stored day replaces the same day of
-    the history. Episodes have a table of their own and aren't part of it.
+def stored_lists(cat: Catalogue, days: list[dt.date] | None = None) -> DataFrame:
+    """What the list jobs have stored (on some days), in the columns of the membership history.
+
+    Episodes have a table of their own and aren't part of it.
     """
-    out, root = cat.read("list_snapshots"), cat.snapshots_root() if cat.has_warehouse else None
-    if root is None or not files.exists(cat.spark, root):
-        return out
+    out, root = tables.empty(cat.spark, schemas.LIST_SNAPSHOTS), cat.snapshots_root()
     for spec in (s for s in LISTS.values() if s.day_column == "job_date"):
-        days = [d.removeprefix("day=") for d in files.list_dirs(cat.spark, f"{root}/list_name={spec.name}")]
-        if not days:
+        if not files.list_dirs(cat.spark, f"{root}/list_name={spec.name}"):
             continue
-        fields = ", ".join(f"{c} {'DOUBLE' if c in DOUBLE_ITEM_FIELDS else 'STRING'}" for c in spec.columns)
-        schema = schemas.ddl(f"account_id BIGINT, id BIGINT, {fields}, job_date DATE")
-        rows = csv.read_snapshots(cat.spark, root, schema, list_name=spec.name)
+        schema = T.StructType([*file_schema(spec).fields, T.StructField("job_date", T.DateType())])
+        rows = csv.read_snapshots(cat.spark, root, schema, list_name=spec.name, days=days)
         rating = F.col("rating") if "rating" in spec.columns else F.lit(None).cast("double")
-        rows = rows.select("account_id", "list_name", "job_date", "id", F.col(spec.columns[0]).alias("original_title"),
-                           F.col(spec.columns[1]).alias("title"), rating.alias("rating"))
-        replaced = (F.col("list_name") == spec.name) & F.date_format("job_date", "yyyyMMdd").isin(days)
-        out = out.where(~F.coalesce(replaced, F.lit(False))).unionByName(rows)
+        out = out.unionByName(rows.select(
+            "account_id", "list_name", "job_date", "id", F.col(spec.columns[0]).alias("original_title"),
+            F.col(spec.columns[1]).alias("title"), rating.alias("rating"),
+        ))
     return out
 
 
+#: The snapshots that list jobs have stored: whose, of which day, and by which run.
+LIST_RUNS = schemas.ddl("list_name STRING, account_id BIGINT, job_date DATE, stored_by STRING")
+RUN_KEY = ["list_name", "account_id", "job_date"]
+
+
+def list_runs(cat: Catalogue) -> DataFrame:
+    """The good runs whose snapshots are stored; an empty list has a run, too."""
+    return tables.read_table(cat.spark, cat.path("list_runs"), LIST_RUNS)
+
+
+def stored_snapshots(cat: Catalogue) -> DataFrame:
+    """The membership history with the days that the list jobs have stored since.
+
+    An account's stored run replaces its rows of that list and day, even by an empty list; an
+    account whose run was bad keeps them.
+    """
+    history = cat.read("list_snapshots")
+    if not cat.has_warehouse or not files.exists(cat.spark, cat.snapshots_root()):
+        return history
+    return history.join(list_runs(cat).select(*RUN_KEY), RUN_KEY, "left_anti").select(*history.columns).unionByName(stored_lists(cat))
+
+
+def _store_snapshot(cat: Catalogue, spec: ListSpec, snapshot: DataFrame, good: DataFrame, day: dt.date) -> None:
+    """Write a list's snapshot of a day; accounts without a good run keep what the day held before."""
+    folder = f"{cat.snapshots_root()}/list_name={spec.name}/day={day:%Y%m%d}"
+    if files.exists(cat.spark, folder):
+        earlier = csv.read_csv(cat.spark, folder, file_schema(spec)).join(good.select("account_id"), "account_id", "left_anti")
+        snapshot = snapshot.unionByName(earlier.withColumn(spec.day_column, F.lit(day)))
+    csv.write_snapshots(cat.spark, snapshot.withColumn("list_name", F.lit(spec.name)), cat.snapshots_root(),
+                        day_col=spec.day_column, replaces=(spec.name, day))
+
+
+def _store_runs(cat: Catalogue, specs: list[ListSpec], runs: DataFrame, day: dt.date) -> None:
+    """Note the good runs of a day, and report its bad ones in a side table."""
+    names = F.create_map(*[F.lit(x) for s in specs for x in (s.endpoint, s.name)])
+    good = runs.where("good").select(
+        names[F.col("endpoint")].alias("list_name"), "account_id", F.lit(day).alias("job_date"), F.lit(uuid.uuid4().hex).alias("stored_by")
+    )
+    layout = tables.Layout("day", lambda: F.col("job_date"))
+    earlier = list_runs(cat).where(F.col("job_date") == F.lit(day)).join(good, RUN_KEY, "left_anti").select(*good.columns)
+    tables.rewrite_partitions(cat.spark, earlier.unionByName(good), cat.path("list_runs"), LIST_RUNS, layout, [day])
+    bad = bad_runs(runs)
+    by_endpoint = tables.Layout("list_endpoint", lambda: F.col("endpoint"))
+    tables.rewrite_partitions(cat.spark, bad, f"{cat.path('paged_bad_runs')}/lists/{day}", bad.schema, by_endpoint, [s.endpoint for s in specs])
+
+
 def _registry(cat: Catalogue, kind: str) -> DataFrame:
-    """The stored registry of a kind; the landed registry seeds a warehouse without one."""
+    """The stored registry of a kind; the landed registry seeds a warehouse without one.
+
+    The typed copy is read where there is one, as CSV does not tell blank text from NULL.
+    """
     path = cat.registry_path(kind)
+    if cat.has_warehouse and files.exists(cat.spark, f"{path}_typed"):
+        return tables.read_table(cat.spark, f"{path}_typed", schemas.SOURCE_REGISTRY)
     if cat.has_warehouse and files.exists(cat.spark, path):
         return csv.read_state_or_empty(cat.spark, path, schemas.SOURCE_REGISTRY)
     return cat.read("source_registry").where(F.col("kind") == kind)
 
 
+def _store_registry(cat: Catalogue, rows: DataFrame, kind: str) -> None:
+    """Replace the stored registry of a kind: its CSV state and the typed copy beside it."""
+    csv.write_state(cat.spark, rows, cat.registry_path(kind))
+    tables.replace_table(cat.spark, rows, f"{cat.registry_path(kind)}_typed", schemas.SOURCE_REGISTRY)
+
+
 def _materialise(cat: Catalogue, df: DataFrame, name: str) -> DataFrame:
     """Land an intermediate result once so later steps do not recompute it."""
     path = f"{cat.warehouse}/runs/{name}-{uuid.uuid4().hex[:12]}"
@@ -162,20 +225,22 @@ def run_lists(cat: Catalogue, specs: list[ListSpec], day: dt.date) -> tuple[dict
     """Snapshot the given lists for a day, write them, and apply their tags to the registries.
 
     Lists sharing a paging rule are read in one pass and their items landed once; each
-    snapshot is cut from those items. Returns the snapshots by list name and the updated
-    registries (both kinds touched),
-    as computed; the stored CSV state reads empty tag text back as NULL. All tags of a
-    kind are applied in one join and each registry is rewritten once.
+    snapshot is cut from those items. Good runs are noted and bad ones reported. Returns the
+    snapshots by list name and the updated registries (both kinds touched), as computed. All
+    tags of a kind are applied in one join and each registry is rewritten once.
     """
     responses = cat.read("page_responses")
-    items = {}
+    items, runs = {}, None
     for rule in sorted({s.paging_rule for s in specs}):
         endpoints = [s.endpoint for s in specs if s.paging_rule == rule]
-        items[rule] = _materialise(cat, _read(responses, rule, endpoints, day).items, f"items_{rule}")
+        read = _read(responses, rule, endpoints, day, landing(cat))
+        items[rule] = _materialise(cat, read.items, f"items_{rule}")
+        runs = read.runs if runs is None else runs.unionByName(read.runs)
+    runs = _materialise(cat, runs, "list_runs")
     snaps = {s.name: snapshot_from_items(items[s.paging_rule], s, day) for s in specs}
     for spec in specs:
-        csv.write_snapshots(cat.spark, snaps[spec.name].withColumn("list_name", F.lit(spec.name)),
-                            cat.snapshots_root(), day_col=spec.day_column, replaces=(spec.name, day))
+        _store_snapshot(cat, spec, snaps[spec.name], runs.where(F.col("good") & (F.col("endpoint") == spec.endpoint)), day)
+    _store_runs(cat, specs, runs, day)
     registries = []
     for kind in sorted({s.kind for s in specs if s.tagged}):
         tagged = [seen_tags(snaps[s.name], s) for s in specs if s.tagged and s.kind == kind]
@@ -183,7 +248,7 @@ def run_lists(cat: Catalogue, specs: list[ListSpec], day: dt.date) -> tuple[dict
         for more in tagged[1:]:
             seen = seen.unionByName(more)
         updated = _materialise(cat, tag_registry(_registry(cat, kind), seen, F.lit(day)), f"registry_{kind}")
-        csv.write_state(cat.spark, updated, cat.registry_path(kind))
+        _store_registry(cat, updated, kind)
         registries.append(updated)
     registry = registries[0] if registries else None
     for more in registries[1:]:
@@ -346,10 +411,84 @@ def watchlist_silver(spark: SparkSession, root: str, warehouse: str | None = Non
 def watchlist_gold(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Publish the watchlist dimension (Portuguese names, unpartitioned)."""
     cat = Catalogue(spark, root, warehouse, "watchlist_gold")
-    gold = watchlist_history(stored_snapshots(cat)).select(
-        "account_id", "id", F.col("title").alias("titulo"), "last_date"
-    )
-    return _publish(cat, gold, "watchlist_gold", tables.UNPARTITIONED)
+    return _publish(cat, watchlist_dimension(watchlist_history(stored_snapshots(cat))), "watchlist_gold", tables.UNPARTITIONED)
+
+
+def watchlist_dimension(silver: DataFrame) -> DataFrame:
+    """The watchlist dimension, with Portuguese names."""
+    return silver.select("account_id", "id", F.col("title").alias("titulo"), "last_date")
+
+
+#: What tells one state of a list's member from another.
+MEMBER = ["list_name", "account_id", "id", "original_title", "title", "rating"]
+LIST_STATE = T.StructType([
+    *[f for name in MEMBER for f in schemas.LIST_SNAPSHOTS.fields if f.name == name], T.StructField("days", T.ArrayType(T.DateType()))
+])
+
+
+def list_state(cat: Catalogue) -> DataFrame:
+    """Each member's states with the days of each, brought up to date with the stored snapshots.
+
+    The state is kept between runs, together with the list runs that it already holds. Only runs
+    stored since then are read; a day that arrives late or is stored again replaces just itself.
+    """
+    spark, path = cat.spark, cat.path("list_state")
+    runs = list_runs(cat)
+    if files.exists(spark, path):
+        state = spark.read.schema(LIST_STATE).parquet(f"{path}/members")
+        runs_held = spark.read.schema(LIST_RUNS).parquet(f"{path}/runs")
+        open_runs = runs.join(runs_held, [*RUN_KEY, "stored_by"], "left_anti")
+    else:
+        state, open_runs = day_sets(cat.read("list_snapshots"), MEMBER, "job_date"), runs
+    open_runs = tables.land(open_runs.select(*RUN_KEY), f"{cat.warehouse}/runs/open_lists")
+    days = [r.job_date for r in open_runs.select("job_date").distinct().collect()]
+    new = stored_lists(cat, days).join(open_runs, RUN_KEY, "left_semi")
+    staged = files.staging_path(path)
+    replace_days(state, new, open_runs, MEMBER, RUN_KEY[:2], "job_date").write.parquet(f"{staged}/members")
+    runs.write.parquet(f"{staged}/runs")
+    files.swap_in(spark, staged, path)
+    return spark.read.schema(LIST_STATE).parquet(f"{path}/members")
+
+
+def silver_lists(snapshots: DataFrame) -> dict[str, DataFrame]:
+    """The four silver tables of a membership history, by name."""
+    return {
+        "favorites_silver": favorites_history(snapshots),
+        "now_playing_silver": now_playing_history(snapshots),
+        "rated_silver": rated_history(snapshots),
+        "watchlist_silver": watchlist_history(snapshots),
+    }
+
+
+def one_list_view(silver: dict[str, DataFrame]) -> DataFrame:
+    """All silver tables as one: list_name, account_id, id, title, rating, first_date, last_date."""
+    out = None
+    for name, table in silver.items():
+        first = next((c for c in ("add_date", "rated_date") if c in table.columns), None)
+        rows = table.select(
+            F.lit(name.removesuffix("_silver")).alias("list_name"), "account_id", "id", "title",
+            (F.col("rating") if "rating" in table.columns else F.lit(None)).cast("double").alias("rating"),
+            (F.col(first) if first else F.lit(None)).cast("date").alias("first_date"),
+            (F.col("last_date") if "last_date" in table.columns else F.lit(None)).cast("date").alias("last_date"),
+        )
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def lists_publish_run(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
+                      warehouse: str | None = None) -> DataFrame:
+    """Land the day's lists and publish the silver list tables and the watchlist dimension.
+
+    All nine lists are stored and both registries updated; then the silver tables are made from
+    the whole history, the day included. An account's bad or missing run leaves its stored rows.
+    Returns the rows of the four silver tables. The run day defaults to the newest landed one.
+    """
+    cat = Catalogue(spark, root, warehouse, "lists_publish_run")
+    run_lists(cat, list(LISTS.values()), _run_day(cat, cat.read("page_responses"), None, as_of))
+    history = first_and_last(list_state(cat), MEMBER, "job_date")
+    silver = {name: _publish(cat, rows, name, SILVER_LAYOUTS[name]) for name, rows in silver_lists(history).items()}
+    _publish(cat, watchlist_dimension(silver["watchlist_silver"]), "watchlist_gold", tables.UNPARTITIONED)
+    return one_list_view(silver)
 
 
 # --- list analytics ----------------------------------------------------------------------
@@ -469,7 +608,7 @@ def registry_merge(spark: SparkSession, root: str, list_name: str = "favorites",
     registry = _registry(cat, "movie").unionByName(_registry(cat, "tv"))
     updated = _materialise(cat, tag_registry(registry, seen, F.lit(day).cast("date")), "registry")
     for kind in ("movie", "tv"):
-        csv.write_state(spark, updated.where(F.col("kind") == kind), cat.registry_path(kind))
+        _store_registry(cat, updated.where(F.col("kind") == kind), kind)
     return updated
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions import lenient_double, whole_number
@@ -21,17 +21,25 @@ def _day(responses: DataFrame, endpoint: str, day: dt.date | None) -> dt.date |
     return day if day is not None else latest_run_day(responses, endpoint)
 
 
+def bad_runs(runs: DataFrame) -> DataFrame:
+    """The bad ones of a paged read's runs: run keys, pages needed (if known) and good pages."""
+    return runs.where(~F.col("good")).select(*paging.RUN_KEYS, F.col("need").cast("int").alias("pages_needed"), "good_pages")
+
+
 def report_bad_runs(cat: Catalogue, read: paging.PagedRead, endpoint: str, day: dt.date | None) -> DataFrame:
     """Store the bad runs of a paged read (run keys, pages needed, good pages) as a side table.
 
     Each endpoint and day has a table of its own, which a rerun replaces.
     """
-    bad = read.runs.where(~F.col("good")).select(
-        *paging.RUN_KEYS, F.col("need").cast("int").alias("pages_needed"), "good_pages"
-    )
+    bad = bad_runs(read.runs)
     return tables.replace_table(cat.spark, bad, f"{cat.path('paged_bad_runs')}/{endpoint}/{day}", bad.schema)
 
 
+def landing(cat: Catalogue) -> paging.Keep:
+    """Store parsed pages in the run's folder, so that a report and a result share one parse."""
+    return lambda pages: tables.land(pages, f"{cat.warehouse}/runs/pages")
+
+
 def counted_items(read: paging.PagedRead) -> DataFrame:
     return read.items.select(
         "account_id", "page", "position", whole_number(item_field("id")).alias("id")
@@ -49,16 +57,16 @@ def paged_counted(spark: SparkSession, root: str, endpoint: str = "favorite_movi
     cat = Catalogue(spark, root, warehouse, "paged_counted")
     responses = cat.read("page_responses")
     day = _day(responses, endpoint, day)
-    read = paging.read_counted(responses, endpoint, day)
+    read = paging.read_counted(responses, endpoint, day, landing(cat))
     report_bad_runs(cat, read, endpoint, day)
     if not lenient:
         read.require_good()
     return counted_items(read)
 
 
-def popular_pages(responses: DataFrame, day: dt.date | None) -> paging.PagedRead:
+def popular_pages(responses: DataFrame, day: dt.date | None, keep: paging.Keep | None = None) -> paging.PagedRead:
     """The fixed 54-page read of the popular endpoint for a run day."""
-    return paging.read_fixed(responses, "popular_movies", day, POPULAR_PAGES)
+    return paging.read_fixed(responses, "popular_movies", day, POPULAR_PAGES, keep)
 
 
 def popular_items(read: paging.PagedRead) -> DataFrame:
@@ -80,7 +88,7 @@ def paged_fixed(spark: SparkSession, root: str, day: dt.date | None = None, ware
     cat = Catalogue(spark, root, warehouse, "paged_fixed")
     responses = cat.read("page_responses")
     day = _day(responses, "popular_movies", day)
-    read = popular_pages(responses, day)
+    read = popular_pages(responses, day, landing(cat))
     report_bad_runs(cat, read, "popular_movies", day)
     return popular_items(read)
 
@@ -93,11 +101,15 @@ def paged_until_empty(spark: SparkSession, root: str, day: dt.date | None = None
 
 
 def changed_ids(responses: DataFrame, day: dt.date | None) -> DataFrame:
-    """Ids reported by the change feed on a run day (all days when None), adult ones removed.
+    """Ids reported by the change feed on a run day (all days when None), adult ones removed."""
+    return changed_items(paging.read_counted(responses, "movie_changes", day))
+
+
+def changed_items(read: paging.PagedRead) -> DataFrame:
+    """``run_date, id`` of the non-adult items of a read change feed.
 
     Duplicates are kept; items without a whole-number id are dropped.
     """
-    read = paging.read_counted(responses, "movie_changes", day)
     adult = F.coalesce(F.lower(item_field("adult")) == "true", F.lit(False))
     return (
         read.items.where(~adult)
@@ -110,3 +122,20 @@ def change_feed_ids(spark: SparkSession, root: str, day: dt.date | None = None)
     """Ids changed on a run day (latest day by default), adult-flagged ones removed."""
     responses = Catalogue(spark, root).read("page_responses")
     return changed_ids(responses, _day(responses, "movie_changes", day)).select("id")
+
+
+def paging_rule() -> Column:
+    """How the pages of a row's endpoint are read: ``fixed``, ``until_empty`` or ``counted``."""
+    endpoint = F.col("endpoint")
+    return F.when(endpoint == "popular_movies", "fixed").when(endpoint == "upcoming_movies", "until_empty").otherwise("counted")
+
+
+def page_run_report(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """For every landed page run of every endpoint: whether it can be used, else which page broke it and why.
+
+    Columns: endpoint, account_id, run_date, good, first_bad_page, reason (``missing``,
+    ``http_error`` or ``error_body``) and items. A page that failed before a good retry is good.
+    """
+    cat = Catalogue(spark, root, warehouse, "page_run_report")
+    report = paging.run_report(cat.read("page_responses"), paging_rule(), POPULAR_PAGES, landing(cat))
+    return report.select("endpoint", "account_id", "run_date", "good", "first_bad_page", "reason", "items")

@@ -11,7 +11,7 @@ from reelhouse import schemas
 from reelhouse.functions import utc_day
 from reelhouse.operators.relational import latest_per_key, top_k_per_group
 from reelhouse.plans.catalogue import Catalogue, day_of, latest_request, latest_run_day, max_time, ts
-from reelhouse.plans.paged import popular_items, popular_pages
+from reelhouse.plans.paged import landing, popular_items, popular_pages, report_bad_runs
 from reelhouse.sources import tables
 
 BRONZE_LAYOUT = tables.by_day("job_date")
@@ -48,7 +48,8 @@ def load_popular(cat: Catalogue, day: dt.date, as_of: dt.datetime, strict: bool
     Only the run day's partition is rewritten. With ``strict`` a bad run fails the load.
     """
     spark = cat.spark
-    read = popular_pages(cat.read("page_responses"), day)
+    read = popular_pages(cat.read("page_responses"), day, landing(cat))
+    report_bad_runs(cat, read, "popular_movies", day)
     if strict:
         read.require_good()
     new_rows = loaded_rows(popular_items(read), as_of)

@@ -596,6 +596,31 @@ WITH {_paged('upcoming_movies', 'until_empty', _latest_day('upcoming_movies'))}
 SELECT account_id, page, position, {_whole(_item('id'))} AS id FROM items
 """
 
+PAGE_RUN_REPORT = f"""
+WITH picked AS (SELECT *, coalesce(status = 200, false) AS answered, {_object('body')} AS doc FROM page_responses WHERE page >= 1
+                QUALIFY row_number() OVER (PARTITION BY account_id, endpoint, run_date, page
+                  ORDER BY coalesce(status = 200, false) DESC, requested_at DESC NULLS LAST, response_id DESC NULLS LAST) = 1),
+  pages AS (SELECT account_id, endpoint, run_date, page, answered, json_array_length(doc, '$.results') AS n,
+                   answered AND coalesce(json_type(doc, '$.results') = 'ARRAY', false) AS good,
+                   coalesce({_whole(_get('doc', 'total_pages'))}, 1) AS tp FROM picked),
+  runs AS (SELECT account_id, endpoint, run_date, max(page) AS last_page FROM page_responses GROUP BY ALL),
+  numbers AS (SELECT *, unnest(range(1, greatest(last_page, 0) + 2)) AS page FROM runs),
+  gaps AS (SELECT account_id, endpoint, run_date, min(page) AS gap FROM numbers
+           ANTI JOIN (SELECT * FROM pages WHERE good) p USING (account_id, endpoint, run_date, page) GROUP BY ALL),
+  needs AS (SELECT account_id, endpoint, run_date, gap,
+                   CASE endpoint WHEN 'popular_movies' THEN 54
+                        WHEN 'upcoming_movies' THEN min(page) FILTER (good AND (n = 0 OR page >= tp))
+                        ELSE max(tp) FILTER (good AND page = 1) END AS need
+            FROM gaps LEFT JOIN pages USING (account_id, endpoint, run_date) GROUP BY account_id, endpoint, run_date, gap),
+  judged AS (SELECT *, coalesce(gap > need, false) AS usable FROM needs)
+SELECT j.endpoint, j.account_id, j.run_date, usable AS good, CASE WHEN NOT usable THEN CAST(gap AS INTEGER) END AS first_bad_page,
+       CASE WHEN usable THEN NULL WHEN b.page IS NULL THEN 'missing' WHEN b.answered THEN 'error_body' ELSE 'http_error' END AS reason,
+       CASE WHEN usable THEN coalesce((SELECT sum(n) FROM pages p WHERE p.endpoint = j.endpoint AND p.account_id = j.account_id
+                                       AND p.run_date = j.run_date AND p.page <= j.need), 0) ELSE 0 END::BIGINT AS items
+FROM judged j LEFT JOIN pages b
+  ON b.endpoint = j.endpoint AND b.account_id = j.account_id AND b.run_date = j.run_date AND b.page = j.gap
+"""
+
 _CHANGES = f"""
   changes AS (SELECT run_date, {_whole(_item('id'))} AS id FROM items
               WHERE NOT coalesce(lower({_item('adult')}) = 'true', false))"""
@@ -725,6 +750,40 @@ WHERE NOT EXISTS (SELECT 1 FROM source_registry r WHERE r.kind = s.kind AND r.id
 
 LISTS_DAILY_RUN = _lists_daily_run()
 
+# Lists that silver tables are made of: (list name, endpoint, item columns).
+_SILVER_LISTS = (
+    ("favorites", "favorite_movies"), ("now_playing", "now_playing_movies"), ("rated", "rated_movies"), ("watchlist", "watchlist_movies"),
+)
+
+
+def _one_list_view(day: str | None, stored: str) -> str:
+    """The silver list tables over the snapshots of ``day`` (every day when None) and the stored ones."""
+    ctes = ",".join(_renamed_paged(tag, endpoint, "counted", day) for tag, endpoint in _SILVER_LISTS)
+    new = " UNION ALL ".join(
+        f"SELECT account_id, '{tag}' AS list_name, run_date AS job_date, {_whole(_item('id'))} AS id, {_MOVIE}, "
+        f"{_double(_item('rating')) if tag == 'rated' else 'CAST(NULL AS DOUBLE)'} AS rating FROM items_{tag}" for tag, _ in _SILVER_LISTS
+    )
+    good = " UNION ALL ".join(f"SELECT account_id, '{tag}' AS list_name, run_date AS job_date FROM good_runs_{tag}" for tag, _ in _SILVER_LISTS)
+    silver = {
+        name: text.replace("FROM list_snapshots", "FROM history")
+        for name, text in (("f", FAVORITES_SILVER), ("n", NOW_PLAYING_SILVER), ("r", RATED_SILVER), ("w", WATCHLIST_SILVER))
+    }
+    return f"""
+WITH {ctes}, good AS ({good}),
+  history AS ({stored} {new})
+SELECT 'favorites' AS list_name, account_id, id, title, NULL::DOUBLE AS rating, add_date AS first_date, last_date FROM ({silver["f"]})
+UNION ALL SELECT 'now_playing', account_id, id, title, NULL, NULL, last_date FROM ({silver["n"]})
+UNION ALL SELECT 'rated', account_id, id, title, rating, rated_date, NULL FROM ({silver["r"]})
+UNION ALL SELECT 'watchlist', account_id, id, title, NULL, NULL, last_date FROM ({silver["w"]})
+"""
+
+
+LISTS_PUBLISH_RUN = _one_list_view(_latest_day(None), """
+  SELECT account_id, list_name, job_date, id, original_title, title, rating FROM list_snapshots
+  ANTI JOIN good USING (account_id, list_name, job_date) UNION ALL""")
+
+LISTS_STREAM_SILVER = _one_list_view(None, "")
+
 # --- change-feed merge and streamed details -------------------------------------------------
 
 DETAILS_CHANGED_MERGE = f"""
@@ -847,7 +906,7 @@ def all_queries() -> dict[str, str]:
         "tv_watchlist_bronze_snapshot", "tv_episodes_bronze_snapshot", "lists_daily_run",
         "details_changed_merge", "details_stream_upsert", "change_feed_stream_ids", "popular_stream_today",
     ]
-    names += ["details_fetch_plan", "genre_profit", "fact_daily_rollup", "fact_movers", "tv_episode_ratings"]
+    names += ["details_fetch_plan", "genre_profit", "fact_daily_rollup", "fact_movers", "tv_episode_ratings", "page_run_report", "lists_publish_run"]
     out = {name: globals()[name.upper()] for name in names}
     out["registry_stream_from_snapshots"] = STREAM_REGISTRY_FROM_SNAPSHOTS
     return out

@@ -77,20 +77,22 @@ def write_snapshots(spark: SparkSession, df: DataFrame, root: str, list_col: str
     staged = files.staging_path(f"{root.rstrip('/')}/batch")
     out = df.withColumn("day", day_label(day_col)).drop(day_col)
     write_csv(out, staged, partition_by=[list_col, "day"])
-    for list_dir in files.list_dirs(spark, staged):
-        for day_dir in files.list_dirs(spark, f"{staged}/{list_dir}"):
-            files.swap_in(spark, f"{staged}/{list_dir}/{day_dir}", f"{root.rstrip('/')}/{list_dir}/{day_dir}")
+    written = [f"{a}/{b}" for a in files.list_dirs(spark, staged) for b in files.list_dirs(spark, f"{staged}/{a}")]
     if replaces is not None:
         folder = f"{list_col}={replaces[0]}/day={replaces[1]:%Y%m%d}"
-        if f"day={replaces[1]:%Y%m%d}" not in files.list_dirs(spark, f"{staged}/{list_col}={replaces[0]}") and df.isEmpty():
-            write_csv(df.drop(list_col, day_col), f"{staged}/{folder}")
-            files.swap_in(spark, f"{staged}/{folder}", f"{root.rstrip('/')}/{folder}")
+        if folder not in written:
+            write_csv(df.drop(list_col, day_col).where("false"), f"{staged}/{folder}")
+            written.append(folder)
+    for folder in written:
+        files.swap_in(spark, f"{staged}/{folder}", f"{root.rstrip('/')}/{folder}")
 
 
 def read_snapshots(spark: SparkSession, root: str, schema: T.StructType, list_col: str = "list_name",
-                   day_col: str = "job_date", list_name: str = "*") -> DataFrame:
+                   day_col: str = "job_date", list_name: str = "*", days: list[dt.date] | None = None) -> DataFrame:
     """Read every stored day of every list (or of one) as one table; list and day come from the folders.
 
+    With ``days``, only the folders of these days are read.
+
     ``schema`` lists the snapshot columns including ``day_col``; the result has them in
     that order followed by ``list_col``.
     """
@@ -103,6 +105,8 @@ def read_snapshots(spark: SparkSession, root: str, schema: T.StructType, list_co
         spark.read.options(**_READ_OPTIONS).option("basePath", root).schema(full)
         .csv(f"{root.rstrip('/')}/{list_col}={list_name}/day=*")
     )
+    if days is not None:
+        rows = rows.where(F.col("day").isin([f"{d:%Y%m%d}" for d in days]))
     rows = rows.withColumn(day_col, F.to_date(F.col("day"), "yyyyMMdd"))
     return rows.select(*names, list_col)
 
