@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import hashlib
 import os
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from reelhouse.llm import line_dedup, mixing_lm, packing, quality_rules, simhash, substring_dedup, topk, url_templates, warc_index
+from reelhouse.llm import hard_negatives, id_store, lexical, line_dedup, mixing_lm, packing, quality_rules, simhash, substring_dedup, topk, url_templates, warc_index
 from reelhouse.llm.bpe import decode, encode, token_bytes
-from reelhouse.llm.tokens import encoder_of_json, read_ranks
+from reelhouse.llm.tokens import encoder_of_json, largest_id, read_ranks
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -70,13 +71,17 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     return url_templates.judge_urls(_read(spark, folder, "pages"), URL_RULES)
 
 
-def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """The five best partners of every fiftieth embedding, in steps of 1/256."""
-    rows = _read(spark, folder, "embeddings")
+def whole_vectors(rows: DataFrame, *more: Column) -> DataFrame:
+    """``vec_id``, more columns, and ``vector`` in steps of 1/256, without rows that lack a finite value."""
     value = F.transform("embedding", lambda x: x.cast("double"))
     finite = ~F.exists(value, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     whole = F.transform(value, lambda x: F.floor(256 * x))
-    vectors = rows.where(finite).select("vec_id", whole.alias("vector"))
+    return rows.where(finite).select("vec_id", *more, whole.alias("vector"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best partners of every fiftieth embedding, in steps of 1/256."""
+    vectors = whole_vectors(_read(spark, folder, "embeddings"))
     return topk.top_products(vectors, F.col("vec_id") % 50 == 0, k=5)
 
 
@@ -107,3 +112,30 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, then read every record back through the index."""
     return warc_index.read_captures(warc_index.archive_pages(_read(spark, folder, "pages"))).drop("payload")
+
+
+def stored_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every document's token ids, then read each document back through the index."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = _read(spark, folder, "documents")
+    store = id_store.write_store(docs, lambda: encoder_of_json(vocabulary), end_id=2, largest_id=largest_id(vocabulary))
+
+    def checksum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = pa.array([zlib.crc32(x.as_buffer()) for x in batch.column(3)], pa.int64())
+            yield pa.record_batch([*batch.columns[:3], sums], ["doc_id", "start", "n_tokens", "ids_crc32"])
+
+    return id_store.read_documents(store, docs).mapInArrow(checksum, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that rank highest for each benchmark item."""
+    found = lexical.search(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"), k=20)
+    return found.withColumnRenamed("query_id", "item_id")
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding; a seventh of the labels are moved on by one."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = whole_vectors(_read(spark, folder, "embeddings"), label.alias("label"))
+    return hard_negatives.mine(vectors, F.col("vec_id") % 100 == 0)

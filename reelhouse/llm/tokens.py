@@ -32,6 +32,13 @@ def encoding_of_ranks(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=read_ranks(path), special_tokens={})
 
 
+def largest_id(path: str) -> int:
+    """The largest id of a vocabulary written as JSON."""
+    with open(path, encoding="utf-8") as file:
+        known = json.load(file)
+    return max([*known["model"]["vocab"].values(), *[x["id"] for x in known.get("added_tokens", [])]])
+
+
 def encoder_of_json(path: str) -> Callable[[str], list[int]]:
     """The function from a text to the ids that the ``tokenizers`` library gives for this file.
 
