@@ -1,8 +1,9 @@
 """Byte-level BPE in which every distinct word of the corpus is encoded once.
 
-Texts are split into pre-tokens, whose places are kept with the documents. The distinct
-pre-tokens are shuffled by their text, so that each is merged into ids by one task, and the ids
-return to the places. Decoding looks every id up in the table of token bytes.
+Texts are split into pre-tokens, whose places wait in the shared folder. The distinct pre-tokens
+of each chunk of texts are shuffled by their hash in packed lists, so that every one of them is
+merged into ids by one task only, and the ids return to the places. Decoding looks every id up
+in the table of token bytes.
 """
 
 from __future__ import annotations
@@ -13,11 +14,16 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import regex
+import xxhash
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.llm.storage import BLOB, BLOB_ARROW, Blobs, bound_batches, land, read_blob, shuffle_width
 from reelhouse.llm.tokens import PATTERN, encoding_of_ranks
-from reelhouse.llm.words import distinct_words, index_words, reassemble
+from reelhouse.llm.words import expand, squeeze
+from reelhouse.session import new_run_dir
 
 #: A space between white space, or before the end: there a split at spaces could part a pre-token.
 UNSAFE = re.compile(r"\s \s|\s \Z")
@@ -56,25 +62,76 @@ def encode(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str =
     ignored.
     """
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run, last, ids = encoding_of_ranks(ranks).encode_ordinary, None, b""
-        for batch in batches:
-            out = []
-            for word in batch.column(2).to_pylist():
-                if word != last:
-                    last, ids = word, np.array(run(word.decode("utf-8")), "<u4").tobytes()
-                out.append(ids)
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(out, pa.binary())], ["chunk", "place", "ids"])
-
-    def build(places: np.ndarray, sizes: np.ndarray, doc_ids: list, flags: list, found: pa.Table) -> list:
-        ids = found.column("ids").to_pylist()
-        ends = np.cumsum(sizes)
-        return [doc_ids, [b"".join([ids[p] for p in places[e - n : e].tolist()]) for e, n in zip(ends, sizes)]]
-
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"), F.lit(False).alias("flag"))
-    chunks = index_words(texts, pre_tokenizer, "pre-tokens")
-    words = distinct_words(chunks).select("chunk", "place", "word").repartition("word").sortWithinPartitions("word")
-    return reassemble(chunks, words.mapInArrow(merge, "chunk long, place int, ids binary"), build, "doc_id long, ids binary")
+    spark = docs.sparkSession
+    width, folder = shuffle_width(spark), new_run_dir(spark, "pre-token-places")
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
+        with Blobs(folder) as blobs:
+            for n, batch in enumerate(batches):
+                known: dict[str, int] = {}
+                run = pre_tokenizer()
+                rows = [np.array(run(t.as_py() or "", known), np.uint32) for t in batch.column(1)]
+                words = [w.encode("utf-8", "replace") for w in known]
+                part = np.fromiter(map(xxhash.xxh32_intdigest, words), np.int64, len(words)) % width
+                order = np.argsort(part, kind="stable").astype(np.uint32)
+                home = {"doc_ids": batch.column(0).to_pylist(), "sizes": [len(r) for r in rows]}
+                home |= {"places": blobs.add(squeeze(np.concatenate([order, *rows]))), "words": len(words)}
+                found, at = np.unique(part[order], return_index=True)
+                lists = [pack_words([words[i] for i in members]) for members in np.split(order, at[1:])] if len(found) else []
+                chunk = np.full(len(found) + 1, task * 2**32 + n)
+                yield pa.record_batch([
+                    pa.array(chunk), pa.array([-1, *found.tolist()], pa.int32()), pa.array([None, *lists], pa.binary()),
+                    pa.array([home, *[None] * len(found)], HOME),
+                ], ["chunk", "part", "data", "home"])
+
+    def merge(table: pa.Table) -> pa.Table:
+        run, lists = encoding_of_ranks(ranks).encode_ordinary, [unpack_words(x) for x in table.column("data").to_pylist()]
+        ids = {w: np.array(run(w.decode("utf-8")), "<u4").tobytes() for w in set().union(*lists)}
+        data = pa.array([pack_words([ids[w] for w in words]) for words in lists], pa.binary())
+        return table.set_column(table.schema.get_field_index("data"), "data", data)
+
+    def build(table: pa.Table) -> pa.Table:
+        rows = sorted(table.to_pylist(), key=lambda r: r["part"])
+        home, listed = rows[0]["home"], [x for r in rows[1:] for x in unpack_words(r["data"])]
+        places = expand(read_blob(home["places"]), np.uint32)
+        order, places = places[: home["words"]], places[home["words"] :]
+        ids: list[bytes] = [b""] * len(order)
+        for place, found in zip(order.tolist(), listed):
+            ids[place] = found
+        ends = np.cumsum(home["sizes"])
+        texts = [b"".join([ids[p] for p in places[e - n : e].tolist()]) for e, n in zip(ends, home["sizes"])]
+        return pa.table({"doc_id": pa.array(home["doc_ids"], pa.int64()), "ids": pa.array(texts, pa.binary())})
+
+    bound_batches(spark)
+    texts = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
+    lists = land(texts.mapInArrow(split, f"chunk long, part int, data binary, home {HOME_TYPE}"), "pre-tokens")
+    merged = lists.where("part >= 0").groupBy("part").applyInArrow(merge, lists.schema)
+    return lists.where("part < 0").unionByName(merged).groupBy("chunk").applyInArrow(build, "doc_id long, ids binary")
+
+
+#: What puts a chunk's documents together again.
+HOME_TYPE = f"struct<doc_ids:array<long>,sizes:array<int>,places:{BLOB},words:int>"
+HOME = pa.struct([
+    ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())),
+    ("places", BLOB_ARROW), ("words", pa.int32()),
+])
+
+
+def pack_words(words: list[bytes]) -> bytes:
+    """A list of byte strings as one: their number, their lengths and their bytes, compressed."""
+    sizes = np.fromiter(map(len, words), "<u4", len(words))
+    data = len(words).to_bytes(4, "little") + sizes.view(np.uint8).reshape(-1, 4).T.tobytes() + b"".join(words)
+    return zstandard.ZstdCompressor(level=3).compress(data)
+
+
+def unpack_words(data: bytes) -> list[bytes]:
+    """The list that ``pack_words`` was given."""
+    data = zstandard.ZstdDecompressor().decompress(data)
+    n = int.from_bytes(data[:4], "little")
+    sizes = np.ascontiguousarray(np.frombuffer(data, np.uint8, 4 * n, 4).reshape(4, n).T).view("<u4").ravel()
+    ends = (np.cumsum(sizes, dtype=np.int64) + 4 + 4 * n).tolist()
+    return [data[end - size : end] for end, size in zip(ends, sizes.tolist())]
 
 
 def decode(ids: np.ndarray, table: list[bytes]) -> bytes:

@@ -16,12 +16,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.storage import bound_batches, land, shuffle_width
+from reelhouse.llm.storage import bound_batches, land, shared_file, shuffle_width
 from reelhouse.session import new_run_dir
 
 #: Keys in one part of the index.
@@ -92,10 +91,6 @@ class PerfectHash:
         return cls(levels)
 
 
-def _file(path: str) -> tuple[pafs.FileSystem, str]:
-    return pafs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{path}")
-
-
 @dataclass
 class IdStore:
     """A written store: its index (a DataFrame of parts), shard files and their first ids' places."""
@@ -114,7 +109,7 @@ def _write_shards(docs: DataFrame, encoder: Callable[[], Callable[[str], list[in
         run, shard = encoder(), TaskContext.get().partitionId()
         name = f"{folder}/{shard:06d}-{uuid.uuid4().hex}.ids"  # a repeated task writes another file
         at, last, copy = 0, None, 0
-        files, path = _file(name)
+        files, path = shared_file(name)
         files.create_dir(path.rpartition("/")[0])
         with files.open_output_stream(path, compression=None) as out:
             for batch in batches:
@@ -234,7 +229,7 @@ def read_documents(store: IdStore, keys: DataFrame, id_col: str = "doc_id") -> D
             for where, n, own in zip(at.to_pylist(), size.to_pylist(), shards.to_pylist()):
                 if own != shard:
                     shard = own
-                    files, path = _file(store_files[own])
+                    files, path = shared_file(store_files[own])
                     source = files.open_input_file(path)
                 data.append(np.frombuffer(source.read_at(n * width, where * width), f"<u{width}").astype("<u4").tobytes())
             start = at.to_numpy() + np.array(starts, np.int64)[shards.to_numpy()]

@@ -98,16 +98,21 @@ def repeated_spans(docs: DataFrame, window: int, buckets: int) -> DataFrame:
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordHashes()
+
+        def hashed(words: list[bytes]) -> np.ndarray:
+            return np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
+
         for batch in batches:
             names = np.stack([batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1)], axis=1)
             order = np.lexsort((names[:, 1], names[:, 0]))
-            words = [batch.column(2)[int(i)].as_py().encode("utf-8", "replace").split() for i in order]
+            # Only one text's words are held at a time: as objects they take far more room than as hashes.
+            words = [hashed(batch.column(2)[int(i)].as_py().encode("utf-8", "replace").split()) for i in order]
             size = np.fromiter(map(len, words), np.int64, len(words))
             if size.max(initial=0) < window:
                 continue
-            flat = np.fromiter((codes[w] for text in words for w in text), np.uint64, int(size.sum()))
+            flat = np.concatenate(words)
             hashes = window_hashes(flat, window)
-            doc = np.repeat(np.arange(len(words)), size)
+            doc = np.repeat(np.arange(len(size)), size)
             start = np.arange(len(flat)) - np.repeat(np.cumsum(size) - size, size)
             whole = np.flatnonzero((start + window <= size[doc])[: len(hashes)])
             hashes, doc, start, names = hashes[whole], doc[whole], start[whole], names[order]

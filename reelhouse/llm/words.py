@@ -2,7 +2,8 @@
 
 ``index_words`` turns texts into chunks: a list of distinct words and, for each document, the
 places of its words in that list. Only the distinct words of a chunk are shuffled; what is
-found out about them returns to the chunk, where ``reassemble`` puts the documents together.
+found out about them returns to the chunk, where ``reassemble`` puts the documents together. The
+places wait in the shared folder meanwhile.
 """
 
 from __future__ import annotations
@@ -15,9 +16,10 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.storage import bound_batches, land
+from reelhouse.llm.storage import BLOB, BLOB_ARROW, Blobs, bound_batches, land, read_blob
+from reelhouse.session import new_run_dir
 
-CHUNK = "doc_ids array<long>, flags array<boolean>, sizes array<int>, places binary, words array<binary>, uses array<long>"
+CHUNK = f"doc_ids array<long>, flags array<boolean>, sizes array<int>, places {BLOB}, words array<binary>, uses array<long>"
 
 
 def squeeze(values: np.ndarray) -> bytes:
@@ -32,6 +34,11 @@ def expand(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
+def read_places(place: dict) -> np.ndarray:
+    """The stored numbers of a chunk's words in order."""
+    return expand(read_blob(place), np.uint32)
+
+
 def index_words(texts: DataFrame, splitter: Callable[[], Callable[[str, dict], list[int]]], name: str) -> DataFrame:
     """Chunks of the rows of ``texts`` (``doc_id, text, flag``), stored.
 
@@ -41,21 +48,23 @@ def index_words(texts: DataFrame, splitter: Callable[[], Callable[[str, dict], l
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            known: dict[bytes | str, int] = {}
-            split = splitter()
-            rows = [np.array(split(t.as_py() or "", known), np.uint32) for t in batch.column(1)]
-            size, flags = np.array([len(r) for r in rows], np.int32), batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
-            places = np.concatenate(rows) if rows else np.zeros(0, np.uint32)
-            uses = np.bincount(places[np.repeat(flags, size)], minlength=len(known))
-            words = [w.encode("utf-8", "replace") if isinstance(w, str) else w for w in known]
-            columns = [
-                pa.array([batch.column(0).to_pylist()], pa.list_(pa.int64())), pa.array([flags.tolist()], pa.list_(pa.bool_())),
-                pa.array([size], pa.list_(pa.int32())), pa.array([squeeze(places)]),
-                pa.array([words], pa.list_(pa.binary())), pa.array([uses], pa.list_(pa.int64())),
-            ]
-            yield pa.record_batch(columns, ["doc_ids", "flags", "sizes", "places", "words", "uses"])
-
+        with Blobs(folder) as blobs:
+            for batch in batches:
+                known: dict[bytes | str, int] = {}
+                split = splitter()
+                rows = [np.array(split(t.as_py() or "", known), np.uint32) for t in batch.column(1)]
+                size, flags = np.array([len(r) for r in rows], np.int32), batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
+                places = np.concatenate(rows) if rows else np.zeros(0, np.uint32)
+                uses = np.bincount(places[np.repeat(flags, size)], minlength=len(known))
+                words = [w.encode("utf-8", "replace") if isinstance(w, str) else w for w in known]
+                columns = [
+                    pa.array([batch.column(0).to_pylist()], pa.list_(pa.int64())), pa.array([flags.tolist()], pa.list_(pa.bool_())),
+                    pa.array([size], pa.list_(pa.int32())), pa.array([blobs.add(squeeze(places))], BLOB_ARROW),
+                    pa.array([words], pa.list_(pa.binary())), pa.array([uses], pa.list_(pa.int64())),
+                ]
+                yield pa.record_batch(columns, ["doc_ids", "flags", "sizes", "places", "words", "uses"])
+
+    folder = new_run_dir(texts.sparkSession, f"{name}-places")
     bound_batches(texts.sparkSession)
     chunks = texts.select("doc_id", "text", "flag").mapInArrow(run, CHUNK)
     return land(chunks.withColumn("chunk", F.monotonically_increasing_id()), name)
@@ -82,7 +91,7 @@ def reassemble(
         out: list[list] = [[] for _ in names]
         if left.num_rows:
             row = left.to_pylist()[0]
-            places, sizes = expand(row["places"], np.uint32), np.array(row["sizes"], np.int64)
+            places, sizes = read_places(row["places"]), np.array(row["sizes"], np.int64)
             out = build(places, sizes, row["doc_ids"], row["flags"], right.sort_by("place"), *[row[c] for c in more])
         return pa.table(dict(zip(names, out)), schema=arrow)
 

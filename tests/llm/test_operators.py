@@ -18,7 +18,7 @@ from reelhouse.llm import (
 )
 from reelhouse.llm.components import connected_components
 from reelhouse.llm.tokens import encoder_of_json, encoding_of_ranks, read_ranks
-from reelhouse.llm.words import expand, index_words
+from reelhouse.llm.words import expand, index_words, read_places
 
 SCHEMA = "doc_id long, text string, row string, code long, n_words long"
 
@@ -247,7 +247,7 @@ def test_word_pairs_are_counted_over_all_chunks(docs):
     chunks = index_words(texts, lambda: mixing_lm.split_words, "words").withColumn("marks", F.transform("words", lambda w: F.xxhash64(w)))
     times, found = defaultdict(int), {}
     for row in chunks.join(mixing_lm.count_pairs(chunks), "chunk").collect():
-        places, sizes = expand(row.places, np.uint32), np.array(row.sizes)
+        places, sizes = read_places(row.places), np.array(row.sizes)
         keys = mixing_lm.word_pairs(np.array(row.marks, np.int64), places, sizes)
         uses = np.concatenate([expand(x, np.uint64) for x in row.pairs])[np.unique(keys, return_inverse=True)[1]]
         end = 0
