@@ -25,6 +25,8 @@ BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so that each factor of a hash can b
 WORD = re.compile("[^ \t\n\x0b\x0c\r]+")
 #: Words whose hashes a task remembers.
 REMEMBERED = 500_000
+#: Bytes of text whose windows are hashed at once.
+SLICE = 4 << 20
 FIRST, REPEAT = 0, 1
 ROWS = "bucket int, kind int, docs binary, counts binary, starts binary, hashes binary"
 
@@ -90,6 +92,16 @@ def _windows(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return every, np.repeat(np.arange(len(every)), np.concatenate(counts)), np.concatenate(starts)
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[pa.Scalar]]]:
+    """Names and texts of the documents, in order of their ids, about ``SLICE`` bytes at a time."""
+    for batch in batches:
+        names = np.stack([batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1)], axis=1)
+        order = np.lexsort((names[:, 1], names[:, 0]))
+        reach = np.cumsum(pa.compute.binary_length(batch.column(2)).to_numpy(zero_copy_only=False)[order].astype(np.int64))
+        for part in np.split(order, np.flatnonzero(np.diff(reach // SLICE)) + 1):
+            yield names[part], [batch.column(2)[int(i)] for i in part]
+
+
 def repeated_spans(docs: DataFrame, window: int, buckets: int) -> DataFrame:
     """``doc_code, spans`` for documents (``doc_id, doc_code, text``) with repeated windows.
 
@@ -102,20 +114,17 @@ def repeated_spans(docs: DataFrame, window: int, buckets: int) -> DataFrame:
         def hashed(words: list[bytes]) -> np.ndarray:
             return np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
 
-        for batch in batches:
-            names = np.stack([batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1)], axis=1)
-            order = np.lexsort((names[:, 1], names[:, 0]))
+        for names, texts in slices(batches):
             # Only one text's words are held at a time: as objects they take far more room than as hashes.
-            words = [hashed(batch.column(2)[int(i)].as_py().encode("utf-8", "replace").split()) for i in order]
+            words = [hashed(text.as_py().encode("utf-8", "replace").split()) for text in texts]
             size = np.fromiter(map(len, words), np.int64, len(words))
             if size.max(initial=0) < window:
                 continue
-            flat = np.concatenate(words)
-            hashes = window_hashes(flat, window)
-            doc = np.repeat(np.arange(len(size)), size)
-            start = np.arange(len(flat)) - np.repeat(np.cumsum(size) - size, size)
+            hashes = window_hashes(np.concatenate(words), window)
+            doc = np.repeat(np.arange(len(size), dtype=np.int32), size)
+            start = np.arange(len(doc)) - np.repeat(np.cumsum(size) - size, size)
             whole = np.flatnonzero((start + window <= size[doc])[: len(hashes)])
-            hashes, doc, start, names = hashes[whole], doc[whole], start[whole], names[order]
+            hashes, doc, start = hashes[whole], doc[whole], start[whole]
             first = np.zeros(len(hashes), bool)
             first[np.unique(hashes, return_index=True)[1]] = True
             yield _rows(hashes[first] % np.uint64(buckets), FIRST, names, doc[first], start[first], hashes[first])
