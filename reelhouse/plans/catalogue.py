@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +53,7 @@ class Catalogue:
         self.root = root.rstrip("/")
         self._warehouse = warehouse.rstrip("/") if warehouse else None
         self._run_name = run_name
+        self._made: list[str] = []
 
     @property
     def warehouse(self) -> str:
@@ -87,6 +89,21 @@ class Catalogue:
             return tables.empty(self.spark, schemas.TABLES[name])
         return tables.landed(self.spark, self.root, name)
 
+    def new_folder(self, name: str) -> str:
+        """A fresh folder for intermediate results of this run."""
+        path = f"{self.warehouse}/runs/{name}-{uuid.uuid4().hex[:12]}"
+        self._made.append(path)
+        return path
+
+    def land(self, df: DataFrame, name: str) -> DataFrame:
+        """Store an intermediate result once, so that later steps don't compute it again."""
+        return tables.land(df, self.new_folder(name))
+
+    def drop_intermediate(self) -> None:
+        """Delete what this run made with ``new_folder`` and ``land``, once no result reads it any more."""
+        while self._made:
+            files.delete_own(self.spark, self._made.pop())
+
     def snapshots_root(self) -> str:
         return f"{self.warehouse}/bronze/list_snapshots_csv"
 

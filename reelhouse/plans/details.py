@@ -141,7 +141,7 @@ def load_new_details(cat: Catalogue, as_of: dt.datetime, batches: int = 1) -> Da
     spark = cat.spark
     bronze_path = _seed_bronze(cat)
     bronze = tables.read_table(spark, bronze_path, schemas.MOVIE_DETAILS)
-    run_dir = f"{cat.warehouse}/runs/details_load-{uuid.uuid4().hex[:12]}"
+    run_dir = cat.new_folder("details_load")
     looked = tables.land(candidate_lookups(cat.read("id_history"), bronze, cat.read("detail_responses")), run_dir)
     outcomes = looked.select("id", "outcome", "status", "request_id", "reason", ts(as_of).alias("run_time"))
     outcomes_path = cat.path("lookup_outcomes")
@@ -255,7 +255,9 @@ def details_changed_merge(spark: SparkSession, root: str, as_of: dt.datetime | N
     day = day_of(as_of)
     feed = paging.read_counted(pages, "movie_changes", day, landing(cat))
     report_bad_runs(cat, feed, "movie_changes", day)
-    return store_changed(cat, changed_detail_rows(changed_items(feed), cat.read("detail_responses")), as_of)
+    stored = store_changed(cat, changed_detail_rows(changed_items(feed), cat.read("detail_responses")), as_of)
+    cat.drop_intermediate()
+    return stored
 
 
 def store_changed(cat: Catalogue, source: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -269,7 +271,7 @@ def store_changed(cat: Catalogue, source: DataFrame, as_of: dt.datetime) -> Data
     part = DETAILS_LAYOUT.partition_name
     target = tables.read_table(spark, path, schemas.MOVIE_DETAILS, keep_partition=part)
     content, days = merge_partitions(
-        target, tables.land(source, f"{cat.warehouse}/runs/changed_rows"), ["id"], utc_day("job_date"), lambda hit, src: merge_changed(hit, src, as_of),
+        target, cat.land(source, "changed_rows"), ["id"], utc_day("job_date"), lambda hit, src: merge_changed(hit, src, as_of),
         schemas.MOVIE_DETAILS.fieldNames(), F.col(part),
     )
     return tables.rewrite_partitions(spark, content, path, schemas.MOVIE_DETAILS, DETAILS_LAYOUT, days)

@@ -14,37 +14,28 @@ DISTINCT_RSD = 0.005
 
 def daily_delta(exports: DataFrame) -> DataFrame:
     """Per export day: distinct ids, lines, repeats, and ids added or removed since the
-    previous present export day (missing days are skipped, not treated as empty)."""
-    pairs = exports.select("export_date", "id").distinct()
-    lines = exports.groupBy("export_date").agg(F.count(F.lit(1)).alias("lines"))
-    ids = pairs.groupBy("export_date").agg(F.count(F.lit(1)).alias("ids"))
-    # One row per export day: small by construction, so it is broadcast to the pair joins.
-    days = pairs.select("export_date").distinct()
-    order = days.withColumn("prev_date", F.lag("export_date").over(Window.orderBy("export_date")))
-    order = F.broadcast(order)
-    with_prev = pairs.join(order, "export_date")
-    prev_pairs = pairs.select(F.col("export_date").alias("prev_date"), "id")
-    added = (
-        with_prev.join(prev_pairs, ["prev_date", "id"], "left_anti")
-        .groupBy("export_date").agg(F.count(F.lit(1)).alias("added"))
-    )
-    nxt = order.where(F.col("prev_date").isNotNull()).select(
-        F.col("prev_date").alias("export_date"), F.col("export_date").alias("next_date")
+    previous present export day (missing days are skipped, not treated as empty).
+
+    Each id is counted under a day and the id's own day before. An id is carried over from one
+    export to the next if its own day before is the export before; all else follows from these
+    counts, one for each pair of days, so the export is read once.
+    """
+    daily = exports.groupBy("id", "export_date").agg(F.count(F.lit(1)).alias("lines"))
+    before = F.lag("export_date").over(Window.partitionBy("id").orderBy("export_date"))
+    pairs = daily.withColumn("before", before).groupBy("export_date", "before").agg(
+        F.count(F.lit(1)).alias("ids"), F.sum("lines").alias("lines")
     )
-    carried = pairs.join(F.broadcast(nxt), "export_date")
-    next_pairs = pairs.select(F.col("export_date").alias("next_date"), "id")
-    removed = (
-        carried.join(next_pairs, ["next_date", "id"], "left_anti")
-        .groupBy(F.col("next_date").alias("export_date")).agg(F.count(F.lit(1)).alias("removed"))
+    days = pairs.groupBy("export_date").agg(
+        F.sum("ids").alias("ids"), F.sum("lines").alias("lines"), F.collect_list(F.struct("before", "ids")).alias("pairs")
     )
-    out = lines.join(ids, "export_date").join(added, "export_date", "left").join(removed, "export_date", "left")
-    return out.select(
-        "export_date",
-        F.col("ids").cast("long"),
-        F.col("lines").cast("long"),
-        (F.col("lines") - F.col("ids")).cast("long").alias("repeated"),
-        F.coalesce(F.col("added"), F.lit(0)).cast("long").alias("added"),
-        F.coalesce(F.col("removed"), F.lit(0)).cast("long").alias("removed"),
+    # One row per export day.
+    order = Window.orderBy("export_date")
+    known = days.select("*", F.lag("export_date").over(order).alias("last_day"), F.lag("ids", 1, 0).over(order).alias("last_ids"))
+    from_last = F.filter("pairs", lambda p: p["before"] == F.col("last_day"))
+    carried = F.aggregate(from_last, F.lit(0).cast("long"), lambda total, p: total + p["ids"])
+    return known.select(
+        "export_date", "ids", "lines", (F.col("lines") - F.col("ids")).alias("repeated"),
+        (F.col("ids") - carried).alias("added"), (F.col("last_ids") - carried).alias("removed"),
     )
 
 

@@ -205,13 +205,6 @@ def _store_registry(cat: Catalogue, rows: DataFrame, kind: str) -> None:
     tables.replace_table(cat.spark, rows, f"{cat.registry_path(kind)}_typed", schemas.SOURCE_REGISTRY)
 
 
-def _materialise(cat: Catalogue, df: DataFrame, name: str) -> DataFrame:
-    """Land an intermediate result once so later steps do not recompute it."""
-    path = f"{cat.warehouse}/runs/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("error").parquet(path)
-    return cat.spark.read.schema(df.schema).parquet(path)
-
-
 def _run_day(cat: Catalogue, responses: DataFrame, endpoint: str | None, as_of: dt.datetime | None) -> dt.date:
     if as_of is not None:
         return day_of(as_of)
@@ -234,9 +227,9 @@ def run_lists(cat: Catalogue, specs: list[ListSpec], day: dt.date) -> tuple[dict
     for rule in sorted({s.paging_rule for s in specs}):
         endpoints = [s.endpoint for s in specs if s.paging_rule == rule]
         read = _read(responses, rule, endpoints, day, landing(cat))
-        items[rule] = _materialise(cat, read.items, f"items_{rule}")
+        items[rule] = cat.land(read.items, f"items_{rule}")
         runs = read.runs if runs is None else runs.unionByName(read.runs)
-    runs = _materialise(cat, runs, "list_runs")
+    runs = cat.land(runs, "list_runs")
     snaps = {s.name: snapshot_from_items(items[s.paging_rule], s, day) for s in specs}
     for spec in specs:
         _store_snapshot(cat, spec, snaps[spec.name], runs.where(F.col("good") & (F.col("endpoint") == spec.endpoint)), day)
@@ -247,7 +240,7 @@ def run_lists(cat: Catalogue, specs: list[ListSpec], day: dt.date) -> tuple[dict
         seen = tagged[0]
         for more in tagged[1:]:
             seen = seen.unionByName(more)
-        updated = _materialise(cat, tag_registry(_registry(cat, kind), seen, F.lit(day)), f"registry_{kind}")
+        updated = cat.land(tag_registry(_registry(cat, kind), seen, F.lit(day)), f"registry_{kind}")
         _store_registry(cat, updated, kind)
         registries.append(updated)
     registry = registries[0] if registries else None
@@ -440,7 +433,7 @@ def list_state(cat: Catalogue) -> DataFrame:
         open_runs = runs.join(runs_held, [*RUN_KEY, "stored_by"], "left_anti")
     else:
         state, open_runs = day_sets(cat.read("list_snapshots"), MEMBER, "job_date"), runs
-    open_runs = tables.land(open_runs.select(*RUN_KEY), f"{cat.warehouse}/runs/open_lists")
+    open_runs = cat.land(open_runs.select(*RUN_KEY), "open_lists")
     days = [r.job_date for r in open_runs.select("job_date").distinct().collect()]
     new = stored_lists(cat, days).join(open_runs, RUN_KEY, "left_semi")
     staged = files.staging_path(path)
@@ -488,6 +481,7 @@ def lists_publish_run(spark: SparkSession, root: str, as_of: dt.datetime | None
     history = first_and_last(list_state(cat), MEMBER, "job_date")
     silver = {name: _publish(cat, rows, name, SILVER_LAYOUTS[name]) for name, rows in silver_lists(history).items()}
     _publish(cat, watchlist_dimension(silver["watchlist_silver"]), "watchlist_gold", tables.UNPARTITIONED)
+    cat.drop_intermediate()
     return one_list_view(silver)
 
 
@@ -606,7 +600,7 @@ def registry_merge(spark: SparkSession, root: str, list_name: str = "favorites",
         F.lit(kind_of(list_name)).alias("kind"), "id", F.lit(list_name).alias("tag")
     )
     registry = _registry(cat, "movie").unionByName(_registry(cat, "tv"))
-    updated = _materialise(cat, tag_registry(registry, seen, F.lit(day).cast("date")), "registry")
+    updated = cat.land(tag_registry(registry, seen, F.lit(day).cast("date")), "registry")
     for kind in ("movie", "tv"):
         _store_registry(cat, updated.where(F.col("kind") == kind), kind)
     return updated

@@ -37,7 +37,7 @@ def report_bad_runs(cat: Catalogue, read: paging.PagedRead, endpoint: str, day:
 
 def landing(cat: Catalogue) -> paging.Keep:
     """Store parsed pages in the run's folder, so that a report and a result share one parse."""
-    return lambda pages: tables.land(pages, f"{cat.warehouse}/runs/pages")
+    return lambda pages: cat.land(pages, "pages")
 
 
 def counted_items(read: paging.PagedRead) -> DataFrame:

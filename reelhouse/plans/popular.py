@@ -62,6 +62,7 @@ def load_popular(cat: Catalogue, day: dt.date, as_of: dt.datetime, strict: bool
         same_day = history.where(_day_range("job_date", day) & ~F.col("job_date").eqNullSafe(ts(as_of)))
         tables.replace_partition(spark, same_day.unionByName(new_rows), path, schemas.POPULAR_HISTORY,
                                  BRONZE_LAYOUT, day.isoformat())
+    cat.drop_intermediate()
     return tables.read_table(spark, path, schemas.POPULAR_HISTORY)
 
 

@@ -933,7 +933,7 @@ FROM reasons r LEFT JOIN pop p USING (id) WHERE r.id IS NOT NULL GROUP BY r.id
 GENRE_PROFIT = """
 WITH g AS (SELECT id, receita - orcamento AS lucro, unnest(string_split(generos, ', ')) AS genre
            FROM movie_dim WHERE generos IS NOT NULL),
-  r AS (SELECT * FROM g WHERE genre <> ''),
+  r AS (SELECT id, genre, max(lucro) AS lucro FROM g WHERE genre <> '' GROUP BY id, genre),
   best AS (SELECT genre, id AS best_id FROM r WHERE lucro IS NOT NULL
            QUALIFY row_number() OVER (PARTITION BY genre ORDER BY lucro DESC, id ASC) = 1)
 SELECT genre, count(DISTINCT id) AS movies, CAST(sum(lucro) AS BIGINT) AS lucro_total,

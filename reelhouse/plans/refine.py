@@ -105,10 +105,11 @@ def details_silver_refresh(spark: SparkSession, root: str, title_prefix: str = T
         source = to_silver(newest_versions(cat.read("movie_details"), mark or EPOCH), title_prefix, image_prefix)
         target = tables.read_table(spark, path, schemas.DETAILS_SILVER, keep_partition=part)
         content, days = merge_partitions(
-            target, source, ["id"], utc_day("job_date"), lambda hit, src: upsert(hit, src, ["id"], check_unique=False),
+            target, cat.land(source, "fresh_rows"), ["id"], utc_day("job_date"), lambda hit, src: upsert(hit, src, ["id"], check_unique=False),
             schemas.DETAILS_SILVER.fieldNames(), F.col(part),
         )
         stored = tables.rewrite_partitions(spark, content, path, schemas.DETAILS_SILVER, SILVER_LAYOUT, days)
+        cat.drop_intermediate()
     audit = duplicate_keys(stored, ["id"])
     tables.replace_table(spark, audit, cat.path("duplicate_audit"), audit.schema)
     return stored
@@ -132,15 +133,38 @@ def upsert_dimension(dim: DataFrame, silver: DataFrame) -> DataFrame:
     return replace_matching(dim, source, ["id"])
 
 
+def changed_rows(dim: DataFrame, source: DataFrame) -> DataFrame:
+    """Source rows that the dimension lacks, or holds with another value in any column."""
+    new = source.select("id", F.struct(*DIM_COLUMNS).alias("new"))
+    old = dim.select("id", F.struct(*DIM_COLUMNS).alias("old"))
+    differs = F.col("old").isNull() | ~F.col("new").eqNullSafe(F.col("old"))
+    return new.join(old, "id", "left").where(differs).select("new.*").distinct()
+
+
 def movie_dim_upsert(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Upsert all silver details into the movie dimension and replace the table.
 
     Fails without changing anything when silver holds an id twice. Running it twice gives
-    the same table.
+    the same table. A published dimension is compared with silver first: only the days of
+    changed rows are rewritten, and none if nothing changed.
     """
     cat = Catalogue(spark, root, warehouse, "movie_dim_upsert")
-    new_dim = upsert_dimension(cat.read("movie_dim"), cat.read("details_silver"))
-    return tables.replace_table(spark, new_dim, cat.path("movie_dim"), schemas.MOVIE_DIM, DIM_LAYOUT)
+    silver, path = cat.read("details_silver"), cat.path("movie_dim")
+    if not cat.published("movie_dim"):
+        return tables.replace_table(spark, upsert_dimension(cat.read("movie_dim"), silver), path, schemas.MOVIE_DIM, DIM_LAYOUT)
+    source = silver.select(*DIM_COLUMNS)
+    require_unique(source, ["id"])
+    part = DIM_LAYOUT.partition_name
+    target = tables.read_table(spark, path, schemas.MOVIE_DIM, keep_partition=part)
+    changed = cat.land(changed_rows(target, source), "changed_movies")
+    if changed.isEmpty():
+        return tables.read_table(spark, path, schemas.MOVIE_DIM)
+    content, days = merge_partitions(
+        target, changed, ["id"], utc_day("updated_date"), lambda hit, src: replace_matching(hit, src, ["id"]), DIM_COLUMNS, F.col(part)
+    )
+    stored = tables.rewrite_partitions(spark, content, path, schemas.MOVIE_DIM, DIM_LAYOUT, days)
+    cat.drop_intermediate()
+    return stored
 
 
 def fact_snapshot(silver: DataFrame, as_of: dt.datetime) -> DataFrame:

@@ -175,10 +175,10 @@ def profit_by_genre(dim: DataFrame) -> DataFrame:
     rows = dim.select(
         "id", profit("receita", "orcamento").alias("lucro"),
         F.explode(F.split(F.col("generos"), ", ", -1)).alias("genre"),
-    ).where(F.col("genre") != "")
+    ).where(F.col("genre") != "").groupBy("genre", "id").agg(F.max("lucro").alias("lucro"))
     best = F.max(F.when(F.col("lucro").isNotNull(), F.struct(F.col("lucro"), (-F.col("id")).alias("neg_id"))))
     per = rows.groupBy("genre").agg(
-        F.count_distinct("id").alias("movies"), F.sum("lucro").alias("lucro_total"), best.alias("best")
+        F.count(F.lit(1)).alias("movies"), F.sum("lucro").alias("lucro_total"), best.alias("best")
     )
     return per.select(
         "genre", F.col("movies").cast("long"), F.col("lucro_total").cast("long"),
@@ -187,7 +187,7 @@ def profit_by_genre(dim: DataFrame) -> DataFrame:
 
 
 def genre_profit(spark: SparkSession, root: str) -> DataFrame:
-    """Profit of each genre in the movie dimension (a movie counts once per genre row)."""
+    """Profit of each genre in the movie dimension; a repeated movie counts once, with its greatest profit."""
     return profit_by_genre(Catalogue(spark, root).read("movie_dim"))
 
 

@@ -26,6 +26,7 @@ def _after_export(cat: Catalogue, as_of: dt.datetime, title_prefix: str, image_p
     """The steps that follow the key universe; each stores its table before the next reads it."""
     spark, root, warehouse = cat.spark, cat.root, cat.warehouse
     details.load_new_details(cat, as_of)
+    cat.drop_intermediate()
     details.details_changed_merge(spark, root, as_of, warehouse)
     refine.details_silver_refresh(spark, root, title_prefix, image_prefix, warehouse)
     dim = refine.movie_dim_upsert(spark, root, warehouse)

@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 from reelhouse.sources import files
 
 
-#: Batch id of a folded changelog; stream batches count from 0.
-FOLDED = -1
+#: Batch id of the first folded changelog; later ones count up from it, stream batches from 0.
+FOLDED = -(10**12)
 
 
 def file_stream(spark: SparkSession, root: str, name: str, schema: T.StructType,
@@ -70,10 +70,11 @@ def current(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence
 def compact(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
     """Fold a changelog into one batch holding the current row per key.
 
-    The current rows are written under the id ``-1``, which no stream batch can have: a
-    batch replayed after a failure is then added to them and doesn't replace them. The
-    folded batch folders are moved into the hidden ``_replaced`` folder (kept, not deleted),
-    so later reads scan one folder plus any batches written afterwards. Run it between stream runs, not during one.
+    The current rows are written under a negative id, which no stream batch can have: a batch
+    replayed after a failure is then added to them and doesn't replace them. The folded batch
+    moves in before the others are moved into the hidden ``_replaced`` folder (kept, not
+    deleted). It counts as newer than earlier folded ones and older than any stream batch, so a
+    stop at any point leaves every current row. Run it between stream runs, not during one.
     """
     if not files.exists(spark, path):
         return spark.createDataFrame([], schema)
@@ -81,9 +82,10 @@ def compact(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence
     if len(batches) <= 1:
         return current(spark, path, schema, keys)
     snapshot = current(spark, path, schema, keys)
-    staged = files.staging_path(f"{path}/batch_id={FOLDED}")
+    folded = max([FOLDED, *[int(name.removeprefix("batch_id=")) + 1 for name in batches if name.startswith("batch_id=-")]])
+    staged = files.staging_path(f"{path}/batch_id={folded}")
     snapshot.write.mode("error").parquet(staged)
+    files.swap_in(spark, staged, f"{path}/batch_id={folded}")
     for name in batches:
         files.move_aside(spark, f"{path}/{name}")
-    files.swap_in(spark, staged, f"{path}/batch_id={FOLDED}")
     return current(spark, path, schema, keys)
