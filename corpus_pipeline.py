@@ -23,11 +23,23 @@ def _with_length(changed: DataFrame, docs: DataFrame) -> DataFrame:
     return changed.select(*[counted if c == "n_chars" else F.col(f"`{c}`") for c in docs.columns])
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``given`` (all columns of a row) and a stored ``row`` number, which tells rows apart if ids don't."""
+    given = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("given")
+    return land(docs.select(given, F.monotonically_increasing_id().alias("row")), "numbered")
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the base rules or the learned rules reject."""
+    """Drop the documents that the base rules or the learned rules reject.
+
+    Each row is judged by its own text, also among rows with the same id or none.
+    """
+    rows = _numbered(docs)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    judged = quality_rules.judge(docs, labels).where("NOT kept").select("doc_id").distinct()
-    return docs.join(judged, docs["doc_id"].eqNullSafe(judged["doc_id"]), "left_anti")
+    labels = labels.join(rows.select("row", F.col("given.doc_id").alias("doc_id")), "doc_id").drop("doc_id")
+    texts = rows.select(F.col("row").alias("doc_id"), "given.text")
+    rejected = quality_rules.judge(texts, labels.withColumnRenamed("row", "doc_id")).where("NOT kept").select(F.col("doc_id").alias("row"))
+    return rows.join(rejected, "row", "left_anti").select("given.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,11 +52,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows are told apart by a stored number, so one is left even if ids repeat or are missing.
     """
-    rows = land(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
-    groups = simhash.near_duplicates(rows, id_col="row", shingle=4, max_bits=4).select(F.col("doc_id").alias("row"), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
-    kept = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(F.min(order)["row"].alias("row"))
-    return rows.join(kept, "row", "left_semi").select(*docs.columns)
+    rows = _numbered(docs)
+    groups = simhash.near_duplicates(rows.select("row", "given.text"), id_col="row", shingle=4, max_bits=4)
+    ids = rows.select("row", F.col("given.doc_id").alias("own_id")).join(groups.withColumnRenamed("doc_id", "row"), "row")
+    kept = ids.groupBy("component_id").agg(F.min(F.struct(F.col("own_id").isNull(), "own_id", "row"))["row"].alias("row"))
+    return rows.join(kept, "row", "left_semi").select("given.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
