@@ -23,23 +23,18 @@ def _with_length(changed: DataFrame, docs: DataFrame) -> DataFrame:
     return changed.select(*[counted if c == "n_chars" else F.col(f"`{c}`") for c in docs.columns])
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``given`` (all columns of a row) and a stored ``row`` number, which tells rows apart if ids don't."""
-    given = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("given")
-    return land(docs.select(given, F.monotonically_increasing_id().alias("row")), "numbered")
-
-
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the base rules or the learned rules reject.
 
-    Each row is judged by its own text, also among rows with the same id or none.
+    A row is judged by its own text, also among rows with the same id or none.
     """
-    rows = _numbered(docs)
+    own = F.struct("doc_id", F.xxhash64("text").alias("content"))
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    labels = labels.join(rows.select("row", F.col("given.doc_id").alias("doc_id")), "doc_id").drop("doc_id")
-    texts = rows.select(F.col("row").alias("doc_id"), "given.text")
-    rejected = quality_rules.judge(texts, labels.withColumnRenamed("row", "doc_id")).where("NOT kept").select(F.col("doc_id").alias("row"))
-    return rows.join(rejected, "row", "left_anti").select("given.*")
+    labels = labels.join(docs.select("doc_id", own.alias("own")), "doc_id").drop("doc_id").distinct().withColumnRenamed("own", "doc_id")
+    judged = quality_rules.judge(docs.select(own.alias("doc_id"), "text"), labels)
+    rejected = judged.where("NOT kept").select("doc_id.*").distinct().alias("rejected")
+    same = docs["doc_id"].eqNullSafe(F.col("rejected.doc_id")) & (F.xxhash64(docs["text"]) == F.col("rejected.content"))
+    return docs.join(rejected, same, "left_anti")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +47,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows are told apart by a stored number, so one is left even if ids repeat or are missing.
     """
-    rows = _numbered(docs)
+    given = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("given")
+    rows = land(docs.select(given, F.monotonically_increasing_id().alias("row")), "numbered")
     groups = simhash.near_duplicates(rows.select("row", "given.text"), id_col="row", shingle=4, max_bits=4)
     ids = rows.select("row", F.col("given.doc_id").alias("own_id")).join(groups.withColumnRenamed("doc_id", "row"), "row")
     kept = ids.groupBy("component_id").agg(F.min(F.struct(F.col("own_id").isNull(), "own_id", "row"))["row"].alias("row"))
