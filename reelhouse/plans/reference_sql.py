@@ -906,7 +906,7 @@ def all_queries() -> dict[str, str]:
         "tv_watchlist_bronze_snapshot", "tv_episodes_bronze_snapshot", "lists_daily_run",
         "details_changed_merge", "details_stream_upsert", "change_feed_stream_ids", "popular_stream_today",
     ]
-    names += ["details_fetch_plan", "genre_profit", "fact_daily_rollup", "fact_movers", "tv_episode_ratings", "page_run_report", "lists_publish_run"]
+    names += ["details_fetch_plan", "genre_profit", "fact_daily_rollup", "fact_movers", "tv_episode_ratings", "page_run_report", "lists_publish_run", "lists_stream_silver"]
     out = {name: globals()[name.upper()] for name in names}
     out["registry_stream_from_snapshots"] = STREAM_REGISTRY_FROM_SNAPSHOTS
     return out

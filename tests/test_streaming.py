@@ -6,9 +6,11 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from reelhouse.plans.reference_sql import all_queries
 from reelhouse.streaming import jobs
+from reelhouse.streaming import lists as streamed_lists
 from tests.compare import data_dir, diff, duckdb_rows
 
 CASES = [
@@ -77,3 +79,22 @@ def test_compacted_changelog_keeps_the_current_rows(spark, scratch):
     assert not diff(after, before)
     want = duckdb_rows(source, all_queries()["popular_stream_today"])
     assert not diff(after, want)
+
+
+def test_list_pages_in_any_order_give_the_same_silver_rows(spark, scratch):
+    """Pages land in shuffled files, one a batch, with a restart between; a page is then spoiled."""
+    pages = spark.read.parquet(f"{data_dir('sf0.1')}/page_responses.parquet").where("endpoint IN ('rated_movies', 'watchlist_movies')")
+    days = [r.run_date for r in pages.select("run_date").distinct().orderBy(F.desc("run_date")).limit(4).collect()]
+    pages = pages.where(F.col("run_date").isin(days)).withColumn("part", F.pmod(F.xxhash64("response_id"), F.lit(3)))
+    out = None
+    for part in range(3):
+        pages.where(F.col("part") == part).drop("part").coalesce(1).write.parquet(f"{scratch}/in/page_responses{part}.parquet")
+        out = streamed_lists.lists_stream_silver(spark, f"{scratch}/in", f"{scratch}/state")
+    pages.drop("part").write.parquet(f"{scratch}/whole/page_responses.parquet")
+    whole = streamed_lists.lists_stream_silver(spark, f"{scratch}/whole").collect()
+    assert not diff(out.collect(), whole) and whole
+    last = pages.drop("part").where(F.col("run_date") == F.lit(days[0])).withColumn("body", F.lit("{}")).withColumn("status", F.lit(200))
+    last = last.selectExpr("response_id + 1000000000 response_id", *[c for c in last.columns if c not in ("response_id", "requested_at")], "requested_at + interval 1 day requested_at")
+    last.select(*pages.drop("part").columns).write.parquet(f"{scratch}/in/page_responses3.parquet")
+    spoiled = streamed_lists.lists_stream_silver(spark, f"{scratch}/in", f"{scratch}/state")
+    assert spoiled.agg(F.max("last_date")).first()[0] == days[1]
