@@ -31,6 +31,8 @@ LAYERS = {
     "movie_facts": "gold",
     "popular_gold": "gold",
     "watchlist_gold": "gold",
+    "tv_shows": "gold",
+    "movie_report": "gold",
 }
 
 

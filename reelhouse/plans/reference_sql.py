@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import re
 
+from reelhouse import schemas
+
 
 def _whole(t: str) -> str:
     """Whole number from text, else NULL (``12.0`` gives 12)."""
@@ -907,6 +909,7 @@ def all_queries() -> dict[str, str]:
         "details_changed_merge", "details_stream_upsert", "change_feed_stream_ids", "popular_stream_today",
     ]
     names += ["details_fetch_plan", "genre_profit", "fact_daily_rollup", "fact_movers", "tv_episode_ratings", "page_run_report", "lists_publish_run", "lists_stream_silver"]
+    names += ["watchlist_movie_changes", "tv_show_report", "account_recommendations", "catalogue_id_repair"]
     out = {name: globals()[name.upper()] for name in names}
     out["registry_stream_from_snapshots"] = STREAM_REGISTRY_FROM_SNAPSHOTS
     return out
@@ -972,3 +975,86 @@ WITH {_paged('rated_tv_episodes', 'counted', None)},
 SELECT l.*, s.first_rated, s.last_rated, s.snapshots FROM latest l
 JOIN spans s ON s.account_id = l.account_id AND s.id = l.id
 """
+
+WATCHLIST_MOVIE_CHANGES = f"""
+WITH {CLASSIFIED_RESPONSES},
+  seen AS (SELECT requested_at, request_id, {FLAT_COLUMNS} FROM classified WHERE outcome = 'ok'),
+  once AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY requested_at) AS number
+           FROM (SELECT * FROM seen QUALIFY row_number() OVER (PARTITION BY id, requested_at ORDER BY request_id DESC NULLS LAST) = 1)),
+  told AS (SELECT id, requested_at, number, 'title' AS field, nullif(trim(title), '') AS value FROM once
+           UNION ALL SELECT id, requested_at, number, 'status', nullif(trim(status), '') FROM once
+           UNION ALL SELECT id, requested_at, number, 'release_date', CAST(release_date AS VARCHAR) FROM once),
+  changes AS (SELECT *, lag(value) OVER (PARTITION BY id, field ORDER BY requested_at) AS old_value FROM told WHERE value IS NOT NULL
+              QUALIFY number > 1 AND value IS DISTINCT FROM old_value),
+  days AS (SELECT DISTINCT account_id, job_date FROM list_snapshots WHERE list_name = 'watchlist'),
+  asked AS (SELECT a.account_id, c.*, (SELECT max(job_date) FROM days d
+                   WHERE d.account_id = a.account_id AND d.job_date <= {_day('c.requested_at')}) AS job_date
+            FROM changes c, (SELECT DISTINCT account_id FROM days) a)
+SELECT account_id, id, requested_at AS changed_at, field, old_value, value AS new_value FROM asked q
+WHERE EXISTS (SELECT 1 FROM list_snapshots s WHERE s.list_name = 'watchlist' AND s.account_id = q.account_id
+              AND s.job_date = q.job_date AND s.id = q.id)
+"""
+
+TV_SHOW_REPORT = f"""
+WITH {_paged('rated_tv_episodes', 'counted', None)},
+  tv AS (SELECT * FROM list_snapshots WHERE list_name IN ('favorites_tv', 'rated_tv', 'watchlist_tv')),
+  current AS (SELECT DISTINCT account_id, id, list_name FROM tv
+              WHERE job_date = (SELECT max(job_date) FROM tv t WHERE t.account_id = tv.account_id AND t.list_name = tv.list_name)),
+  names AS (SELECT account_id, id, title FROM tv WHERE title IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY account_id, id ORDER BY job_date DESC, title DESC) = 1),
+  ratings AS (SELECT account_id, id, rating FROM tv WHERE list_name = 'rated_tv'
+              QUALIFY row_number() OVER (PARTITION BY account_id, id ORDER BY job_date DESC, rating DESC NULLS LAST) = 1),
+  given AS (SELECT account_id, {_whole(_item('show_id'))} AS id, {_whole(_item('id'))} AS episode,
+                   {_double(_item('rating'))} AS rating, run_date FROM items),
+  newest AS (SELECT * FROM given WHERE id IS NOT NULL AND episode IS NOT NULL
+             QUALIFY row_number() OVER (PARTITION BY account_id, id, episode ORDER BY run_date DESC, rating DESC NULLS LAST) = 1),
+  episodes AS (SELECT account_id, id, count(*) AS episodes, avg(rating) AS episode_avg FROM newest GROUP BY account_id, id),
+  shows AS (SELECT account_id, id FROM tv UNION SELECT account_id, id FROM episodes)
+SELECT s.account_id, s.id, n.title AS name, f.id IS NOT NULL AS favorite, w.id IS NOT NULL AS watchlist, r.rating,
+       coalesce(e.episodes, 0) AS episodes, e.episode_avg
+FROM shows s LEFT JOIN names n USING (account_id, id) LEFT JOIN ratings r USING (account_id, id) LEFT JOIN episodes e USING (account_id, id)
+LEFT JOIN current f ON f.account_id = s.account_id AND f.id = s.id AND f.list_name = 'favorites_tv'
+LEFT JOIN current w ON w.account_id = s.account_id AND w.id = s.id AND w.list_name = 'watchlist_tv'
+"""
+
+ACCOUNT_RECOMMENDATIONS = """
+WITH rated AS (SELECT account_id, id, rating FROM list_snapshots WHERE list_name = 'rated'
+               QUALIFY row_number() OVER (PARTITION BY account_id, id ORDER BY job_date DESC NULLS LAST, rating DESC NULLS LAST) = 1),
+  genres AS (SELECT DISTINCT id, genre FROM (SELECT id, unnest(string_split(generos, ', ')) AS genre FROM details_silver) WHERE genre <> ''),
+  movies AS (SELECT id, max(media_votos) AS votes, max(titulo) AS titulo FROM details_silver GROUP BY id
+             HAVING bool_or(coalesce(status_lancamento = 'Released', false))),
+  fits AS (SELECT r.account_id, c.id, round(sum(r.rating) / count(*), 6) AS fit
+           FROM rated r JOIN genres g ON g.id = r.id JOIN genres c ON c.genre = g.genre
+           WHERE r.rating IS NOT NULL GROUP BY r.account_id, c.id)
+SELECT f.account_id, CAST(row_number() OVER (PARTITION BY f.account_id ORDER BY fit DESC, votes DESC NULLS LAST, f.id) AS INTEGER) AS rank,
+       f.id, titulo, fit
+FROM fits f JOIN movies USING (id)
+WHERE NOT EXISTS (SELECT 1 FROM rated r WHERE r.account_id = f.account_id AND r.id = f.id) QUALIFY rank <= 10
+"""
+
+
+def _repaired(layer: str, table: str, title: str, order: str, job_date: str) -> str:
+    return f"""
+SELECT '{layer}' AS layer, now AS id, {title} AS title, {job_date} AS job_date, updated_date, merged_rows
+FROM (SELECT t.*, coalesce(e.now, t.id) AS now, count(*) OVER (PARTITION BY coalesce(e.now, t.id)) AS merged_rows
+      FROM {table} t LEFT JOIN ends e USING (id)) x
+QUALIFY row_number() OVER (PARTITION BY now ORDER BY updated_date DESC NULLS LAST, {order}) = 1"""
+
+
+def _newest_by(schema) -> str:
+    return ", ".join(f"{c} DESC NULLS LAST" for c in schema.fieldNames() if c not in ("id", "updated_date"))
+
+
+CATALOGUE_ID_REPAIR = f"""
+WITH RECURSIVE {CLASSIFIED_RESPONSES},
+  found AS (SELECT movie_id, requested_at, request_id, {_whole(_get('doc', 'id'))} AS answered FROM classified WHERE outcome = 'ok'),
+  merges AS (SELECT movie_id, answered FROM (SELECT * FROM found QUALIFY row_number() OVER
+               (PARTITION BY movie_id ORDER BY requested_at DESC, request_id DESC) = 1) WHERE answered <> movie_id),
+  reached(id, other) AS (SELECT movie_id, answered FROM merges
+                         UNION SELECT r.id, m.answered FROM reached r JOIN merges m ON m.movie_id = r.other),
+  ends AS (SELECT id, min(other) AS now FROM reached
+           WHERE other NOT IN (SELECT movie_id FROM merges) OR other IN (SELECT id FROM reached WHERE id = other) GROUP BY id)
+{_repaired('bronze', 'movie_details', 'title', _newest_by(schemas.MOVIE_DETAILS), 'min(job_date) OVER (PARTITION BY now)')} UNION ALL
+{_repaired('silver', 'details_silver', 'titulo', _newest_by(schemas.DETAILS_SILVER), 'min(job_date) OVER (PARTITION BY now)')} UNION ALL
+{_repaired('dimension', 'movie_dim', 'titulo', _newest_by(schemas.MOVIE_DIM), 'CAST(NULL AS TIMESTAMPTZ)')}
+"""

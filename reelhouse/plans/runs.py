@@ -1,14 +1,17 @@
-"""The whole catalogue in one job: from the day's landed inputs to the dimension and the facts."""
+"""Whole days in one job: from the landed inputs to the dimension, the facts and the dashboard."""
 
 from __future__ import annotations
 
 import datetime as dt
+import os
+import traceback
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse import schemas
-from reelhouse.plans import details, refine
+from reelhouse.plans import details, lists, popular, refine, reports
 from reelhouse.plans.catalogue import Catalogue, max_time, ts
 from reelhouse.sources import tables
 
@@ -81,3 +84,43 @@ def catalogue_first_run(spark: SparkSession, root: str, as_of: dt.datetime | Non
     facts = cat.read("movie_facts").where(F.col("job_date") == ts(as_of)).drop("job_date")
     columns = ["id", "titulo", "generos", "data_lancamento", "orcamento", "receita", "imdb_url", "updated_date"]
     return dim.select(*columns).join(facts, "id").select(*columns, *refine.FACT_MEASURES)
+
+
+FAILURES = schemas.ddl("chain STRING, step STRING, error STRING")
+
+
+def _failed_step(error: Exception) -> str:
+    """The jobs' functions that were running, from the chain down to the step that failed."""
+    here = os.path.dirname(__file__)
+    return " > ".join(f.name for f in traceback.extract_tb(error.__traceback__)[1:] if os.path.dirname(f.filename) == here)
+
+
+def run_chains(chains: dict[str, Callable[[], DataFrame]]) -> list[tuple[str, str, str]]:
+    """Run independent chains one after another; returns chain, step and error of those that failed."""
+    failed = []
+    for name, chain in chains.items():
+        try:
+            chain()
+        except Exception as error:  # whatever stops one chain, the others still finish
+            failed.append((name, _failed_step(error), f"{type(error).__name__}: {error}"))
+    return failed
+
+
+def dashboard_daily_run(spark: SparkSession, root: str, as_of: dt.datetime | None = None, export_day: dt.date | None = None,
+                        title_prefix: str = refine.TITLE_PREFIX, image_prefix: str = refine.IMAGE_PREFIX,
+                        warehouse: str | None = None) -> DataFrame:
+    """Run a whole day: lists, popular titles and catalogue, then replace the dashboard's dataset.
+
+    A failed chain leaves its tables as its own job does and is listed in ``chain_failures``
+    with the step that failed; the others finish and the dataset is made from what is stored.
+    Without ``as_of`` each chain takes its newest landed day.
+    """
+    cat = Catalogue(spark, root, warehouse, "dashboard_daily_run")
+    failed = run_chains({
+        "lists": lambda: lists.lists_publish_run(spark, root, as_of, cat.warehouse),
+        "popular": lambda: popular.popularity_daily_run(spark, root, as_of, cat.warehouse),
+        "catalogue": lambda: catalogue_daily_run(spark, root, as_of, export_day, title_prefix, image_prefix, cat.warehouse),
+    })
+    tables.replace_table(spark, spark.createDataFrame(failed, FAILURES), cat.path("chain_failures"), FAILURES)
+    report = reports.movie_report_table(spark, root, as_of, cat.warehouse)
+    return tables.replace_table(spark, report, cat.path("movie_report"), report.schema)

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from reelhouse.plans import details, exports, lists, lookups, paged, popular, refine, reports
+from reelhouse.plans import accounts, details, exports, lists, lookups, paged, popular, refine, repair, reports
 from reelhouse.plans.reference_sql import all_queries
 from reelhouse.streaming import jobs as streaming
 from reelhouse.streaming import lists as streamed_lists
 from tests.compare import data_dir, diff, duckdb_rows
 
-MODULES = (details, exports, lists, lookups, paged, popular, refine, reports, streaming, streamed_lists)
+MODULES = (details, exports, lists, lookups, paged, popular, refine, reports, streaming, streamed_lists, accounts, repair)
 # Jobs that must refuse the odd tables: silver there holds a repeated id, and the
 # dimension upsert fails rather than pick one of the rows.
 REFUSES_ODD = {"movie_dim_upsert"}
