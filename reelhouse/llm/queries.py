@@ -110,8 +110,9 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all pages, then read every record back through the index."""
-    return warc_index.read_captures(warc_index.archive_pages(_read(spark, folder, "pages"))).drop("payload")
+    """Archive all pages, then look each of them up in the index and read its record back."""
+    pages = _read(spark, folder, "pages")
+    return warc_index.read_captures(warc_index.archive_pages(pages), warc_index.page_keys(pages)).drop("payload")
 
 
 def stored_ids(spark: SparkSession, folder: str) -> DataFrame:

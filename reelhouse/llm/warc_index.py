@@ -41,6 +41,11 @@ def url_key(url: Column) -> Column:
     return F.coalesce(F.concat(F.array_join(F.reverse(F.split(host, "\\.")), ","), F.lit(")"), rest), F.lit(")"))
 
 
+def page_keys(pages: DataFrame, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+    """``key, page_id`` under which the pages are filed."""
+    return pages.select(url_key(F.col(url_col)).alias("key"), F.col(id_col).cast("long").alias("page_id"))
+
+
 def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
     """One compressed WARC record; a revisit has the HTTP headers but no payload."""
     kind = "response" if refers_to is None else "revisit"
@@ -150,19 +155,81 @@ def look_up(directory: DataFrame, key: str) -> list[dict]:
     return found
 
 
-def read_captures(directory: DataFrame) -> DataFrame:
-    """Read every record that the index lists.
+def _order(key: str, page_id: int | None) -> tuple[str, bool, int]:
+    """Sorts captures as Spark has sorted them in the index: missing ids first."""
+    return key, page_id is not None, page_id or 0
 
-    Returns ``page_id, payload_bytes, payload_digest, record_type, refers_to, payload``; the
-    payload of a revisit is null, its length and digest are those the record states. A payload
-    that doesn't match its digest raises an error.
+
+def find_captures(directory: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The captures of all ``key, page_id`` in ``wanted``, each found by binary search.
+
+    The first entry of each index file says which file can hold a capture; their number is that
+    of the shuffle partitions with which the index was written. A task gets the directory of its
+    file and the sorted captures to look for. It searches the directory, reads only blocks that
+    can hold one of them, each once, and searches these. What isn't in the index gives no row;
+    a capture that is wanted twice is returned once.
     """
+    firsts = directory.groupBy("file").agg(F.min(F.struct("key", "page_id")).alias("first")).collect()
+    starts = sorted(_order(*r["first"]) for r in firsts)
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            entries = zip(batch.column("key").to_pylist(), batch.column("page_id").to_pylist())
+            part = [max(bisect.bisect_right(starts, _order(*e)) - 1, 0) for e in entries]
+            yield batch.append_column("part", pa.array(part, pa.int32()))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, blocks, block_keys, last = None, [], [], None
+        at, rows, keys = -1, [], []
+        for batch in batches:
+            found = []
+            for row in batch.to_pylist():
+                if row["part"] != part:
+                    part, blocks, block_keys, last, at = row["part"], [], [], None, -1
+                here = _order(row["key"], row["page_id"])
+                if row["file"] is not None:
+                    blocks.append(row)
+                    block_keys.append(here)
+                    continue
+                if here == last:
+                    continue
+                last = here
+                # Equal captures may begin at the end of the block before.
+                for number in range(max(bisect.bisect_left(block_keys, here) - 1, 0), bisect.bisect_right(block_keys, here)):
+                    if number != at:
+                        at, rows = number, read_block(*[blocks[number][c] for c in ("file", "start", "size")])
+                        keys = [_order(r["key"], r["page_id"]) for r in rows]
+                    found += rows[bisect.bisect_left(keys, here) : bisect.bisect_right(keys, here)]
+                    if len(found) >= BLOCK:
+                        yield pa.RecordBatch.from_pylist(found, schema=CAPTURE_SCHEMA)
+                        found = []
+            yield pa.RecordBatch.from_pylist(found, schema=CAPTURE_SCHEMA)
+
+    nothing = [F.lit(None).cast(kind).alias(name) for name, kind in (("file", "string"), ("start", "long"), ("size", "long"))]
+    entries = directory.unionByName(wanted.select("key", "page_id", *nothing)).mapInArrow(assign, f"{CAPTURES}, part int")
+    dealt = entries.repartition(shuffle_width(directory.sparkSession), "part")
+    return dealt.sortWithinPartitions("part", F.col("file").isNull(), "key", "page_id").mapInArrow(search, CAPTURES)
+
+
+def list_captures(directory: DataFrame) -> DataFrame:
+    """All captures of the index."""
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 yield pa.RecordBatch.from_pylist(read_block(row["file"], row["start"], row["size"]), schema=CAPTURE_SCHEMA)
 
+    return directory.repartition(shuffle_width(directory.sparkSession)).mapInArrow(blocks, CAPTURES)
+
+
+def read_captures(directory: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Read the records of the ``wanted`` captures (``key, page_id``), or of all that the index lists.
+
+    Returns ``page_id, payload_bytes, payload_digest, record_type, refers_to, payload``; the
+    payload of a revisit is null, its length and digest are those the record states. A payload
+    that doesn't match its digest raises an error.
+    """
+
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, source = None, None
         for batch in batches:
@@ -186,8 +253,8 @@ def read_captures(directory: DataFrame) -> DataFrame:
             kinds = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary())
             yield pa.record_batch([pa.array(c, k) for c, k in zip(out, kinds)], ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"])
 
-    listed = directory.repartition(shuffle_width(directory.sparkSession)).mapInArrow(blocks, CAPTURES)
-    near = listed.repartitionByRange(shuffle_width(directory.sparkSession), "file", "start").sortWithinPartitions("file", "start")
+    captures = list_captures(directory) if wanted is None else land(find_captures(directory, wanted), "found-captures")
+    near = captures.repartitionByRange(shuffle_width(directory.sparkSession), "file", "start").sortWithinPartitions("file", "start")
     return near.mapInArrow(records, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary")
 
 

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelhouse.llm import hard_negatives, id_store, lexical
+from reelhouse.llm import hard_negatives, id_store, lexical, warc_index
 from reelhouse.llm.queries import whole_vectors
 from reelhouse.llm.tokens import encoder_of_json, largest_id
 
@@ -128,3 +128,19 @@ def test_vectors_become_whole_numbers(spark):
     values = [[0.5, -0.001], [float("nan"), 1.0], [float("inf"), 1.0], [None, 1.0], None]
     rows = spark.createDataFrame(list(enumerate(values)), "vec_id long, embedding array<float>")
     assert [tuple(r) for r in whole_vectors(rows).collect()] == [(0, [128, -1])]
+
+
+def test_captures_are_found_by_search(spark, monkeypatch):
+    """Made-up pages, many under one address, with missing ids and repeats, in blocks of three captures."""
+    monkeypatch.setattr(warc_index, "BLOCK", 3)
+    rows = [(i if i % 11 else None, f"http://{'hot' if i % 3 else i % 7}.example/{i % 2}", f"page {i}") for i in range(90)] + [(4, "http://hot.example/0", "page 4")] * 8
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    directory = warc_index.archive_pages(pages)
+    everything = sorted(map(str, warc_index.list_captures(directory).collect()))
+    assert len(everything) == len(rows)
+    assert sorted(map(str, warc_index.find_captures(directory, warc_index.page_keys(pages)).collect())) == everything
+    wanted = warc_index.page_keys(pages.where("page_id IN (4, 50)")).unionByName(
+        spark.createDataFrame([("example,absent)/", 4), ("", None), ("zzz", 1)], "key string, page_id long"))
+    assert sorted(r.page_id for r in warc_index.read_captures(directory, wanted).collect()) == [4] * 9 + [50]
+    empty = warc_index.archive_pages(pages.limit(0))
+    assert warc_index.find_captures(empty, wanted).count() == 0
