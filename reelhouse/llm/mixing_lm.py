@@ -1,23 +1,24 @@
 """A language model that mixes bit predictors, trained and applied on Spark.
 
-Words are spelled byte by byte and bit by bit. Several predictors each count the bits that
-followed a context: the last one, two or three bytes, the whole beginning of the word, or no
-byte at all. Contexts are hashed into tables of fixed size. A gate picks a set of weights by how
-well the longer contexts are known; the weighted predictions are added in the logistic domain.
-The weights are learned online on the training words, each occurrence being predicted without
-itself, and a last table corrects the mixed prediction by what followed it so far. Spelling a
-word this way doesn't depend on its neighbours, so each distinct word is scored once.
-
-Hashed contexts blur long words, so the spelling is mixed with the word's own frequency; the
-share of words seen once says how much weight new words need. Within a document the result is
-refined step by step with the frequencies of the words before. Last comes the word before: all
-pairs of neighbouring words are counted, and the better a word's followers are known, the more
-they weigh.
+A text is a row of bits, and the mix predicts each of them. Several predictors each count the
+bits that followed a context. A gate picks a set of weights by how well the contexts are known;
+the weighted predictions are added in the logistic domain. The weights are learned online on the
+training words, each occurrence being predicted without itself, and a last table corrects the
+mixed prediction by what followed it so far. A text's probability is the product of its bits'.
+
+A word's first bit tells whether it is new. A known word goes on with the bits of its number;
+words are numbered by falling frequency. The contexts are the bits so far, alone and after the
+word before. A new word either repeats one of the text's earlier new words or is spelled byte by
+byte. There the contexts are the last one, two or three bytes, the whole beginning of the word,
+or no byte at all, hashed into tables of fixed size.
+
+Neither numbers nor spelling need more than a word and the one before it, so each distinct pair
+of neighbouring words and each distinct new word is scored once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,8 +26,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.storage import land, shuffle_width
-from reelhouse.llm.words import distinct_words, expand, index_words, read_places, reassemble, squeeze
+from reelhouse.llm.storage import land
+from reelhouse.llm.words import bring_back, distinct_words, expand, index_words, read_places, squeeze
 
 ORDERS = 5
 BITS = 19
@@ -39,12 +40,16 @@ LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 MIX, SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 #: Bytes that are handled at once.
 GROUP = 1 << 20
-#: Highest weight of a document's own words, and the number of words at which it has half of it.
-RECENT, SETTLED = 0.3, 50
-#: A word seen n times before others weighs its followers n against ``DOUBT * n ** SPREADING``.
-DOUBT, SPREADING = 2.0, 0.8
-#: Bits of the hash that stands for a pair of words.
-PAIR_BITS = 48
+#: First weights of the predictions of a number's bits: by the bits so far, and by the word before too.
+FIRST = (0.3, 0.7)
+#: Occurrences for which the shorter context's prediction counts in the longer one.
+PRIOR = 2.0
+#: Training words for each of the parts into which the pairs of words are dealt.
+PART_WORDS = 1 << 20
+#: Steps of a word's score, in which scores travel.
+GRAIN = 1 << 13
+#: A pair's key holds either word in half of its bits.
+HALF = np.uint64(32)
 
 
 def split_words(text: str, known: dict[bytes, int]) -> list[int]:
@@ -117,26 +122,25 @@ class Mixer:
     ones: np.ndarray
 
     @classmethod
-    def new(cls) -> Mixer:
+    def new(cls, first: tuple[float, ...] = (0.3,) * ORDERS) -> Mixer:
         level = 1 / (1 + np.exp(-(np.arange(LEVELS) - LEVELS // 2) / 2))
-        return cls(np.full((GATES, ORDERS), 0.3), np.full((GATES, LEVELS), 8.0), np.tile(8.0 * level, (GATES, 1)))
+        return cls(np.tile(np.array(first), (GATES, 1)), np.full((GATES, LEVELS), 8.0), np.tile(8.0 * level, (GATES, 1)))
 
     def predict(self, inputs: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, ...]:
         """Gate, level, mixed and refined probability of a one."""
         gate = known[1] * 8 + known[0]
-        total = np.zeros(len(gate))
-        for weights, values in zip(self.weights.T, inputs):
+        total = np.zeros(len(gate), np.float32)
+        for weights, values in zip(self.weights.T.astype(np.float32), inputs):
             total += np.take(weights, gate) * values
         total = np.clip(total, -16, 16)
         mixed = 1 / (1 + np.exp(-total))
         level = np.clip(np.rint(2 * total) + LEVELS // 2, 0, LEVELS - 1).astype(np.int64)
         return gate, level, mixed, (mixed + np.take(self.ones / self.seen, gate * LEVELS + level)) / 2
 
-    def learn(self, counts: np.ndarray, bit: np.ndarray, weight: np.ndarray, rate: float) -> None:
-        inputs, known = evidence(counts)
+    def learn(self, inputs: np.ndarray, known: np.ndarray, bit: np.ndarray, weight: np.ndarray, rate: float) -> None:
         gate, level, mixed, _ = self.predict(inputs, known)
         total = np.bincount(gate, weight, GATES)
-        for k in range(ORDERS):
+        for k in range(len(inputs)):
             step = np.bincount(gate, weight * (bit - mixed) * inputs[k], GATES)
             self.weights[:, k] += rate * step / np.maximum(total, 1e-9)
         cell = gate * LEVELS + level
@@ -181,12 +185,12 @@ def learn_mixer(vocabulary: DataFrame, table, rate: float = 0.05, step: int = 81
         for words, n in groups(batches):
             text, word, places = contexts(words)
             for node, bit in spell(text):
-                counts = np.stack([table.value[:, o, places[o] ^ node] for o in range(ORDERS)], axis=1)
-                counts[bit, :, np.arange(len(bit))] -= 1  # the occurrence that is predicted
-                counts = np.maximum(counts, 0)
                 for at in range(0, len(bit), step):
                     part = slice(at, at + step)
-                    mixer.learn(counts[:, :, part], bit[part], n[word[part]], rate)
+                    slots = places[:, part] ^ node[part]
+                    counts = np.stack([[np.take(table.value[b, o], slots[o]) for o in range(ORDERS)] for b in (0, 1)])
+                    counts -= np.stack([1 - bit[part], bit[part]])[:, None].astype(np.float32)  # the occurrence that is predicted
+                    mixer.learn(*evidence(np.maximum(counts, 0)), bit[part], n[word[part]], rate)
         seen, ones = mixer.seen - start.seen, mixer.ones - start.ones
         yield pa.record_batch([pa.array([x.astype(float).tobytes()]) for x in (mixer.weights, seen, ones)], ["weights", "seen", "ones"])
 
@@ -220,16 +224,101 @@ def score_words(vocabulary: DataFrame, table, mixer: Mixer) -> DataFrame:
     return vocabulary.mapInArrow(run, "word binary, n long, score double")
 
 
-def earlier_uses(places: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How often each word occurred before in its document, and how many words came before."""
-    doc = np.repeat(np.arange(len(sizes)), sizes)
-    at = np.arange(len(places)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+def number_words(vocabulary: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """``word, n, mark``: the words numbered from 1 by falling frequency, and how many occur ``n`` times.
+
+    The second result has a row ``n, words`` for each frequency, the highest first. The number of
+    different frequencies grows with the square root of the corpus at most.
+    """
+    ordered = land(vocabulary.orderBy(F.desc("n"), "word").withColumn("at", F.monotonically_increasing_id()), "numbers")
+    part = F.shiftright("at", 33).cast("int")
+    sizes = {r["part"]: r["count"] for r in ordered.groupBy(part.alias("part")).count().collect()}
+    before = [1]
+    for i in range(max(sizes, default=0)):
+        before.append(before[-1] + sizes.get(i, 0))
+    first = F.array(*[F.lit(x).cast("long") for x in before])
+    often = sorted(((r["n"], r["count"]) for r in ordered.groupBy("n").count().collect()), reverse=True)
+    return ordered.select("word", "n", (F.get(first, part) + F.col("at") % (1 << 33)).alias("mark")), np.array(often, float).reshape(-1, 2)
+
+
+def predict_bits(mixer: Mixer, bit: np.ndarray, own: np.ndarray, after: np.ndarray, share: np.ndarray, rate: float = 0.05, step: int = 8192) -> np.ndarray:
+    """Learn from bits, then return the base-10 logarithm of the probability of each.
+
+    ``own`` counts a bit's occurrences in training and ``after`` the zeros and ones (2, bits) that
+    followed the longer context; ``share`` is that of ones after the shorter context. Where it is
+    0 or 1, no word has the other bit.
+    """
+
+    def look(after: np.ndarray, share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        zeros, ones = after
+        longer = (ones + PRIOR * share) / (zeros + PRIOR * (1 - share))
+        known = np.frexp(np.stack([zeros + ones, np.minimum(zeros, ones)]) + 1)[1] - 1  # whole logarithms to base 2
+        return np.log(np.stack([share / (1 - share), longer])), np.minimum(known, 7)
+
+    free, share = (share > 0) & (share < 1), np.clip(share, 1e-6, 1 - 1e-6).astype(np.float32)
+    learned = np.flatnonzero((own > 0) & free)
+    for at in range(0, len(learned), step):
+        some = learned[at : at + step]
+        others = after[:, some]
+        others[bit[some], np.arange(len(some))] -= 1  # the occurrence that is predicted
+        mixer.learn(*look(others, share[some]), bit[some], own[some], rate)
+    one = [mixer.predict(*look(after[:, at : at + step], share[at : at + step]))[3] for at in range(0, len(bit), step)]
+    one = np.concatenate(one)
+    return np.where(free, np.log(np.where(bit == 1, one, 1 - one)) / np.log(10), 0)
+
+
+def score_followers(keys: np.ndarray, uses: np.ndarray, ranks: np.ndarray, sums: np.ndarray, once: int) -> np.ndarray:
+    """The base-10 logarithm of each word's probability after the word before it.
+
+    ``keys`` are sorted pairs, ``uses`` how often each occurs in training. Numbers below
+    ``ranks[i]`` occur ``sums[i]`` times in all, and evenly in between; the last ``once`` numbers
+    occur once. Without that occurrence they would be new, which tells how likely new words are.
+    The bits of numbers are taken from the highest on; pairs that are alike so far are one node.
+    """
+    total = np.r_[0, np.cumsum(uses, dtype=float)]
+    number = (keys & np.uint64((1 << 32) - 1)).astype(np.int64)
+    start = np.flatnonzero(np.diff(keys >> HALF, prepend=~keys[:1] >> HALF))
+    seen, nodes = np.diff(total[np.r_[start, len(keys)]]), len(start)
+    new = np.add.reduceat(np.where(number >= ranks[-1] - once, uses, 0), start)
+    after = np.stack([seen - new, new]).astype(np.float32)
+    share = np.full(2 * nodes, (once + 1) / (sums[-1] + 2))
+    first = predict_bits(Mixer.new(FIRST), np.repeat([0, 1], nodes), after.ravel(), np.tile(after, 2), share).reshape(2, nodes)
+    first = first[(number == 0).astype(np.int64), np.repeat(np.arange(nodes), np.diff(np.r_[start, len(keys)]))]
+
+    mixer, opens = Mixer.new(FIRST), np.zeros(len(keys), bool)
+    opens[start] = True
+    score, base, low, high = np.zeros(nodes), np.zeros(nodes), np.zeros(nodes), np.full(nodes, sums[-1])
+    for place in reversed(range(int(ranks[-1] - 1).bit_length())):
+        node = keys >> np.uint64(place)
+        start = np.flatnonzero(np.diff(node, prepend=~node[:1]))
+        above, bit = np.cumsum(opens[start]) - 1, (node[start] & np.uint64(1)).astype(np.int64)
+        opens[start] = True
+        middle = np.interp(base + (1 << place), ranks, sums)
+        share = ((high - middle) / np.maximum(high - low, 1))[above]
+        own = np.diff(total[np.r_[start, len(keys)]])
+        other = seen[above] - own
+        after = np.stack([np.where(bit, other, own), np.where(bit, own, other)]).astype(np.float32)
+        score = score[above] + predict_bits(mixer, bit, own, after, share)
+        base, seen = base[above] + (bit << place), own
+        low, high = np.where(bit, middle[above], low[above]), np.where(bit, high[above], middle[above])
+    return (first + np.where(number > 0, score if len(score) == len(keys) else 0, 0)).astype(np.float32)
+
+
+def score_new(places: np.ndarray, sizes: np.ndarray, spelled: np.ndarray) -> np.ndarray:
+    """Scores of the texts' new words: spelled at first, later drawn from the text's earlier ones.
+
+    How likely a repetition is follows from those in the text so far.
+    """
+    start = np.repeat(np.cumsum(sizes) - sizes, sizes)
+    at, doc = np.arange(len(places)) - start, np.repeat(np.arange(len(sizes)), sizes)
     order = np.lexsort((places, doc))
-    new = np.r_[True, (places[order][1:] != places[order][:-1]) | (doc[order][1:] != doc[order][:-1])][: len(order)]
-    first = np.flatnonzero(new)
+    fresh = np.r_[True, (np.diff(places[order].astype(np.int64)) != 0) | (np.diff(doc[order]) != 0)][: len(order)]
+    first = np.flatnonzero(fresh)
     before = np.empty(len(places), np.int64)
     before[order] = np.arange(len(order)) - np.repeat(first, np.diff(np.r_[first, len(order)]))
-    return before, at
+    again = np.r_[0, np.cumsum(before > 0)]
+    chance = (again[:-1] - again[start] + 0.1) / (at + 1)
+    return np.where(before > 0, np.log10(chance * np.maximum(before, 1) / np.maximum(at, 1)), np.where(at > 0, np.log10(1 - chance), 0) + spelled)
 
 
 def before_each(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -241,20 +330,23 @@ def before_each(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def word_pairs(marks: np.ndarray, places: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """A hash of each token with the one before it; ``marks`` are the distinct words' hashes."""
-    own = marks.view(np.uint64)[places]
-    x = (before_each(own, sizes) * MIX ^ own) * SPREAD
-    return (x ^ x >> np.uint64(29)) * MIX >> np.uint64(64 - PAIR_BITS)
+    """A key of each token with the one before it; ``marks`` tell the distinct words apart by their lower half.
+
+    Keys with the same word before lie together. That word's mark is multiplied, which keeps
+    marks apart and spreads them evenly.
+    """
+    own = marks.view(np.uint64)[places] << HALF
+    return before_each(own, sizes) * MIX | own >> HALF
 
 
-def count_pairs(chunks: DataFrame) -> DataFrame:
+def count_pairs(chunks: DataFrame, parts: int = 8, judge: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None) -> DataFrame:
     """``chunk, pairs``: how often each distinct word pair of a chunk occurs in all flagged texts.
 
-    Pairs are counted within their chunk first, then dealt over the tasks by ranges of their
-    hashes, so a common pair is one entry a chunk. The counts return in the order of the hashes.
+    Pairs are counted within their chunk first, then dealt over the tasks by the word before, so
+    a common pair is one entry a chunk. The counts return in the order of the keys. ``judge`` may
+    make other values of them; it gets the keys and counts of all pairs with the same words before.
     """
-    parts = 4 * shuffle_width(chunks.sparkSession)
-    bounds = np.array([(i << PAIR_BITS) // parts for i in range(1, parts)], np.uint64)
+    bounds = np.array([(i << 32) // parts << 32 for i in range(1, parts)], np.uint64)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
@@ -267,16 +359,24 @@ def count_pairs(chunks: DataFrame) -> DataFrame:
             columns = [np.full(parts, row["chunk"]), np.arange(parts, dtype=np.int32), steps, [squeeze(u) for u in np.split(uses, cuts)]]
             yield pa.record_batch([pa.array(c) for c in columns], ["chunk", "part", "steps", "uses"])
 
+    def read_keys(steps: pa.Scalar) -> np.ndarray:
+        return np.cumsum(expand(steps.as_py(), np.uint64), dtype=np.uint64)
+
     def add(table: pa.Table) -> pa.Table:
-        keys = [np.cumsum(expand(x, np.uint64), dtype=np.uint64) for x in table.column("steps").to_pylist()]
-        uses = [expand(x, np.uint64) for x in table.column("uses").to_pylist()]
-        at = np.unique(np.concatenate(keys), return_inverse=True)[1]
-        total = np.bincount(at, np.concatenate(uses)).astype(np.uint64)[at]
-        total = np.split(total, np.cumsum([len(k) for k in keys])[:-1])
-        return table.select(["chunk", "part"]).append_column("uses", pa.array([squeeze(x) for x in total], pa.binary()))
-
-    marked = chunks.select("chunk", "flags", "sizes", "places", F.transform("words", lambda w: F.xxhash64(w)).alias("marks"))
-    dealt = marked.mapInArrow(split, "chunk long, part int, steps binary, uses binary")
+        keys, total = np.zeros(0, np.uint64), np.zeros(0)
+        held, size = [], 0
+        for i, (steps, uses) in enumerate(zip(table.column("steps"), table.column("uses")), 1):
+            held.append((read_keys(steps), expand(uses.as_py(), np.uint64)))
+            size += len(held[-1][0])
+            if i == table.num_rows or size > max(len(keys), 4 * PART_WORDS):
+                keys, at = np.unique(np.concatenate([keys, *(k for k, _ in held)]), return_inverse=True)
+                total = np.bincount(at, np.concatenate([total, *(u for _, u in held)]), len(keys))
+                held, size = [], 0
+        values = judge(keys, total) if judge and len(keys) else total.astype(np.uint64)
+        found = [squeeze(values[np.searchsorted(keys, read_keys(steps))]) for steps in table.column("steps")]
+        return table.select(["chunk", "part"]).append_column("uses", pa.array(found, pa.binary()))
+
+    dealt = chunks.select("chunk", "flags", "sizes", "places", "marks").mapInArrow(split, "chunk long, part int, steps binary, uses binary")
     counted = dealt.groupBy("part").applyInArrow(add, "chunk long, part int, uses binary")
     ordered = F.array_sort(F.collect_list(F.struct("part", "uses")))
     return counted.groupBy("chunk").agg(F.transform(ordered, lambda x: x["uses"]).alias("pairs"))
@@ -301,28 +401,38 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     vocabulary = land(words.groupBy("word").agg(F.sum("uses").alias("n")), "vocabulary")
     known = vocabulary.where("n > 0")
     tokens, distinct, once = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
-    fresh = (once + 1) / (tokens + 1)
-    table = spark.sparkContext.broadcast(count_bits(known))
-    scored = score_words(vocabulary, table, learn_mixer(known, table))
-    found = words.select("chunk", "place", "word").join(scored, "word").select(
-        "chunk", "place", "n", "score", F.xxhash64("word").alias("mark")
+    # New words are spelled like other words, not like frequent ones: each counts once.
+    spelled = known.select("word", F.lit(1).cast("long").alias("n"))
+    table = spark.sparkContext.broadcast(count_bits(spelled))
+    new = score_words(vocabulary.where("n = 0"), table, learn_mixer(spelled, table)).withColumn("mark", F.lit(0).cast("long"))
+    numbered, often = number_words(known)
+    ranks, sums = np.cumsum(np.r_[0, 1, often[:, 1]]), np.cumsum(np.r_[0, 0, often[:, 0] * often[:, 1]])
+    found = words.select("chunk", "place", "word").join(new.unionByName(numbered, allowMissingColumns=True), "word").select(
+        "chunk", "place", "mark", "n", F.col("score").cast("float").alias("score")
     )
+    chunks = land(bring_back(chunks, found, "mark array<long>, n array<long>, score array<float>").withColumnRenamed("mark", "marks"), "marks")
 
-    def build(places: np.ndarray, sizes: np.ndarray, doc_ids: list, flags: list, found: pa.Table, pairs: list) -> list:
-        n, spelled = found.column("n").to_numpy(), 10 ** found.column("score").to_numpy()
-        starts = np.cumsum(sizes) - sizes
-        base = np.log10((n + 1) / (tokens + distinct + 1))
-        word = (1 - fresh) * n / max(tokens, 1) + fresh * spelled
-        before, at = earlier_uses(places, sizes)
-        trust = RECENT * at / (at + SETTLED)
-        alone = (1 - trust) * word[places] + trust * before / np.maximum(at, 1)
-        order = np.unique(word_pairs(found.column("mark").to_numpy(), places, sizes), return_inverse=True)[1]
-        together = np.concatenate([expand(x, np.uint64) for x in pairs])[order]
-        follows = before_each(n[places], sizes)
-        doubt = DOUBT * np.maximum(follows, 1) ** SPREADING
-        score = np.log10((together + doubt * alone) / (follows + doubt))
-        sums = [np.add.reduceat(x, starts) for x in ((n > 0).astype(np.int64)[places], base[places], score)]
-        return [doc_ids, [not f for f in flags], sizes, sums[0], np.full(len(sizes), tokens), sums[1], sums[2]]
+    def judge(keys: np.ndarray, uses: np.ndarray) -> np.ndarray:
+        return np.rint(score_followers(keys, uses, ranks, sums, once) * GRAIN).astype(np.int32)
 
+    pairs = count_pairs(chunks, 1 + tokens // PART_WORDS, judge)
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            places, sizes = read_places(row["places"]), np.array(row["sizes"], np.int64)
+            marks, n = np.array(row["marks"], np.int64), np.array(row["n"], np.int64)
+            order = np.unique(word_pairs(marks, places, sizes), return_inverse=True)[1]
+            score = np.concatenate([expand(x, np.int32) for x in row["pairs"]])[order] / GRAIN
+            new = marks[places] == 0
+            ends = np.r_[0, np.cumsum(new)][np.r_[0, np.cumsum(sizes)]]
+            score[new] += score_new(places[new], np.diff(ends), np.array(row["score"], float)[places[new]])
+            base = np.log10((n + 1) / (tokens + distinct + 1))
+            starts = np.cumsum(sizes) - sizes
+            seen, base, score = [np.add.reduceat(x, starts) for x in ((n > 0).astype(np.int64)[places], base[places], score)]
+            columns = [row["doc_ids"], [not f for f in row["flags"]], sizes, seen, np.full(len(sizes), tokens), base, score]
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds)], names)
+
+    names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return reassemble(chunks.join(count_pairs(chunks), "chunk"), found, build, schema, more=("pairs",))
+    return chunks.join(pairs, "chunk").mapInArrow(build, schema)

@@ -2,8 +2,8 @@
 
 ``index_words`` turns texts into chunks: a list of distinct words and, for each document, the
 places of its words in that list. Only the distinct words of a chunk are shuffled; what is
-found out about them returns to the chunk, where ``reassemble`` puts the documents together. The
-places wait in the shared folder meanwhile.
+found out about them returns to the chunk by ``bring_back``. The places wait in the shared folder
+meanwhile.
 """
 
 from __future__ import annotations
@@ -76,26 +76,20 @@ def distinct_words(chunks: DataFrame) -> DataFrame:
     return rows.select("chunk", "place", F.col("w.words").alias("word"), F.col("w.uses").alias("uses"))
 
 
-def reassemble(
-    chunks: DataFrame, found: DataFrame, build: Callable[..., list], schema: str, more: tuple[str, ...] = ()
-) -> DataFrame:
-    """Put documents together from what was found about their words.
+def bring_back(chunks: DataFrame, found: DataFrame, columns: str) -> DataFrame:
+    """Chunks without their words but with what was found about them, in the order of the words.
 
-    ``found`` has ``chunk, place`` and values for every word. ``build`` gets, for each chunk, the
-    numbers of all words in order, the documents' sizes, ids and flags, and the values sorted
-    by place, then the chunk's columns named in ``more``; it returns the result's columns.
+    ``found`` has ``chunk, place`` and, for every word, the values that ``columns`` names with
+    their arrays' types.
     """
-    names = [c.strip().split(" ")[0] for c in schema.split(",")]
-
-    def run(left: pa.Table, right: pa.Table) -> pa.Table:
-        out: list[list] = [[] for _ in names]
-        if left.num_rows:
-            row = left.to_pylist()[0]
-            places, sizes = read_places(row["places"]), np.array(row["sizes"], np.int64)
-            out = build(places, sizes, row["doc_ids"], row["flags"], right.sort_by("place"), *[row[c] for c in more])
-        return pa.table(dict(zip(names, out)), schema=arrow)
-
-    kinds = {"long": pa.int64(), "double": pa.float64(), "binary": pa.binary(), "boolean": pa.bool_()}
-    arrow = pa.schema([(c.strip().split(" ")[0], kinds[c.strip().split(" ")[1]]) for c in schema.split(",")])
-    docs = chunks.select("chunk", "doc_ids", "flags", "sizes", "places", *more)
+    names = [c.strip().split(" ")[0] for c in columns.split(",")]
+
+    def run(chunk: pa.Table, found: pa.Table) -> pa.Table:
+        found = found.sort_by("place")
+        for name in names:
+            chunk = chunk.append_column(name, pa.array([found.column(name).to_numpy()]))
+        return chunk
+
+    docs = chunks.select("chunk", "doc_ids", "flags", "sizes", "places")
+    schema = f"chunk long, doc_ids array<long>, flags array<boolean>, sizes array<int>, places {BLOB}, {columns}"
     return docs.groupBy("chunk").cogroup(found.withColumnRenamed("chunk", "home").groupBy("home")).applyInArrow(run, schema)

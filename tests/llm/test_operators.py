@@ -260,6 +260,27 @@ def test_word_pairs_are_counted_over_all_chunks(docs):
     assert found == times
 
 
+def test_every_bit_of_a_word_is_predicted_after_the_word_before():
+    """Made-up counts: each word has one usual follower. The chances of all words and of a new one add up to one."""
+    r, size = random.Random(9), 21
+    uses = np.array([[0] + [r.choice((0, 0, 0, 2)) + 300 * (own == size - before) for own in range(1, size)] for before in range(1, size)])
+    total = uses.sum(0)[1:]
+    numbers = np.r_[0, 1 + np.argsort(np.argsort(-total, kind="stable"))]
+    keys = np.concatenate([(np.arange(1, size, dtype=np.uint64)[i] << np.uint64(32)) + np.arange(size, dtype=np.uint64) for i in range(size - 1)])
+    by_number = np.empty_like(uses)
+    by_number[:, numbers] = uses
+    sums = np.r_[0, 0, np.cumsum(np.sort(total)[::-1])].astype(float)
+    chance = 10 ** mixing_lm.score_followers(keys, by_number.ravel(), np.arange(size + 1), sums, 0).astype(float).reshape(-1, size)
+    assert np.allclose(chance.sum(1), 1, atol=1e-4)
+    assert (chance.argmax(1) == by_number.argmax(1)).all() and (chance.max(1) > 0.5).all()
+
+
+def test_new_words_are_spelled_once_and_then_repeated():
+    """Two texts of made-up new words: 5 5 6, and 5."""
+    scores = 10 ** mixing_lm.score_new(np.array([5, 5, 6, 5]), np.array([3, 1]), np.full(4, -2.0))
+    assert np.allclose(scores, [0.01, 0.1 / 2, (1 - 1.1 / 3) * 0.01, 0.01])
+
+
 def test_held_out_texts_are_told_from_shuffled_words(spark):
     """Made-up sentences with a fixed order of words: context makes them likelier than word counts do."""
     r = random.Random(8)
