@@ -52,10 +52,18 @@ GRAIN = 1 << 13
 HALF = np.uint64(32)
 
 
-def split_words(text: str, known: dict[bytes, int]) -> list[int]:
-    """Numbers of a text's lower-case words and of its end."""
-    words = text.encode("utf-8", "replace").translate(LOWER).split()
-    return [known.setdefault(w, len(known)) for w in [*words, END]]
+def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """How many words each text has, its end included, and the lower-case words of all texts."""
+    rows = [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
+    text = np.frombuffer(b" . ".join([*rows, b""]).translate(LOWER), np.uint8)  # a dot stands for each end
+    inside = (text != 32) & ((text < 9) | (text > 13))
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    ends = np.searchsorted(edges[::2], np.cumsum([len(t) + 3 for t in rows], dtype=np.int64) - 2)
+    starts = np.r_[0, np.cumsum(edges[1::2] - edges[::2])].astype(np.int32)
+    letters = text[inside]
+    letters[starts[ends]] = ord(END)
+    words = pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(letters)])
+    return np.diff(ends, prepend=-1), words.dictionary_encode()
 
 
 def contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -126,25 +134,28 @@ class Mixer:
         level = 1 / (1 + np.exp(-(np.arange(LEVELS) - LEVELS // 2) / 2))
         return cls(np.tile(np.array(first), (GATES, 1)), np.full((GATES, LEVELS), 8.0), np.tile(8.0 * level, (GATES, 1)))
 
-    def predict(self, inputs: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Gate, level, mixed and refined probability of a one."""
+    def mix(self, inputs: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Gate, cell of the refining table, and mixed probability of a one."""
         gate = known[1] * 8 + known[0]
         total = np.zeros(len(gate), np.float32)
         for weights, values in zip(self.weights.T.astype(np.float32), inputs):
             total += np.take(weights, gate) * values
         total = np.clip(total, -16, 16)
-        mixed = 1 / (1 + np.exp(-total))
         level = np.clip(np.rint(2 * total) + LEVELS // 2, 0, LEVELS - 1).astype(np.int64)
-        return gate, level, mixed, (mixed + np.take(self.ones / self.seen, gate * LEVELS + level)) / 2
+        return gate, gate * LEVELS + level, 1 / (1 + np.exp(-total))
+
+    def predict(self, inputs: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """Refined probability of a one."""
+        _, cell, mixed = self.mix(inputs, known)
+        return (mixed + np.take(self.ones / self.seen, cell)) / 2
 
     def learn(self, inputs: np.ndarray, known: np.ndarray, bit: np.ndarray, weight: np.ndarray, rate: float) -> None:
-        gate, level, mixed, _ = self.predict(inputs, known)
-        total = np.bincount(gate, weight, GATES)
+        gate, cell, mixed = self.mix(inputs, known)
+        seen = np.bincount(cell, weight, GATES * LEVELS).reshape(GATES, LEVELS)
+        total, error = np.maximum(seen.sum(1), 1e-9), weight * (bit - mixed)
         for k in range(len(inputs)):
-            step = np.bincount(gate, weight * (bit - mixed) * inputs[k], GATES)
-            self.weights[:, k] += rate * step / np.maximum(total, 1e-9)
-        cell = gate * LEVELS + level
-        self.seen += np.bincount(cell, weight, GATES * LEVELS).reshape(GATES, LEVELS)
+            self.weights[:, k] += rate * np.bincount(gate, error * inputs[k], GATES) / total
+        self.seen += seen
         self.ones += np.bincount(cell, weight * bit, GATES * LEVELS).reshape(GATES, LEVELS)
 
 
@@ -152,14 +163,16 @@ def count_bits(vocabulary: DataFrame) -> np.ndarray:
     """Counts (bit, order, slot) over all words; the tables' size doesn't grow with the corpus."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(2 * ORDERS * SLOTS)
+        table = np.zeros((ORDERS, 2 * SLOTS))
         for words, n in groups(batches):
             text, word, at = contexts(words)
-            times = n[word]
-            for node, bit in spell(text):
+            for start in range(0, len(text), GROUP // 4):
+                some = slice(start, start + GROUP // 4)
+                place, times = np.stack([bit << BITS | node for node, bit in spell(text[some])]), np.tile(n[word[some]], 8)
                 for order in range(ORDERS):
-                    np.add.at(table, (bit * ORDERS + order) * SLOTS + (at[order] ^ node), times)
-        for part, values in enumerate(np.split(table.astype(np.float32), PARTS)):
+                    table[order] += np.bincount((at[order, some] ^ place).ravel(), times, 2 * SLOTS)
+        table = table.reshape(ORDERS, 2, SLOTS).swapaxes(0, 1)
+        for part, values in enumerate(np.split(table.astype(np.float32).ravel(), PARTS)):
             yield pa.record_batch([pa.array([part], pa.int32()), pa.array([values.tobytes()])], ["part", "data"])
 
     def add(parts: Iterator[pa.RecordBatch]) -> pa.Table:
@@ -182,13 +195,15 @@ def learn_mixer(vocabulary: DataFrame, table, rate: float = 0.05, step: int = 81
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mixer, start = Mixer.new(), Mixer.new()
+        both = np.ascontiguousarray(np.moveaxis(table.value, 0, 2)).view(np.complex64)[..., 0]  # a slot's two counts are read at once
         for words, n in groups(batches):
             text, word, places = contexts(words)
             for node, bit in spell(text):
                 for at in range(0, len(bit), step):
                     part = slice(at, at + step)
                     slots = places[:, part] ^ node[part]
-                    counts = np.stack([[np.take(table.value[b, o], slots[o]) for o in range(ORDERS)] for b in (0, 1)])
+                    counts = np.stack([np.take(both[o], slots[o]) for o in range(ORDERS)])
+                    counts = np.stack([counts.real, counts.imag])
                     counts -= np.stack([1 - bit[part], bit[part]])[:, None].astype(np.float32)  # the occurrence that is predicted
                     mixer.learn(*evidence(np.maximum(counts, 0)), bit[part], n[word[part]], rate)
         seen, ones = mixer.seen - start.seen, mixer.ones - start.ones
@@ -216,7 +231,7 @@ def score_words(vocabulary: DataFrame, table, mixer: Mixer) -> DataFrame:
             for node, bit in spell(text):
                 at_bit = at ^ node
                 predictions = [np.take(inputs[o], at_bit[o]) for o in range(ORDERS)]
-                one = mixer.predict(predictions, [np.take(known[o - 3], at_bit[o]) for o in (3, 4)])[3]
+                one = mixer.predict(predictions, [np.take(known[o - 3], at_bit[o]) for o in (3, 4)])
                 score += np.log10(np.where(bit == 1, one, 1 - one))
             score = np.bincount(word, score, len(words))
             yield pa.record_batch([pa.array(words, pa.binary()), pa.array(n.astype(np.int64)), pa.array(score)], ["word", "n", "score"])
@@ -252,21 +267,31 @@ def predict_bits(mixer: Mixer, bit: np.ndarray, own: np.ndarray, after: np.ndarr
     def look(after: np.ndarray, share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         zeros, ones = after
         longer = (ones + PRIOR * share) / (zeros + PRIOR * (1 - share))
-        known = np.frexp(np.stack([zeros + ones, np.minimum(zeros, ones)]) + 1)[1] - 1  # whole logarithms to base 2
+        known = (np.stack([zeros + ones, np.minimum(zeros, ones)]) + np.float32(1)).view(np.int32) // (1 << 23) - 127  # whole logarithms to base 2
         return np.log(np.stack([share / (1 - share), longer])), np.minimum(known, 7)
 
     free, share = (share > 0) & (share < 1), np.clip(share, 1e-6, 1 - 1e-6).astype(np.float32)
     learned = np.flatnonzero((own > 0) & free)
     for at in range(0, len(learned), step):
         some = learned[at : at + step]
-        others = after[:, some]
-        others[bit[some], np.arange(len(some))] -= 1  # the occurrence that is predicted
-        mixer.learn(*look(others, share[some]), bit[some], own[some], rate)
-    one = [mixer.predict(*look(after[:, at : at + step], share[at : at + step]))[3] for at in range(0, len(bit), step)]
+        value = bit[some]
+        others = np.take(after, some, 1) - np.stack([1 - value, value]).astype(np.float32)  # without the occurrence that is predicted
+        mixer.learn(*look(others, share[some]), value, own[some], rate)
+    one = [mixer.predict(*look(after[:, at : at + step], share[at : at + step])) for at in range(0, len(bit), step)]
     one = np.concatenate(one)
     return np.where(free, np.log(np.where(bit == 1, one, 1 - one)) / np.log(10), 0)
 
 
+def share_of_ones(node: np.ndarray, place: int, ranks: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """Of the occurrences of all words whose numbers begin with the bits of ``node``, the share with a one at ``place``."""
+    nodes = (int(ranks[-1] - 1) >> place + 1) + 1
+    table = nodes <= 4 * len(node)  # looking all nodes up in turn is quicker, unless they are far more
+    low = (np.arange(nodes) if table else node) << place + 1
+    low, middle, high = (np.interp(low + (i << place), ranks, sums) for i in range(3))
+    share = (high - middle) / np.maximum(high - low, 1)
+    return share[node] if table else share
+
+
 def score_followers(keys: np.ndarray, uses: np.ndarray, ranks: np.ndarray, sums: np.ndarray, once: int) -> np.ndarray:
     """The base-10 logarithm of each word's probability after the word before it.
 
@@ -285,22 +310,20 @@ def score_followers(keys: np.ndarray, uses: np.ndarray, ranks: np.ndarray, sums:
     first = predict_bits(Mixer.new(FIRST), np.repeat([0, 1], nodes), after.ravel(), np.tile(after, 2), share).reshape(2, nodes)
     first = first[(number == 0).astype(np.int64), np.repeat(np.arange(nodes), np.diff(np.r_[start, len(keys)]))]
 
-    mixer, opens = Mixer.new(FIRST), np.zeros(len(keys), bool)
-    opens[start] = True
-    score, base, low, high = np.zeros(nodes), np.zeros(nodes), np.zeros(nodes), np.full(nodes, sums[-1])
-    for place in reversed(range(int(ranks[-1] - 1).bit_length())):
-        node = keys >> np.uint64(place)
-        start = np.flatnonzero(np.diff(node, prepend=~node[:1]))
-        above, bit = np.cumsum(opens[start]) - 1, (node[start] & np.uint64(1)).astype(np.int64)
-        opens[start] = True
-        middle = np.interp(base + (1 << place), ranks, sums)
-        share = ((high - middle) / np.maximum(high - low, 1))[above]
+    # Neighbouring keys part at the highest bit in which they differ; words before, above all bits.
+    places = int(ranks[-1] - 1).bit_length()
+    parted = np.frexp((number[1:] ^ number[:-1]).astype(float))[1]
+    parted = np.r_[places + 1, parted].astype(np.int8)
+    parted[start] = places + 1
+    mixer, score = Mixer.new(FIRST), np.zeros(nodes)
+    for place in reversed(range(places)):
+        start = np.flatnonzero(parted > place)
+        above, bit = np.cumsum(parted[start] > place + 1) - 1, number[start] >> place & 1
         own = np.diff(total[np.r_[start, len(keys)]])
         other = seen[above] - own
         after = np.stack([np.where(bit, other, own), np.where(bit, own, other)]).astype(np.float32)
-        score = score[above] + predict_bits(mixer, bit, own, after, share)
-        base, seen = base[above] + (bit << place), own
-        low, high = np.where(bit, middle[above], low[above]), np.where(bit, high[above], middle[above])
+        score = score[above] + predict_bits(mixer, bit, own, after, share_of_ones(number[start] >> place + 1, place, ranks, sums))
+        seen = own
     return (first + np.where(number > 0, score if len(score) == len(keys) else 0, 0)).astype(np.float32)
 
 

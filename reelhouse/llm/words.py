@@ -39,28 +39,26 @@ def read_places(place: dict) -> np.ndarray:
     return expand(read_blob(place), np.uint32)
 
 
-def index_words(texts: DataFrame, splitter: Callable[[], Callable[[str, dict], list[int]]], name: str) -> DataFrame:
+def index_words(texts: DataFrame, splitter: Callable[[], Callable[[pa.Array], tuple[np.ndarray, pa.DictionaryArray]]], name: str) -> DataFrame:
     """Chunks of the rows of ``texts`` (``doc_id, text, flag``), stored.
 
-    ``splitter`` gives, in each task, a function from a text and a dictionary to the words'
-    numbers; it numbers new words in the dictionary as it meets them. ``uses`` counts each
-    word's occurrences in flagged documents.
+    ``splitter`` gives, in each task, a function from texts to the number of words in each and
+    the words of all, encoded by a dictionary. ``uses`` counts each word's occurrences in flagged
+    documents.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split = splitter()
         with Blobs(folder) as blobs:
             for batch in batches:
-                known: dict[bytes | str, int] = {}
-                split = splitter()
-                rows = [np.array(split(t.as_py() or "", known), np.uint32) for t in batch.column(1)]
-                size, flags = np.array([len(r) for r in rows], np.int32), batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
-                places = np.concatenate(rows) if rows else np.zeros(0, np.uint32)
-                uses = np.bincount(places[np.repeat(flags, size)], minlength=len(known))
-                words = [w.encode("utf-8", "replace") if isinstance(w, str) else w for w in known]
+                size, words = split(batch.column(1))
+                flags = batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
+                places, words = words.indices.to_numpy().astype(np.uint32), words.dictionary
+                uses = np.bincount(places[np.repeat(flags, size)], minlength=len(words))
                 columns = [
                     pa.array([batch.column(0).to_pylist()], pa.list_(pa.int64())), pa.array([flags.tolist()], pa.list_(pa.bool_())),
-                    pa.array([size], pa.list_(pa.int32())), pa.array([blobs.add(squeeze(places))], BLOB_ARROW),
-                    pa.array([words], pa.list_(pa.binary())), pa.array([uses], pa.list_(pa.int64())),
+                    pa.array([size.astype(np.int32)], pa.list_(pa.int32())), pa.array([blobs.add(squeeze(places))], BLOB_ARROW),
+                    pa.ListArray.from_arrays([0, len(words)], words), pa.array([uses], pa.list_(pa.int64())),
                 ]
                 yield pa.record_batch(columns, ["doc_ids", "flags", "sizes", "places", "words", "uses"])
 

@@ -9,6 +9,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -228,6 +229,27 @@ def test_scores_of_words(docs):
     assert all(np.isfinite(r.score) and r.score < 0 and r.n_known <= r.n_tokens for r in out)
 
 
+def test_words_of_many_texts_are_split_at_once():
+    """Made-up texts with odd blanks; every text ends with a word of its own."""
+    texts = [None, "", " \t", "One .\x0btwo\x1fÄ \n", "one", ". one"]
+    sizes, words = mixing_lm.split_words(pa.array(texts))
+    assert sizes.tolist() == [1, 1, 1, 4, 2, 3]
+    assert words.dictionary.to_pylist() == [b" ", b"one", b".", "two\x1fÄ".encode()]
+    assert words.indices.to_pylist() == [0, 0, 0, 1, 2, 3, 0, 1, 0, 2, 1, 0]
+
+
+def test_shares_of_number_bits():
+    """Made-up frequencies of 40 words; few nodes are looked up singly, many in a table."""
+    uses = np.r_[0, [9] * 5, [4] * 12, [1] * 23]
+    ranks, sums = np.array([0, 1, 6, 18, 41]), np.array([0, 0, 45, 93, 116])
+    for place in range(6):
+        for node in range(40 >> place + 1):
+            both = uses[node << place + 1 : node + 1 << place + 1]
+            for copies in (1, 50):
+                share = mixing_lm.share_of_ones(np.full(copies, node), place, ranks, sums)
+                assert np.allclose(share, both[1 << place :].sum() / both.sum())
+
+
 def test_the_mixer_learns_from_every_word(spark, monkeypatch):
     """Made-up texts of 250,000 different words; the end of a text is one more."""
     heard = []
