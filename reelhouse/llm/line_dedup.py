@@ -11,19 +11,20 @@ looks only at a band around the diagonal.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from reelhouse.llm.buckets import deal, group_bounds, whole_groups
 from reelhouse.llm.components import connected_components
 from reelhouse.llm.storage import bound_batches, land
 
-SEED = 42
 #: Lines that a task remembers so as not to list their copies again.
 REMEMBERED = 200_000
 #: Lines of one segment that a task compares with each other.
@@ -74,9 +75,13 @@ def edit_distance(a: str, b: str, most: int) -> int:
     return distance
 
 
-def segment_keys(line: str, max_edits: int) -> Iterator[tuple[int, bool]]:
-    """Hashes of a line's segments (True) and of the substrings it is looked up by (False)."""
-    parts, n = max_edits + 1, len(line)
+@lru_cache(1 << 12)
+def segment_places(n: int, max_edits: int) -> list[tuple[slice, int, bool]]:
+    """Where the segments (True) and lookups (False) of a line of ``n`` characters lie in its UTF-32 bytes.
+
+    The number in between tells apart the lengths of lines and their segments.
+    """
+    parts, found = max_edits + 1, []
     for gap in range(max_edits + 1):
         short = n - gap  # the length of the line that is looked for
         for part in range(parts):
@@ -84,24 +89,29 @@ def segment_keys(line: str, max_edits: int) -> Iterator[tuple[int, bool]]:
             rest = max_edits - part
             first = max(-part, gap - rest)
             for shift in range(first, min(part, gap + rest) + 1):
-                own = not gap and not shift
                 at = start + shift
                 if at >= 0 and at + end - start <= n:
-                    piece = f"{short} {part} {line[at : at + end - start]}"
-                    yield xxhash.xxh64_intdigest(piece.encode("utf-8", "replace"), SEED), own
+                    found.append((slice(4 * at, 4 * (at + end - start)), short << 16 | part, not gap and not shift))
+    return found
+
+
+def segment_keys(line: str, max_edits: int) -> list[tuple[int, bool]]:
+    """Hashes of a line's segments (True) and of the substrings it is looked up by (False)."""
+    data = line.encode("utf-32-le", "replace")
+    return [(xxh64_intdigest(data[place], seed), own) for place, seed, own in segment_places(len(line), max_edits)]
 
 
-def line_keys(line: str, max_edits: int) -> Iterator[tuple[int, bool]]:
+def line_keys(line: str, max_edits: int) -> list[tuple[int, bool]]:
     """``segment_keys`` for the edits that a line's length allows.
 
     The longer line of a pair decides, so a line that is a little too short for one more edit is
     also listed for the lines that may have it.
     """
     edits = min(max_edits, len(line) // CHARS_PER_EDIT)
-    if edits:
-        yield from segment_keys(line, edits)
+    found = segment_keys(line, edits) if edits else []
     if edits < max_edits and (len(line) + edits + 1) // CHARS_PER_EDIT > edits:
-        yield from (key for key in segment_keys(line, edits + 1) if key[1])
+        found += [key for key in segment_keys(line, edits + 1) if key[1]]
+    return found
 
 
 def _line_table(docs: DataFrame, doc_code: str, id_col: str, text_col: str) -> DataFrame:
@@ -123,17 +133,19 @@ def line_links(lines: DataFrame, max_edits: int) -> DataFrame:
         for batch in batches:
             found: list[tuple[int, bool]] = []
             codes: list[int] = []
+            sizes: list[int] = []
             for code, line in zip(batch.column(0).to_pylist(), batch.column(1)):
                 if code not in seen:
                     seen.add(code)
-                    new = list(line_keys(line.as_py(), max_edits))
+                    new = line_keys(line.as_py(), max_edits)
                     found += new
-                    codes += [code] * len(new)
+                    codes.append(code)
+                    sizes.append(len(new))
             if len(seen) > REMEMBERED:
                 seen.clear()
-            key = np.fromiter((k for k, _ in found), np.uint64, len(found)).view(np.int64)
-            own = np.fromiter((o for _, o in found), np.int8, len(found))
-            yield pa.record_batch([pa.array(key), pa.array(codes, pa.int64()), pa.array(own)], ["key", "code", "own"])
+            key, own = (np.fromiter(map(itemgetter(i), found), kind, len(found)) for i, kind in enumerate((np.uint64, np.int8)))
+            code = np.repeat(np.array(codes, np.int64), sizes)
+            yield pa.record_batch([pa.array(key.view(np.int64)), pa.array(code), pa.array(own)], ["key", "code", "own"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "cell"):
@@ -149,7 +161,7 @@ def line_links(lines: DataFrame, max_edits: int) -> DataFrame:
 
             def segments(at: int) -> tuple[set[int], set[int]]:
                 if code[at] not in known:
-                    found = list(line_keys(texts[at], max_edits))
+                    found = line_keys(texts[at], max_edits)
                     known[code[at]] = {k for k, _ in found}, {k for k, listed in found if listed}
                 return known[code[at]]
 

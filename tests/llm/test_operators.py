@@ -67,6 +67,17 @@ def test_edit_distance_and_segments():
             assert listed & {k for k, _ in line_dedup.segment_keys(long, most)}
 
 
+def test_segments_cover_a_line_of_any_characters():
+    """Made-up lines; places count four bytes a character, also beyond the basic plane."""
+    for line in ("made up", "été 日本 \U0001f600 sun", "\U0001f600" * 31):
+        for most in (1, 2, 3):
+            places = [place for place, _, own in line_dedup.segment_places(len(line), most) if own]
+            data = line.encode("utf-32-le")
+            assert len(places) == most + 1 and b"".join(data[place] for place in places) == data
+            listed = {k for k, own in line_dedup.segment_keys(line, most) if own}
+            assert listed & {k for k, _ in line_dedup.segment_keys(line[:2] + "\U0001f601" + line[2:], most)}
+
+
 def test_lines_keep_their_first_place(spark):
     line = "this made-up line is long enough to be compared"
     rows = [(1, f"{line}\nown\n\n"), (2, f"{line}!\nnew"), (3, f"own\n{line}!?\nthis line is another one altogether, isn't it"), (4, None)]
